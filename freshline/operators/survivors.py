@@ -47,13 +47,15 @@ def property_states(
 ) -> DataFrame:
     """One row per key with struct columns `full` and `wrong` (null if no wrong row).
 
-    Each struct holds the sort key `k` and the survivor's cleaned columns `v`.
+    Each struct holds the sort key `k` and the survivor's cleaned columns `v`;
+    n_rows counts the key's input rows.
     """
     payload_cols = [c for c in numbers.columns if c not in keys]
     record = F.struct(_sort_key(newest).alias("k"), F.struct(*payload_cols).alias("v"))
     return numbers.groupBy(*keys).agg(
         F.min(record).alias("full"),
         F.min(F.when(F.col("is_wrong"), record)).alias("wrong"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
 
 
@@ -72,7 +74,8 @@ def survivors(states: DataFrame, cohort: str = "full", keys: tuple[str, ...] = P
     """Flatten one cohort of property_states, with the re-skip override applied.
 
     Carries every cleaned column of the survivor plus `created_before` (the
-    date before the override) and `is_reskipped`.
+    date before the override) and `is_reskipped`; the full cohort also gets
+    `in_wrong`, true when the property has a wrong-number survivor.
     """
     rows = states.where(F.col(cohort).isNotNull()) if cohort != "full" else states
     v = F.col(cohort)["v"]
@@ -84,6 +87,8 @@ def survivors(states: DataFrame, cohort: str = "full", keys: tuple[str, ...] = P
             continue
         cols.append(v[name].alias(name))
     cols += [c.alias(n) for n, c in over.items()]
+    if cohort == "full" and "wrong" in states.columns:
+        cols.append(F.col("wrong").isNotNull().alias("in_wrong"))
     return rows.select(*cols)
 
 

@@ -58,6 +58,7 @@ def property_view(states_df: DataFrame, as_of: str) -> DataFrame:
             F.when(F.col(name).isNotNull(), age_bucket(days)).alias(f"{name}_bucket"),
         ]
     cols.append(F.col("wrong").isNotNull().alias("in_wrong"))
+    cols.append(F.col("n_rows"))
     return states_df.select(*cols)
 
 
