@@ -84,7 +84,7 @@ w AS (
   FROM wsurv GROUP BY client
 )
 SELECT client, coalesce(wrong_count, 0) AS wrong_count,
-  CASE WHEN wrong_count > 0 THEN CAST(printf('%.2f', wrong_count * 100.0 / total) AS DOUBLE) END AS portfolio_share_pct,
+  CASE WHEN wrong_count > 0 THEN CAST(printf('%.2f', CAST(wrong_count AS DOUBLE) / total * 100) AS DOUBLE) END AS portfolio_share_pct,
   coalesce(recent, 0) AS recent, coalesce(one_plus, 0) AS one_plus,
   CASE WHEN wrong_count > 0 THEN one_plus * 100.0 / wrong_count END AS one_plus_pct,
   coalesce(two_plus, 0) AS two_plus,
