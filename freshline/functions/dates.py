@@ -6,13 +6,11 @@ session time zone.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from freshline.config import BUCKETS, UNKNOWN_BUCKET
-from freshline.functions.text import WS_CLASS, present_text
+from freshline.functions.text import WS_CLASS
 
 # Accepted NUMBER CREATED AT layouts: 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd'.
 CREATED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
@@ -29,14 +27,13 @@ def ntz_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def parse_created_at(raw: Column, na_tokens: Iterable[str], strict: bool = True) -> Column:
-    """NUMBER CREATED AT text to TIMESTAMP_NTZ.
+def parse_created_text(s: Column, strict: bool = True) -> Column:
+    """Stripped NUMBER CREATED AT text (null when missing) to TIMESTAMP_NTZ.
 
-    Missing text gives null. Present text must be 'yyyy-MM-dd HH:mm:ss' or
-    'yyyy-MM-dd' (midnight); anything else fails the job in strict mode and
-    gives null otherwise.
+    Text must be 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd' (midnight); anything
+    else fails the job in strict mode and gives null otherwise. Pass a column
+    reference, not an expression: s is read several times.
     """
-    s = present_text(raw, na_tokens)
     has_time = F.length(s) == 19
 
     def part(pos: int, n: int) -> Column:
@@ -61,14 +58,17 @@ def parse_created_at(raw: Column, na_tokens: Iterable[str], strict: bool = True)
     ).otherwise(ts)
 
 
-def reskip_month(tags: Column, strict: bool = True) -> Column:
-    """Midnight of day 1 of the first re-skip month recorded in the tags.
+def reskip_parts(tags: Column) -> tuple[Column, Column]:
+    """(year text, month text) of the first re-skip mark; empty text when there is none."""
+    return F.regexp_extract(tags, RESKIP_PATTERN, 1), F.regexp_extract(tags, RESKIP_PATTERN, 2)
+
+
+def reskip_from_parts(year: Column, month_text: Column, tags: Column, strict: bool = True) -> Column:
+    """Midnight of day 1 of the re-skip month, from column references to its parts.
 
-    Only the first match counts. A month outside 1-12 fails the job in strict
-    mode and gives null otherwise.
+    A month outside 1-12 fails the job in strict mode and gives null otherwise.
     """
-    year = F.regexp_extract(tags, RESKIP_PATTERN, 1)
-    month = F.regexp_extract(tags, RESKIP_PATTERN, 2).try_cast("int")
+    month = month_text.try_cast("int")
     found = year != ""
     valid = month.between(1, 12)
     ts = F.when(

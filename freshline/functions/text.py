@@ -18,15 +18,23 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, STRIP_PATTERN, "")
 
 
-def is_missing(c: Column, na_tokens: Iterable[str]) -> Column:
-    """True for null, blank or NA-token text; never null."""
-    s = strip_ws(c)
-    return F.coalesce(c.isNull() | (s == "") | s.isin(list(na_tokens)), F.lit(True))
+def missing_stripped(s: Column, na_tokens: Iterable[str]) -> Column:
+    """True when already-stripped text is null, empty or an NA token; never null."""
+    return F.coalesce(s.isNull() | (s == "") | s.isin(list(na_tokens)), F.lit(True))
+
+
+def present_stripped(s: Column, na_tokens: Iterable[str]) -> Column:
+    """Already-stripped text, or null when it counts as missing."""
+    return F.when(~missing_stripped(s, na_tokens), s)
 
 
 def present_text(c: Column, na_tokens: Iterable[str]) -> Column:
-    """Stripped text, or null when the value counts as missing."""
-    return F.when(~is_missing(c, na_tokens), strip_ws(c))
+    """Stripped text, or null when the value counts as missing (null, blank, NA token).
+
+    Convenience form for small tables; on large inputs strip once into a
+    column and use present_stripped on it.
+    """
+    return present_stripped(strip_ws(c), na_tokens)
 
 
 def digits_only(c: Column) -> Column:

@@ -66,9 +66,9 @@ def whole_word(text: Column, marker: str) -> Column:
     return text.rlike(f"(^|{NON_WORD_CHAR}){marker}({NON_WORD_CHAR}|$)")
 
 
-def tier_from_tags(tags: Column, d: Column, rules: TierRules, whole_words: bool = False) -> Column:
+def tier_from_tags(tags_lower: Column, d: Column, rules: TierRules, whole_words: bool = False) -> Column:
     """First tag rule that holds on the lower-cased tags and passes the floor; else null."""
-    t = F.lower(tags)
+    t = tags_lower
     expr = None
     for markers, tier, floored in TAG_RULES:
         hit = None
@@ -81,9 +81,12 @@ def tier_from_tags(tags: Column, d: Column, rules: TierRules, whole_words: bool
 
 
 def resolve_tier(
-    source: Column, tags: Column, d: Column, rules: TierRules, whole_words: bool = False
+    alias_tier: Column, tags_lower: Column, d: Column, rules: TierRules, whole_words: bool = False
 ) -> Column:
-    """Tier of a number: exact alias if allowed on d, else tags, else 'Unknown'."""
-    alias_tier = F.try_element_at(rules.alias_map(), source)
+    """Tier of a number: its exact-alias tier if allowed on d, else from tags, else 'Unknown'.
+
+    alias_tier is the alias-map lookup of SOURCE (see TierRules.alias_map),
+    tags_lower the lower-cased tags; pass column references.
+    """
     guarded = F.when(alias_tier.isNotNull() & rules.allowed(alias_tier, d), alias_tier)
-    return F.coalesce(guarded, tier_from_tags(tags, d, rules, whole_words), F.lit("Unknown"))
+    return F.coalesce(guarded, tier_from_tags(tags_lower, d, rules, whole_words), F.lit("Unknown"))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshline.config import DEFAULT_CONFIG, REQUIRED_EXPORT_COLUMNS, FreshnessConfig
-from freshline.functions.dates import parse_created_at, reskip_month, skipped_month
-from freshline.functions.text import is_missing, present_text, strip_ws
+from freshline.functions.dates import parse_created_text, reskip_from_parts, reskip_parts, skipped_month
+from freshline.functions.text import missing_stripped, present_stripped, strip_ws
 from freshline.functions.tiers import TierRules, resolve_tier
 
 # Columns of the cleaned all-numbers table, in order.
@@ -34,16 +34,16 @@ def check_required_columns(raw: DataFrame) -> None:
 
 
 def property_key(folio, address, zip_code, na_tokens) -> F.Column:
-    """folio|address|zip, each stripped, with missing parts as empty text."""
-    parts = [F.coalesce(present_text(c, na_tokens), F.lit("")) for c in (folio, address, zip_code)]
+    """folio|address|zip from already-stripped parts, missing parts as empty text."""
+    parts = [F.coalesce(present_stripped(c, na_tokens), F.lit("")) for c in (folio, address, zip_code)]
     return F.concat_ws("|", *parts)
 
 
-def status_columns(status, na_tokens) -> tuple[F.Column, F.Column]:
-    """(status with 'Unknown' for missing values, wrong-number flag)."""
-    missing = is_missing(status, na_tokens)
-    is_wrong = F.coalesce(F.lower(strip_ws(status)) == F.lit("wrong number"), F.lit(False)) & ~missing
-    return F.when(missing, F.lit("Unknown")).otherwise(status), is_wrong
+def status_columns(stripped_status, raw_status, na_tokens) -> tuple[F.Column, F.Column]:
+    """(status with 'Unknown' for missing values, wrong-number flag) from the stripped and raw status."""
+    missing = missing_stripped(stripped_status, na_tokens)
+    is_wrong = ~missing & (F.lower(stripped_status) == F.lit("wrong number"))
+    return F.when(missing, F.lit("Unknown")).otherwise(raw_status), is_wrong
 
 
 def annotate_numbers(
@@ -52,28 +52,49 @@ def annotate_numbers(
     config: FreshnessConfig = DEFAULT_CONFIG,
     whole_word_tags: bool = False,
 ) -> DataFrame:
-    """Cleaned numbers plus the helper column reskip_at used by deduplication."""
+    """Cleaned numbers plus the helper column reskip_at used by deduplication.
+
+    Work is staged over three projections so every regular expression runs
+    once per row: the first strips text and extracts the re-skip parts, the
+    second parses and normalizes from those columns, the third attributes
+    the tier from the parsed dates.
+    """
     check_required_columns(raw)
     for c in OPTIONAL_EXPORT_COLUMNS:
         if c not in raw.columns:
             raw = raw.withColumn(c, F.lit(None).cast("long" if c == "file_id" else "string"))
     tokens = config.na_tokens
-    status, is_wrong = status_columns(F.col("status"), tokens)
-    parsed = raw.select(
+    rs_year, rs_month = reskip_parts(F.col("tags"))
+    stripped = raw.select(
+        "row_id", "file_id", "client", "id", "folio", "address", "zip", "phone", "phone_type",
+        "status", "source", "tags", "notes",
+        strip_ws(F.col("created_at")).alias("_created"),
+        strip_ws(F.col("status")).alias("_status"),
+        strip_ws(F.col("folio")).alias("_folio"),
+        strip_ws(F.col("address")).alias("_address"),
+        strip_ws(F.col("zip")).alias("_zip"),
+        rs_year.alias("_rs_year"),
+        rs_month.alias("_rs_month"),
+        F.lower(F.col("tags")).alias("_tags_lower"),
+    )
+    status, is_wrong = status_columns(F.col("_status"), F.col("status"), tokens)
+    parsed = stripped.select(
         "row_id", "file_id", "client", "id", "folio", "address", "zip", "phone", "phone_type",
-        parse_created_at(F.col("created_at"), tokens, config.strict).alias("created_at"),
+        parse_created_text(present_stripped(F.col("_created"), tokens), config.strict).alias("created_at"),
         status.alias("status"),
         is_wrong.alias("is_wrong"),
         F.col("source").alias("raw_source"),
-        "tags", "notes",
-        reskip_month(F.col("tags"), config.strict).alias("reskip_at"),
-        property_key(F.col("folio"), F.col("address"), F.col("zip"), tokens).alias("property_key"),
+        "tags", "notes", "_tags_lower",
+        reskip_from_parts(F.col("_rs_year"), F.col("_rs_month"), F.col("tags"), config.strict).alias("reskip_at"),
+        property_key(F.col("_folio"), F.col("_address"), F.col("_zip"), tokens).alias("property_key"),
+    )
+    dated = parsed.withColumn("_d", F.greatest(F.col("created_at"), F.col("reskip_at"))).withColumn(
+        "_alias_tier", F.try_element_at(rules.alias_map(), F.col("raw_source"))
     )
-    effective = F.greatest(F.col("created_at"), F.col("reskip_at"))
-    return parsed.select(
+    return dated.select(
         "row_id", "file_id", "client", "id", "folio", "address", "zip", "phone", "phone_type",
         "created_at", "status", "is_wrong",
-        resolve_tier(F.col("raw_source"), F.col("tags"), effective, rules, whole_word_tags).alias("tier"),
+        resolve_tier(F.col("_alias_tier"), F.col("_tags_lower"), F.col("_d"), rules, whole_word_tags).alias("tier"),
         "raw_source", "tags", "notes", "property_key",
         skipped_month(F.col("created_at")).alias("skipped_month"),
         "reskip_at",

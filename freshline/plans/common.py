@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from freshline.config import DEFAULT_CONFIG, FreshnessConfig
 from freshline.operators.cleaning import annotate_numbers
 from freshline.operators.survivors import property_states, survivors, with_age
-from freshline.sources.tables import load_tier_rules, read_table
+from freshline.sources.tables import load_tier_rules, read_table, spread
 
 
 def raw_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "phone_numbers")
+    return spread(read_table(spark, base_dir, "phone_numbers"))
 
 
 def annotated(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freshline.config import DEFAULT_CONFIG, FreshnessConfig
 from freshline.functions.dates import age_bucket, age_days
-from freshline.functions.text import present_text
+from freshline.functions.text import present_stripped, strip_ws
 from freshline.operators.ranking import ranked_within
 from freshline.operators.survivors import (
     SURVIVOR_COLUMNS,
@@ -123,9 +123,9 @@ def newest_survivors(spark: SparkSession, base_dir: str, config: FreshnessConfig
 
 def id_survivors(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Variant: deduplicate on the trimmed property ID; rows without an ID form one group per client."""
-    rows = annotated(spark, base_dir, config).withColumn(
-        "property_id", present_text(F.col("id"), config.na_tokens)
-    )
+    rows = annotated(spark, base_dir, config).withColumn("_id", strip_ws(F.col("id"))).withColumn(
+        "property_id", present_stripped(F.col("_id"), config.na_tokens)
+    ).drop("_id")
     st = property_states(rows, keys=("client", "property_id"))
     return survivors(st, "full", keys=("client", "property_id")).select(
         "client", "property_id", "row_id", "property_key", "created_at", "tier", "is_reskipped"

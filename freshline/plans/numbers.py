@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshline.config import DEFAULT_CONFIG, EXPORT_HEADERS, FreshnessConfig
-from freshline.functions.dates import age_bucket, age_days, age_years, parse_created_at, reskip_month
-from freshline.operators.cleaning import CLEAN_COLUMNS, property_key as property_key_expr, status_columns
-from freshline.plans.common import annotated, raw_numbers
+from freshline.functions.dates import age_bucket, age_days, age_years
+from freshline.operators.cleaning import CLEAN_COLUMNS
+from freshline.plans.common import annotated
 from freshline.plans.duckdb_sql import WITH_CLEANED, age_days_sql, bucket_sql, cleaned_cte
 from freshline.sources.workspace import new_run_dir
 
@@ -48,21 +48,19 @@ FROM tracked GROUP BY ALL"""
 
 def parsed_created_at(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """NUMBER CREATED AT as a naive timestamp for every exported number."""
-    ts = parse_created_at(F.col("created_at"), config.na_tokens, config.strict)
-    return raw_numbers(spark, base_dir).select(
-        "row_id", ts.alias("created_at")
-    ).withColumn("is_dated", F.col("created_at").isNotNull())
+    return annotated(spark, base_dir, config).select(
+        "row_id", "created_at", F.col("created_at").isNotNull().alias("is_dated")
+    )
 
 
 def normalized_status(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Wrong-number flag and status with missing values read as 'Unknown'."""
-    status, is_wrong = status_columns(F.col("status"), config.na_tokens)
-    return raw_numbers(spark, base_dir).select("row_id", status.alias("status"), is_wrong.alias("is_wrong"))
+    return annotated(spark, base_dir, config).select("row_id", "status", "is_wrong")
 
 
 def reskip_months(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """The first re-skip month recorded in each row's tags."""
-    return raw_numbers(spark, base_dir).select("row_id", reskip_month(F.col("tags"), config.strict).alias("reskip_at"))
+    return annotated(spark, base_dir, config).select("row_id", "reskip_at")
 
 
 def source_tiers(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -77,8 +75,7 @@ def whole_word_tiers(spark: SparkSession, base_dir: str, config: FreshnessConfig
 
 def property_keys(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """The folio|address|zip key that deduplication groups on."""
-    key = property_key_expr(F.col("folio"), F.col("address"), F.col("zip"), config.na_tokens)
-    return raw_numbers(spark, base_dir).select("row_id", "client", key.alias("property_key"))
+    return annotated(spark, base_dir, config).select("row_id", "client", "property_key")
 
 
 def skipped_months(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -88,10 +85,9 @@ def skipped_months(spark: SparkSession, base_dir: str, config: FreshnessConfig =
 
 def number_ages(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Age in days and years and the age bucket of every number."""
-    ts = parse_created_at(F.col("created_at"), config.na_tokens, config.strict)
-    days = age_days(ts, config.as_of)
+    days = age_days(F.col("created_at"), config.as_of)
     return (
-        raw_numbers(spark, base_dir)
+        annotated(spark, base_dir, config)
         .select("row_id", days.alias("age_days"))
         .select("row_id", "age_days", age_years(F.col("age_days")).alias("age_years"),
                 age_bucket(F.col("age_days")).alias("bucket"))

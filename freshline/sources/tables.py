@@ -19,6 +19,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    Large inputs already split into many file splits and pass unchanged; a
+    small file with one row group would otherwise run every later stage on a
+    single core. Counting partitions only plans the scan; it runs no job.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a configuration table, refusing anything over max_rows rows."""
     rows = df.limit(max_rows + 1).collect()

@@ -8,6 +8,7 @@ output.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,11 +17,19 @@ OUTPUT_DIR_SETTING = "freshline.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the session names.
+
+    A local-mode session without one (a laptop or a test run) gets a fresh
+    temporary folder; a cluster session must name a shared folder itself.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.startswith("local"):
+        local = tempfile.mkdtemp(prefix="freshline-checkpoints-")
+        spark.sparkContext.setCheckpointDir(local)
+        return local
+    return None
 
 
 def output_root(spark: SparkSession) -> str:
