@@ -59,6 +59,20 @@ def property_states(
     )
 
 
+def merge_states(current: DataFrame, incoming: DataFrame, keys: tuple[str, ...] = PROPERTY_KEYS) -> DataFrame:
+    """Upsert: combine two property-state tables into the states of all their rows.
+
+    A property is inserted when new and replaced when the incoming survivor
+    wins the survivor order; min over the stored sort keys makes applying the
+    same batch twice a no-op. Row counts add up, so re-applying a batch would
+    double n_rows; callers that need exact counts deduplicate batches by id.
+    """
+    both = current.unionByName(incoming)
+    return both.groupBy(*keys).agg(
+        F.min("full").alias("full"), F.min("wrong").alias("wrong"), F.sum("n_rows").alias("n_rows")
+    )
+
+
 def override_columns(v: Column) -> dict[str, Column]:
     """Re-skip override of a survivor record `v`: the tag month replaces the date."""
     reskipped = v["reskip_at"].isNotNull()
