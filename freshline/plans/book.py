@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from freshline.config import BUCKETS, DEFAULT_CONFIG, REPORTING_TIERS, FreshnessConfig
 from freshline.functions.formatting import count_pct_text, count_text, millions_text, pct, pct_or_zero
-from freshline.plans.metrics import SNAPSHOT_SCAN_SQL, live_metrics, snapshot_metrics_scan
+from freshline.plans.metrics import CLIENT_METRICS_SQL, SNAPSHOT_SCAN_SQL, live_metrics, snapshot_metrics_scan
 
 # --- SQL stating each query's result over the input tables (DuckDB dialect) ---
 
@@ -126,6 +126,44 @@ AGE_SUM_CHECK_SQL = _SNAP + """, s AS (
 )
 SELECT client, total, CAST(bucket_sum AS BIGINT) AS bucket_sum, total - bucket_sum AS gap, total - bucket_sum = 0 AS ok FROM s"""
 
+def _count_text_sql(x: str) -> str:
+    return f"format('{{:,}}', CAST(floor({x}) AS BIGINT))"
+
+
+def _count_pct_sql(x: str) -> str:
+    return (f"{_count_text_sql(x)} || '  (' || CASE WHEN coalesce(total, 0) = 0 THEN '0%' "
+            f"ELSE printf('%.1f', CAST({x} AS DOUBLE) / total * 100) || '%' END || ')'")
+
+
+FORMATTED_BOOK_FIGURES_SQL = _ALL + f"""
+SELECT client, {_count_text_sql('total')} AS total_text, {_count_pct_sql('(o2 + tp)')} AS one_plus_text,
+  {_count_pct_sql('tp')} AS two_plus_text, printf('%.2f', total / 1000000.0) || 'M' AS total_millions
+FROM allc"""
+
+
+def _month_sql(x: str) -> str:
+    return (f"coalesce(strftime(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN TRY_CAST({x} AS DATE) END, '%b %Y'), '?')")
+
+
+RANGE_LABEL_SQL = """WITH m AS (
+  SELECT client, json_extract_string(body, '$.meta.range_start') AS s, json_extract_string(body, '$.meta.range_end') AS e
+  FROM metric_snapshots
+)
+SELECT client, """ + _month_sql("s") + " || ' – ' || " + _month_sql("e") + " AS label FROM m"
+
+BOOK_TOTALS_FROM_EXPORTS_SQL = "WITH snap AS (" + CLIENT_METRICS_SQL + """), book AS (
+  SELECT *, coalesce(age_dist['<1 year'], 0) AS u1, coalesce(age_dist['1-2 years'], 0) AS o2,
+    coalesce(age_dist['2+ years'], 0) AS tp
+  FROM snap WHERE client <> 'Quillon Property Group'
+)""" + BOOK_AGE_TOTALS_SQL[BOOK_AGE_TOTALS_SQL.index("\nSELECT count(*) AS client_count"):]
+
+SNAPSHOT_VS_LIVE_SQL = "WITH snap AS (" + SNAPSHOT_SCAN_SQL + "), live AS (" + CLIENT_METRICS_SQL + """)
+SELECT coalesce(s.client, l.client) AS client, s.total AS stored_total, l.total AS live_total,
+  l.total - s.total AS total_change, s.two_plus_count AS stored_two_plus, l.two_plus_count AS live_two_plus,
+  s.wrong_count AS stored_wrong, l.wrong_count AS live_wrong, s.client IS NOT NULL AND l.client IS NOT NULL AS in_both
+FROM snap s FULL OUTER JOIN live l ON s.client = l.client"""
+
 TIER_INVENTORY_SQL = _SNAP + """
 SELECT client, coalesce(array_to_string(list_sort(map_keys(source_full)), ','), '') AS tiers FROM snap"""
 

@@ -20,6 +20,10 @@ CASES = [
     (q.refresh_priority, q.REFRESH_PRIORITY_SQL),
     (q.age_sum_check, q.AGE_SUM_CHECK_SQL),
     (q.tier_inventory, q.TIER_INVENTORY_SQL),
+    (q.formatted_book_figures, q.FORMATTED_BOOK_FIGURES_SQL),
+    (q.range_label, q.RANGE_LABEL_SQL),
+    (q.book_totals_from_exports, q.BOOK_TOTALS_FROM_EXPORTS_SQL),
+    (q.snapshot_vs_live_drift, q.SNAPSHOT_VS_LIVE_SQL),
 ]
 
 
