@@ -16,7 +16,8 @@ from freshline.functions.text import WS_CLASS
 CREATED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 # A re-skip mark in the tags: 'Re', optional '-', 'Skipped', white space, year-month.
-RESKIP_PATTERN = rf"(?i)Re-?Skipped[{WS_CLASS}]+([0-9]{{4}})-([0-9]{{1,2}})"
+# Group 1 is the year-month text.
+RESKIP_PATTERN = rf"(?i)Re-?Skipped[{WS_CLASS}]+([0-9]{{4}}-[0-9]{{1,2}})"
 
 MICROS_PER_DAY = 86_400_000_000
 DAYS_PER_YEAR = 365.25
@@ -58,13 +59,23 @@ def parse_created_text(s: Column, strict: bool = True) -> Column:
     ).otherwise(ts)
 
 
-def reskip_parts(tags: Column) -> tuple[Column, Column]:
-    """(year text, month text) of the first re-skip mark; empty text when there is none."""
-    return F.regexp_extract(tags, RESKIP_PATTERN, 1), F.regexp_extract(tags, RESKIP_PATTERN, 2)
+def reskip_mark(tags: Column, tags_lower: Column) -> Column:
+    """'yyyy-M' text of the first re-skip mark in the tags; empty text when there is none.
+
+    The mark matches 'skipped' in any ASCII case, so tags whose lower-cased
+    text lacks 'skipped' cannot hold one: the regular expression runs only on
+    the few rows that pass that substring test.
+    """
+    return F.when(tags_lower.contains("skipped"), F.regexp_extract(tags, RESKIP_PATTERN, 1)).otherwise(F.lit(""))
+
+
+def reskip_parts(mark: Column) -> tuple[Column, Column]:
+    """(year text, month text) of a reskip_mark column; empty texts when there is no mark."""
+    return F.substring_index(mark, "-", 1), F.when(mark != "", F.substring_index(mark, "-", -1)).otherwise(F.lit(""))
 
 
 def reskip_from_parts(year: Column, month_text: Column, tags: Column, strict: bool = True) -> Column:
-    """Midnight of day 1 of the re-skip month, from column references to its parts.
+    """Midnight of day 1 of the re-skip month, from its year and month text (column references or cheap expressions).
 
     A month outside 1-12 fails the job in strict mode and gives null otherwise.
     """

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshline.config import DEFAULT_CONFIG, REQUIRED_EXPORT_COLUMNS, FreshnessConfig
-from freshline.functions.dates import parse_created_text, reskip_from_parts, reskip_parts, skipped_month
+from freshline.functions.dates import parse_created_text, reskip_from_parts, reskip_mark, reskip_parts, skipped_month
 from freshline.functions.text import missing_stripped, present_stripped, strip_ws
 from freshline.functions.tiers import TierRules, resolve_tier
 
@@ -55,7 +55,7 @@ def annotate_numbers(
     """Cleaned numbers plus the helper column reskip_at used by deduplication.
 
     Work is staged over three projections so every regular expression runs
-    once per row: the first strips text and extracts the re-skip parts, the
+    once per row: the first strips text and extracts the re-skip mark, the
     second parses and normalizes from those columns, the third attributes
     the tier from the parsed dates.
     """
@@ -64,7 +64,7 @@ def annotate_numbers(
         if c not in raw.columns:
             raw = raw.withColumn(c, F.lit(None).cast("long" if c == "file_id" else "string"))
     tokens = config.na_tokens
-    rs_year, rs_month = reskip_parts(F.col("tags"))
+    tags_lower = F.lower(F.col("tags"))
     stripped = raw.select(
         "row_id", "file_id", "client", "id", "folio", "address", "zip", "phone", "phone_type",
         "status", "source", "tags", "notes",
@@ -73,10 +73,10 @@ def annotate_numbers(
         strip_ws(F.col("folio")).alias("_folio"),
         strip_ws(F.col("address")).alias("_address"),
         strip_ws(F.col("zip")).alias("_zip"),
-        rs_year.alias("_rs_year"),
-        rs_month.alias("_rs_month"),
-        F.lower(F.col("tags")).alias("_tags_lower"),
+        reskip_mark(F.col("tags"), tags_lower).alias("_rs_mark"),
+        tags_lower.alias("_tags_lower"),
     )
+    rs_year, rs_month = reskip_parts(F.col("_rs_mark"))
     status, is_wrong = status_columns(F.col("_status"), F.col("status"), tokens)
     parsed = stripped.select(
         "row_id", "file_id", "client", "id", "folio", "address", "zip", "phone", "phone_type",
@@ -85,7 +85,7 @@ def annotate_numbers(
         is_wrong.alias("is_wrong"),
         F.col("source").alias("raw_source"),
         "tags", "notes", "_tags_lower",
-        reskip_from_parts(F.col("_rs_year"), F.col("_rs_month"), F.col("tags"), config.strict).alias("reskip_at"),
+        reskip_from_parts(rs_year, rs_month, F.col("tags"), config.strict).alias("reskip_at"),
         property_key(F.col("_folio"), F.col("_address"), F.col("_zip"), tokens).alias("property_key"),
     )
     dated = parsed.withColumn("_d", F.greatest(F.col("created_at"), F.col("reskip_at"))).withColumn(

@@ -24,6 +24,14 @@ SURVIVOR_COLUMNS = (
     "status", "is_wrong", "tier", "tags", "skipped_month", "is_reskipped",
 )
 
+# Cleaned columns a survivor record carries: everything the survivor table and
+# its variants read, plus reskip_at for the override. Pass-through columns that
+# no survivor output shows (phone, notes, source, file) stay out of the shuffle.
+SURVIVOR_FIELDS = (
+    "row_id", "id", "folio", "address", "zip", "created_at", "status", "is_wrong", "tier", "tags",
+    "skipped_month", "reskip_at", "property_key",
+)
+
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -44,13 +52,16 @@ def property_states(
     numbers: DataFrame,
     keys: tuple[str, ...] = PROPERTY_KEYS,
     newest: bool = False,
+    fields: tuple[str, ...] = SURVIVOR_FIELDS,
 ) -> DataFrame:
     """One row per key with struct columns `full` and `wrong` (null if no wrong row).
 
-    Each struct holds the sort key `k` and the survivor's cleaned columns `v`;
-    n_rows counts the key's input rows.
+    Each struct holds the sort key `k` and the survivor's columns `v`, the
+    input columns named in `fields`; n_rows counts the key's input rows.
+    Catalyst cannot prune fields out of a min over a struct, so `fields`
+    decides what the shuffle and the scan carry: pass only what is read later.
     """
-    payload_cols = [c for c in numbers.columns if c not in keys]
+    payload_cols = [c for c in numbers.columns if c not in keys and c in fields]
     record = F.struct(_sort_key(newest).alias("k"), F.struct(*payload_cols).alias("v"))
     return numbers.groupBy(*keys).agg(
         F.min(record).alias("full"),

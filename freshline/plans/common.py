@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from freshline.config import DEFAULT_CONFIG, FreshnessConfig
 from freshline.operators.cleaning import annotate_numbers
-from freshline.operators.survivors import property_states, survivors, with_age
+from freshline.operators.survivors import SURVIVOR_FIELDS, property_states, survivors, with_age
+
+# Survivor fields the flattened property view reads.
+VIEW_FIELDS = ("row_id", "created_at", "reskip_at", "skipped_month", "tier", "status")
 from freshline.sources.tables import load_tier_rules, read_table, spread
 
 
@@ -23,9 +26,12 @@ def annotated(
     return annotate_numbers(raw_numbers(spark, base_dir), rules, config, whole_word_tags)
 
 
-def states(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per (client, property_key) with the full and wrong-cohort survivors."""
-    return property_states(annotated(spark, base_dir, config))
+def states(
+    spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG,
+    fields: tuple[str, ...] = SURVIVOR_FIELDS,
+) -> DataFrame:
+    """One row per (client, property_key) with the full and wrong-cohort survivors carrying `fields`."""
+    return property_states(annotated(spark, base_dir, config), fields=fields)
 
 
 def cohort(spark: SparkSession, base_dir: str, name: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -63,4 +69,4 @@ def property_view(states_df: DataFrame, as_of: str) -> DataFrame:
 
 
 def properties(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
-    return property_view(states(spark, base_dir, config), config.as_of)
+    return property_view(states(spark, base_dir, config, VIEW_FIELDS), config.as_of)

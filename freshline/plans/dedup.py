@@ -111,13 +111,15 @@ def property_survivors(spark: SparkSession, base_dir: str, config: FreshnessConf
 
 def wrong_cohort_survivors(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """One survivor per property among wrong-number rows only, aged by its oldest wrong number."""
-    rows = with_age(survivors(states(spark, base_dir, config), "wrong"), config.as_of)
+    fields = ("row_id", "created_at", "reskip_at", "skipped_month", "tier")
+    rows = with_age(survivors(states(spark, base_dir, config, fields), "wrong"), config.as_of)
     return rows.select("client", "property_key", "row_id", "created_at", "tier", "is_reskipped", "bucket")
 
 
 def newest_survivors(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Variant: keep each property's newest number (undated still last)."""
-    st = property_states(annotated(spark, base_dir, config), newest=True)
+    fields = ("row_id", "created_at", "reskip_at", "skipped_month", "tier")
+    st = property_states(annotated(spark, base_dir, config), newest=True, fields=fields)
     return survivors(st, "full").select("client", "property_key", "row_id", "created_at", "tier", "is_reskipped")
 
 
@@ -126,7 +128,8 @@ def id_survivors(spark: SparkSession, base_dir: str, config: FreshnessConfig = D
     rows = annotated(spark, base_dir, config).withColumn("_id", strip_ws(F.col("id"))).withColumn(
         "property_id", present_stripped(F.col("_id"), config.na_tokens)
     ).drop("_id")
-    st = property_states(rows, keys=("client", "property_id"))
+    fields = ("row_id", "property_key", "created_at", "reskip_at", "skipped_month", "tier")
+    st = property_states(rows, keys=("client", "property_id"), fields=fields)
     return survivors(st, "full", keys=("client", "property_id")).select(
         "client", "property_id", "row_id", "property_key", "created_at", "tier", "is_reskipped"
     )
@@ -222,7 +225,8 @@ def date_range(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEF
 
 def refresh_candidate_list(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per client, every property whose data is 2+ years old, oldest first, for re-skiptracing."""
-    rows = with_age(survivors(states(spark, base_dir, config), "full"), config.as_of)
+    fields = ("row_id", "folio", "address", "zip", "created_at", "reskip_at", "skipped_month", "tier")
+    rows = with_age(survivors(states(spark, base_dir, config, fields), "full"), config.as_of)
     flagged = rows.where(F.col("bucket") == "2+ years").withColumnRenamed("in_wrong", "in_wrong_cohort")
     ranked = ranked_within(flagged, ["client"], [F.col("created_at"), F.col("row_id")])
     return ranked.select(

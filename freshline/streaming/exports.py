@@ -43,6 +43,9 @@ RAW_SCHEMA = T.StructType([
 STREAM_CLEAN_COLUMNS = ("row_id", "client", "created_at", "status", "is_wrong", "tier", "property_key", "skipped_month")
 SURVIVOR_STREAM_COLUMNS = ("client", "property_key", "row_id", "created_at", "tier", "skipped_month", "is_reskipped")
 
+# Fields a winning record keeps in the state store: the columns above before the override.
+STATE_FIELDS = ("row_id", "created_at", "reskip_at", "skipped_month", "tier")
+
 
 def landed_numbers(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming DataFrame of raw export rows, one landed file per micro-batch by default."""
@@ -95,7 +98,7 @@ def survivor_stream(spark: SparkSession, landing_dir: str, out_root: str, checkp
     version of <out_root>/age_counts.
     """
     numbers = annotate_numbers(landed_numbers(spark, landing_dir, files_per_batch), rules, config)
-    winners = property_states(numbers)
+    winners = property_states(numbers, fields=STATE_FIELDS)
     survivors_log = f"{out_root}/survivors"
     counts_log = f"{out_root}/age_counts"
 
