@@ -68,7 +68,7 @@ def annotate_numbers(
     stripped = raw.select(
         "row_id", "file_id", "client", "id", "folio", "address", "zip", "phone", "phone_type",
         "status", "source", "tags", "notes",
-        strip_ws(F.col("created_at")).alias("_created"),
+        present_stripped(strip_ws(F.col("created_at")), tokens).alias("_created"),
         strip_ws(F.col("status")).alias("_status"),
         strip_ws(F.col("folio")).alias("_folio"),
         strip_ws(F.col("address")).alias("_address"),
@@ -80,7 +80,7 @@ def annotate_numbers(
     status, is_wrong = status_columns(F.col("_status"), F.col("status"), tokens)
     parsed = stripped.select(
         "row_id", "file_id", "client", "id", "folio", "address", "zip", "phone", "phone_type",
-        parse_created_text(present_stripped(F.col("_created"), tokens), config.strict).alias("created_at"),
+        parse_created_text(F.col("_created"), config.strict).alias("created_at"),
         status.alias("status"),
         is_wrong.alias("is_wrong"),
         F.col("source").alias("raw_source"),
@@ -88,9 +88,10 @@ def annotate_numbers(
         reskip_from_parts(rs_year, rs_month, F.col("tags"), config.strict).alias("reskip_at"),
         property_key(F.col("_folio"), F.col("_address"), F.col("_zip"), tokens).alias("property_key"),
     )
-    dated = parsed.withColumn("_d", F.greatest(F.col("created_at"), F.col("reskip_at"))).withColumn(
-        "_alias_tier", F.try_element_at(rules.alias_map(), F.col("raw_source"))
-    )
+    dated = parsed.withColumns({
+        "_d": F.greatest(F.col("created_at"), F.col("reskip_at")),
+        "_alias_tier": F.try_element_at(rules.alias_map(), F.col("raw_source")),
+    })
     return dated.select(
         "row_id", "file_id", "client", "id", "folio", "address", "zip", "phone", "phone_type",
         "created_at", "status", "is_wrong",
