@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freshline.operators.joins import bounded_broadcast
 from freshline.sources.workspace import ensure_checkpoint_dir
 
 
@@ -30,8 +31,8 @@ def ranked_within(
 
     The sorted rows are checkpointed to the shared checkpoint folder so the
     per-partition positions stay fixed while the offsets are joined back. The
-    offset table holds at most (partitions + groups) rows, which bounds its
-    broadcast.
+    offset table holds at most (partitions + groups) rows; it is checkpointed
+    too, counted, and broadcast only under the broadcast bound.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -48,8 +49,10 @@ def ranked_within(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     before = Window.partitionBy(*group_cols).orderBy("_pid")
-    segments = segments.withColumn("_offset", F.sum("_n").over(before) - F.col("_n")).drop("_n")
-    joined = tagged.join(F.broadcast(segments), ["_pid", *group_cols])
+    segments = (
+        segments.withColumn("_offset", F.sum("_n").over(before) - F.col("_n")).drop("_n").checkpoint(eager=True)
+    )
+    joined = tagged.join(bounded_broadcast(segments), ["_pid", *group_cols])
     return joined.withColumn(
         out, (F.col("_mid") - F.col("_first") + F.col("_offset") + F.lit(1)).cast("long")
     ).drop("_pid", "_mid", "_first", "_offset")

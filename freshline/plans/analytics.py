@@ -101,7 +101,7 @@ def approx_age_quantiles(
 def risk_training_set(view: DataFrame) -> DataFrame:
     """Dated survivors of clients that log wrong numbers: label, age_years and tier indicators."""
     tracked = view.groupBy("client").agg(F.bool_or("in_wrong").alias("tracks")).where("tracks").select("client")
-    rows = view.where(F.col("full_created_at").isNotNull()).join(F.broadcast(tracked), "client", "left_semi")
+    rows = view.where(F.col("full_created_at").isNotNull()).join(tracked, "client", "left_semi")
     return rows.select(
         F.col("in_wrong").cast("double").alias("label"),
         age_years(F.col("full_age_days")).alias("age_years"),

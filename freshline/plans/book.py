@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from freshline.config import BUCKETS, DEFAULT_CONFIG, REPORTING_TIERS, FreshnessConfig
 from freshline.functions.formatting import count_pct_text, count_text, millions_text, pct, pct_or_zero
+from freshline.operators.joins import one_row_broadcast
 from freshline.plans.metrics import CLIENT_METRICS_SQL, SNAPSHOT_SCAN_SQL, live_metrics, snapshot_metrics_scan
 
 # --- SQL stating each query's result over the input tables (DuckDB dialect) ---
@@ -209,7 +210,7 @@ def tracking() -> Column:
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of df (equi-join on a constant key)."""
     key = "_one"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
+    return df.withColumn(key, F.lit(1)).join(one_row_broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
 
 
 def tier_cells(metrics: DataFrame) -> DataFrame:

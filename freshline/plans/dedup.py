@@ -152,14 +152,15 @@ def import_feed(survivor_rows: DataFrame, as_of: str) -> DataFrame:
     """Survivors eligible for re-import, as (client, property_key, folio, address, zip, tag).
 
     A client with any re-skipped survivor re-imports only data under one year
-    old; other clients re-import everything. The per-client flag table has one
-    small row per client, so it is broadcast to the survivors.
+    old; other clients re-import everything. The per-client flag table is
+    aggregated from the survivors, so its size is known only at run time; the
+    join carries no hint and adaptive execution broadcasts it when it is small.
     """
     flags = client_reskip_flags(survivor_rows).select("client", "has_reskip")
     days = age_days(F.col("created_at"), as_of)
     recent = F.col("created_at").isNotNull() & (days <= 365)
     return (
-        survivor_rows.join(F.broadcast(flags), "client")
+        survivor_rows.join(flags, "client")
         .where(~F.col("has_reskip") | recent)
         .select("client", "property_key", "folio", "address", "zip", F.col("skipped_month").alias("tag"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freshline.config import DEFAULT_CONFIG, FreshnessConfig
 from freshline.operators.cleaning import annotate_numbers
+from freshline.operators.joins import bounded_broadcast
 from freshline.operators.survivors import merge_states, property_states, survivors
 from freshline.sources.exports import (
     default_stage_root,
@@ -68,7 +69,7 @@ def export_staging_refresh(spark: SparkSession, base_dir: str, config: Freshness
 
 def split_latest_batch(numbers: DataFrame, export_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(earlier rows, rows of each client's newest file) of an export."""
-    newest = F.broadcast(newest_files(export_files).select("file_id"))
+    newest = bounded_broadcast(newest_files(export_files).select("file_id"))
     return numbers.join(newest, "file_id", "left_anti"), numbers.join(newest, "file_id", "left_semi")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from freshline.config import REQUIRED_HEADERS
 from freshline.functions.text import strip_ws
+from freshline.operators.joins import bounded_broadcast
 from freshline.sources import storage
 from freshline.sources.tables import read_table
 from freshline.sources.workspace import output_root
@@ -58,11 +59,12 @@ def newest_files(export_files: DataFrame) -> DataFrame:
 def latest_rows(numbers: DataFrame, export_files: DataFrame) -> DataFrame:
     """Rows of each client's newest export file only.
 
-    The newest-file table has one row per client, so it is broadcast to the
-    number rows, which are filtered without a shuffle.
+    The newest-file table has one row per client and comes from the small
+    export_files table, so it is counted and, under the broadcast bound,
+    broadcast to the number rows, which are then filtered without a shuffle.
     """
-    newest = newest_files(export_files).select("file_id")
-    return numbers.join(F.broadcast(newest), "file_id", "left_semi")
+    newest = bounded_broadcast(newest_files(export_files).select("file_id"))
+    return numbers.join(newest, "file_id", "left_semi")
 
 
 def read_export_csv(spark: SparkSession, paths: list[str], delimiter: str) -> DataFrame:

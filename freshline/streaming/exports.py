@@ -112,7 +112,7 @@ def survivor_stream(spark: SparkSession, landing_dir: str, out_root: str, checkp
             return
         touched = batch.select("client").distinct()
         current = read_change_log(session, survivors_log, ["client", "property_key"])
-        rows = survivors(current.join(F.broadcast(touched), "client", "left_semi"), "full")
+        rows = survivors(current.join(touched, "client", "left_semi"), "full")
         bucket = age_bucket(age_days(F.col("created_at"), config.as_of))
         per_client = rows.groupBy("client", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
         counts.write(per_client.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
