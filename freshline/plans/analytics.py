@@ -35,14 +35,19 @@ def identity_groups(numbers: DataFrame, na_tokens, max_rounds: int = 100) -> Dat
 
     Minimum-label propagation over the key-id graph: every key starts with its
     own key as label; each round an id takes the smallest label of its keys
-    and each key the smallest label of its ids. Labels only fall, so rounds
-    stop when none changes; the final label is the smallest key of the group.
-    Each round is checkpointed to the shared folder to keep lineage short.
+    and each key the smallest label of its ids, then jumps to its label's own
+    label (a key of the same group). Labels only fall, so rounds stop when none
+    changes; the final label is the smallest key of the group. The jump lets
+    a label travel along a long chain of keys in a logarithmic number of
+    rounds. Each round is checkpointed to the shared folder to keep lineage
+    short; a graph that has not settled after max_rounds fails the job rather
+    than return unfinished groups.
     """
     ensure_checkpoint_dir(numbers.sparkSession)
     edges = key_id_edges(numbers, na_tokens).checkpoint(eager=True)
     labels = numbers.select("client", "property_key").distinct().withColumn("label", F.col("property_key"))
     labels = labels.checkpoint(eager=True)
+    settled = False
     for _ in range(max_rounds):
         id_label = edges.join(labels, ["client", "property_key"]).groupBy("client", "pid").agg(
             F.min("label").alias("id_label")
@@ -50,14 +55,21 @@ def identity_groups(numbers: DataFrame, na_tokens, max_rounds: int = 100) -> Dat
         offered = edges.join(id_label, ["client", "pid"]).groupBy("client", "property_key").agg(
             F.min("id_label").alias("offer")
         )
-        step = labels.join(offered, ["client", "property_key"], "left").select(
-            "client", "property_key",
+        proposed = labels.join(offered, ["client", "property_key"], "left").select(
+            "client", "property_key", F.col("label").alias("_before"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed"),
+        )
+        parent = proposed.select("client", F.col("property_key").alias("label"), F.col("label").alias("_parent"))
+        jumped = F.least(F.col("label"), F.coalesce(F.col("_parent"), F.col("label")))
+        step = proposed.join(parent, ["client", "label"], "left").select(
+            "client", "property_key", jumped.alias("label"), (jumped < F.col("_before")).alias("_changed"),
         ).checkpoint(eager=True)
         labels = step.drop("_changed")
         if step.where("_changed").limit(1).count() == 0:
+            settled = True
             break
+    if not settled:
+        raise RuntimeError(f"identity groups did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("client", "label").agg(F.count(F.lit(1)).alias("group_size"))
     group_ids = edges.join(labels, ["client", "property_key"]).groupBy("client", "label").agg(
         F.array_sort(F.collect_set("pid")).alias("ids")

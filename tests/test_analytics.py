@@ -45,6 +45,17 @@ def test_identity_groups_small_chain(spark):
     assert got[("c2", "k5")] == ("k5", 1, ["A"])
 
 
+def test_identity_groups_long_chain_and_unsettled_graph(spark):
+    # made-up chain: key i and key i+1 share id i, so all twelve keys form one group
+    rows = [("c", f"k{i:02d}", f"id{i}") for i in range(11)] + [("c", f"k{i + 1:02d}", f"id{i}") for i in range(11)]
+    df = spark.createDataFrame(rows, "client string, property_key string, id string")
+    got = q.identity_groups(df, NA_TOKENS).collect()
+    assert {r["group_key"] for r in got} == {"k00"}
+    assert {r["group_size"] for r in got} == {12}
+    with pytest.raises(RuntimeError):
+        q.identity_groups(df, NA_TOKENS, max_rounds=2).collect()
+
+
 def test_identity_groups_match_union_find(spark, sf_mid):
     out = q.property_identity_groups(spark, sf_mid).collect()
     con = duck(sf_mid)
