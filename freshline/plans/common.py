@@ -15,7 +15,7 @@ from freshline.sources.tables import load_tier_rules, read_table, spread
 
 
 def raw_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "phone_numbers"))
+    return spread(read_table(spark, base_dir, "phone_numbers"), key="row_id")
 
 
 def annotated(

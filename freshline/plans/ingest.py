@@ -94,7 +94,7 @@ def survivor_merge_upsert(spark: SparkSession, base_dir: str, config: FreshnessC
     The result equals deduplication over every row received.
     """
     rules = load_tier_rules(spark, base_dir, config)
-    numbers = spread(read_table(spark, base_dir, "phone_numbers"))
+    numbers = spread(read_table(spark, base_dir, "phone_numbers"), key="row_id")
     earlier, batch = split_latest_batch(numbers, read_table(spark, base_dir, "export_files"))
     table = VersionedTable(spark, new_run_dir(spark, "survivor_store"))
     upsert_batch(table, property_states(annotate_numbers(earlier, rules, config)), 0)

@@ -19,16 +19,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
 
     Large inputs already split into many file splits and pass unchanged; a
     small file with one row group would otherwise run every later stage on a
-    single core. Counting partitions only plans the scan; it runs no job.
+    single core. With a unique `key` the rows are hash-partitioned on it,
+    which places every row deterministically; without one they are dealt
+    round-robin, which first sorts each input partition so that a retried
+    task deals the same way. Counting partitions only plans the scan; it
+    runs no job.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, key) if key else df.repartition(target)
     return df
 
 
