@@ -152,6 +152,28 @@ SELECT client, coalesce(status_wrong, 0) AS status_wrong, coalesce(tagged_wrong,
   coalesce(tagged_wrong, 0) * 100.0 / total AS tagged_wrong_pct
 FROM f LEFT JOIN w USING (client) LEFT JOIN tagged USING (client)"""
 
+TIER_WRONG_RATE_SQL = WITH_SURVIVORS + """, per AS (
+  SELECT client, tier, count(*) AS properties,
+    count(*) FILTER (WHERE (client, property_key) IN (SELECT (client, property_key) FROM wsurv)) AS wrong_properties
+  FROM surv GROUP BY ALL
+), tracked AS (
+  SELECT * FROM per QUALIFY sum(wrong_properties) OVER (PARTITION BY client) > 0
+)
+SELECT client, tier, properties, wrong_properties,
+  CAST(wrong_properties AS DOUBLE) / properties * 100 AS wrong_rate_pct,
+  CAST(row_number() OVER (PARTITION BY client
+    ORDER BY CAST(wrong_properties AS DOUBLE) / properties * 100 DESC, tier) AS INT) AS rate_rank
+FROM tracked"""
+
+FRESHNESS_TREND_SQL = WITH_SURVIVORS + """, m AS (
+  SELECT client, make_date(year(created_at), month(created_at), 1) AS month, count(*) AS n
+  FROM surv WHERE created_at IS NOT NULL GROUP BY ALL
+)
+SELECT client, month, n,
+  n * 100.0 / sum(n) OVER (PARTITION BY client) AS share_pct,
+  sum(n) OVER (PARTITION BY client ORDER BY month) * 100.0 / sum(n) OVER (PARTITION BY client) AS cumulative_pct
+FROM m"""
+
 
 # --- building blocks ---
 
@@ -376,3 +398,48 @@ def wrong_from_tags(spark: SparkSession, base_dir: str, config: FreshnessConfig
     )
     return per.select("client", "status_wrong", "tagged_wrong",
                       pct(F.col("tagged_wrong"), F.col("total")).alias("tagged_wrong_pct"))
+
+
+def tier_wrong_rate_by_client(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Share of each tier's properties that carry a wrong number, per client that logs call outcomes.
+
+    A property counts under the tier of its surviving number. Tiers are ranked
+    within the client by that share, highest first, so the provider batches
+    that send callers to wrong numbers most often come first. Clients with no
+    wrong number at all do not track outcomes and are left out.
+    """
+    view = properties(spark, base_dir, config)
+    per = view.groupBy("client", F.col("full_tier").alias("tier")).agg(
+        F.count(F.lit(1)).alias("properties"), F.count_if(F.col("in_wrong")).alias("wrong_properties")
+    )
+    client = Window.partitionBy("client")
+    rate = pct(F.col("wrong_properties"), F.col("properties"))
+    tracked = per.withColumn("_client_wrong", F.sum("wrong_properties").over(client)).where("_client_wrong > 0")
+    return tracked.select(
+        "client", "tier", "properties", "wrong_properties", rate.alias("wrong_rate_pct"),
+        F.row_number().over(client.orderBy(rate.desc(), F.asc("tier"))).cast("int").alias("rate_rank"),
+    )
+
+
+def client_freshness_trend(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per client and month, the surviving properties dated in that month and their running share.
+
+    Dates are the survivors' dates after the re-skip override, so a refresh
+    moves properties into recent months. share_pct is the month's share of
+    the client's dated survivors and cumulative_pct the share dated in or
+    before it: a client whose refreshes keep pace has little mass in old months.
+    """
+    ts = F.col("full_created_at")
+    months = (
+        properties(spark, base_dir, config).where(ts.isNotNull())
+        .groupBy("client", F.make_date(F.year(ts), F.month(ts), F.lit(1)).alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    client = Window.partitionBy("client")
+    running = client.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("n").over(client)
+    return months.select(
+        "client", "month", "n",
+        pct(F.col("n"), total).alias("share_pct"),
+        pct(F.sum("n").over(running), total).alias("cumulative_pct"),
+    )

@@ -17,6 +17,8 @@ CASES = [
     (q.active_portfolio, q.ACTIVE_PORTFOLIO_SQL),
     (q.cohort_reconciliation, q.COHORT_RECONCILIATION_SQL),
     (q.wrong_from_tags, q.WRONG_FROM_TAGS_SQL),
+    (q.tier_wrong_rate_by_client, q.TIER_WRONG_RATE_SQL),
+    (q.client_freshness_trend, q.FRESHNESS_TREND_SQL),
 ]
 
 
