@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshline.config import DEFAULT_CONFIG, FreshnessConfig
 from freshline.functions.tiers import TierRules
+from freshline.sources.storage import file_system as storage_fs
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -44,10 +45,37 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     return rows
 
 
+# Rule tables already read, by session, table files and size limit. A file that
+# changes gets a new modification time and length, so it is read again.
+_RULES_SEEN: dict[tuple, TierRules] = {}
+_RULES_SEEN_MAX = 64
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple:
+    """(name, length, modification time) of every file of a table path."""
+    fs, p = storage_fs(spark, path)
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)))
+
+
 def load_tier_rules(
     spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG
 ) -> TierRules:
-    """Read source_aliases and tier_floors into a TierRules object."""
+    """Read source_aliases and tier_floors into a TierRules object.
+
+    Queries of one session share the result while the table files stay
+    unchanged, so each query does not re-run the two small collect jobs.
+    """
+    paths = (table_path(base_dir, "source_aliases"), table_path(base_dir, "tier_floors"))
+    key = (spark.sparkContext.applicationId, config.max_rule_rows,
+           *[(path, _stamp(spark, path)) for path in paths])
+    if key not in _RULES_SEEN:
+        if len(_RULES_SEEN) >= _RULES_SEEN_MAX:
+            _RULES_SEEN.clear()
+        _RULES_SEEN[key] = _read_tier_rules(spark, base_dir, config)
+    return _RULES_SEEN[key]
+
+
+def _read_tier_rules(spark: SparkSession, base_dir: str, config: FreshnessConfig) -> TierRules:
     aliases = collect_bounded(
         read_table(spark, base_dir, "source_aliases").select("alias", "tier"),
         config.max_rule_rows,

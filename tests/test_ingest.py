@@ -41,3 +41,19 @@ def test_stage_ignores_a_stopped_build(spark, sf_small, tmp_path):
     (root / "attempt-00000000000000000001-deadbeef").mkdir(parents=True)
     rows = stage_exports(spark, sf_small, str(root))
     assert rows.count() == spark.read.parquet(os.path.join(sf_small, "phone_numbers.parquet")).count()
+
+
+def test_rule_tables_are_read_again_after_they_change(spark, tmp_path):
+    import datetime as dt
+
+    from freshline.sources.tables import load_tier_rules
+
+    base = str(tmp_path)
+    floors = spark.createDataFrame([("T3", dt.date(2025, 4, 1))], "tier string, floor_date date")
+    floors.write.parquet(f"{base}/tier_floors.parquet")
+    aliases = spark.createDataFrame([("Lead Scout", "T1")], "alias string, tier string")
+    aliases.write.parquet(f"{base}/source_aliases.parquet")
+    assert load_tier_rules(spark, base).aliases == {"Lead Scout": "T1"}
+    replaced = spark.createDataFrame([("Lead Scout", "T2"), ("Other", "Others")], "alias string, tier string")
+    replaced.write.mode("overwrite").parquet(f"{base}/source_aliases.parquet")
+    assert load_tier_rules(spark, base).aliases == {"Lead Scout": "T2", "Other": "Others"}
