@@ -25,6 +25,7 @@ from freshline.plans.duckdb_sql import (
     present_sql,
     survivors_cte,
 )
+from freshline.sources.storage import write_by_client
 from freshline.sources.workspace import new_run_dir
 
 # --- SQL stating each query's result over the input tables (DuckDB dialect) ---
@@ -170,13 +171,13 @@ def import_feed_export(spark: SparkSession, base_dir: str, config: FreshnessConf
     """Whole import job: write the four-column re-import feed per client and return it."""
     out_dir = new_run_dir(spark, "import_feed")
     feed = import_feed(survivor_table(spark, base_dir, config), config.as_of)
-    (
+    write_by_client(
         feed.select(
             "client", F.col("folio").alias("FOLIO"), F.col("address").alias("ADDRESS"),
             F.col("zip").alias("ZIP"), F.col("tag").alias("Skipped Month-YYYY"),
             F.col("property_key").alias("property_key"),
-        )
-        .write.mode("errorifexists").partitionBy("client").parquet(out_dir)
+        ),
+        out_dir,
     )
     back = spark.read.parquet(out_dir)
     return back.select(

@@ -14,6 +14,7 @@ from freshline.functions.dates import age_bucket, age_days, age_years
 from freshline.operators.cleaning import CLEAN_COLUMNS
 from freshline.plans.common import annotated
 from freshline.plans.duckdb_sql import WITH_CLEANED, age_days_sql, bucket_sql, cleaned_cte
+from freshline.sources.storage import write_by_client
 from freshline.sources.workspace import new_run_dir
 
 # --- SQL stating each query's result over the input tables (DuckDB dialect) ---
@@ -107,7 +108,7 @@ def write_all_numbers(cleaned: DataFrame, out_dir: str) -> None:
     own names so the table can be read back without recomputation.
     """
     renamed = [F.col(c).alias(EXPORT_HEADERS.get(c, c)) for c in cleaned.columns]
-    cleaned.select(*renamed).write.mode("errorifexists").partitionBy("client").parquet(out_dir)
+    write_by_client(cleaned.select(*renamed), out_dir)
 
 
 def read_all_numbers(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -107,7 +107,7 @@ def stage_exports(spark: SparkSession, base_dir: str, stage_root: str, refresh:
             if name.startswith("attempt-") and storage.committed(spark, path):
                 return spark.read.schema(rows.schema).parquet(path).select(*out_cols)
     path = f"{root}/{storage.new_attempt_name()}"
-    rows.write.mode("errorifexists").partitionBy("client").parquet(path)
+    storage.write_by_client(rows, path)
     return spark.read.schema(rows.schema).parquet(path).select(*out_cols)
 
 

@@ -36,6 +36,17 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def write_by_client(df: DataFrame, path: str) -> None:
+    """Write df as Parquet partitioned by client, about one file per client.
+
+    The rebalance hint shuffles rows on client; adaptive execution splits a
+    client larger than the advisory partition size over several tasks and
+    merges small clients, so no client lands whole in one task and small
+    clients do not leave one file per task.
+    """
+    df.hint("rebalance", "client").write.mode("errorifexists").partitionBy("client").parquet(path)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
 
