@@ -182,17 +182,21 @@ def age_sum_flags(metrics: DataFrame) -> DataFrame:
 
 
 def write_metrics(metrics: DataFrame, out_dir: str, generated: str) -> DataFrame:
-    """Save one JSON line per client (meta.generated = run date) and the age-sum flags; return the saved records."""
+    """Save one JSON line per client (meta.generated = run date) and the age-sum flags; return the saved records.
+
+    The flags are computed from the saved records, so the records are built
+    from the numbers once.
+    """
     meta = F.struct(F.lit(generated).alias("generated"), F.col("range_start"), F.col("range_end"))
     body = [c for c in METRIC_COLUMNS if c not in ("client", "range_start", "range_end")]
     metrics.select("client", *body, meta.alias("meta")).write.mode("errorifexists").json(f"{out_dir}/records")
-    age_sum_flags(metrics).coalesce(1).write.mode("errorifexists").json(f"{out_dir}/age_sum_flags")
     schema = T.StructType([T.StructField("client", T.StringType())] + [BODY_SCHEMA[c] for c in body]
                           + [BODY_SCHEMA["meta"]])
-    saved = metrics.sparkSession.read.schema(schema).json(f"{out_dir}/records")
-    return saved.select(
+    saved = metrics.sparkSession.read.schema(schema).json(f"{out_dir}/records").select(
         "client", *body, F.col("meta.range_start").alias("range_start"), F.col("meta.range_end").alias("range_end")
     ).select(*METRIC_COLUMNS)
+    age_sum_flags(saved).coalesce(1).write.mode("errorifexists").json(f"{out_dir}/age_sum_flags")
+    return saved
 
 
 def client_metrics_build(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
