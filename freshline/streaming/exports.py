@@ -14,12 +14,15 @@ consume that folder:
 
 Change logs are written once per batch id into attempt folders (see
 sources.storage), so a batch replayed after a stop is skipped rather than
-written twice. Readers take, per key, the row of the newest batch.
+written twice. Readers take, per key, the row of the newest batch. Each
+survivor log file is sorted on a hash bucket of the client, so Parquet
+row-group statistics let a recount of one batch's clients skip the row
+groups of every other client instead of reading the whole history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +49,14 @@ SURVIVOR_STREAM_COLUMNS = ("client", "property_key", "row_id", "created_at", "ti
 # Fields a winning record keeps in the state store: the columns above before the override.
 STATE_FIELDS = ("row_id", "created_at", "reskip_at", "skipped_month", "tier")
 
+# Number of client buckets the survivor change log is sorted on.
+CLIENT_BUCKETS = 256
+
+
+def client_bucket(client: Column) -> Column:
+    """Hash bucket of a client in the survivor log."""
+    return F.pmod(F.xxhash64(client), F.lit(CLIENT_BUCKETS)).cast("int")
+
 
 def landed_numbers(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming DataFrame of raw export rows, one landed file per micro-batch by default."""
@@ -79,12 +90,19 @@ def _latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     return newest.select(*keys, "r.*").drop("_batch")
 
 
-def read_change_log(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
+def read_change_log(spark: SparkSession, root: str, keys: list[str],
+                    buckets: list[int] | None = None) -> DataFrame | None:
+    """Newest row per key of a change log; with buckets, only those client buckets are read."""
     table = VersionedTable(spark, root)
     paths = [table.committed_attempt(v) for v in table.versions()]
     if not paths:
         return None
-    return _latest_per_key(spark.read.parquet(*paths), keys)
+    log = spark.read.parquet(*paths)
+    if "client_bucket" in log.columns:
+        if buckets is not None:
+            log = log.where(F.col("client_bucket").isin(buckets))
+        log = log.drop("client_bucket")
+    return _latest_per_key(log, keys)
 
 
 def survivor_stream(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str, rules: TierRules,
@@ -106,12 +124,16 @@ def survivor_stream(spark: SparkSession, landing_dir: str, out_root: str, checkp
         session = batch.sparkSession
         log = VersionedTable(session, survivors_log)
         if log.committed_attempt(batch_id) is None:
-            log.write(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
+            logged = batch.withColumns({"_batch": F.lit(batch_id).cast("long"),
+                                        "client_bucket": client_bucket(F.col("client"))})
+            log.write(logged.sortWithinPartitions("client_bucket"), batch_id)
         counts = VersionedTable(session, counts_log)
         if counts.committed_attempt(batch_id) is not None:
             return
         touched = batch.select("client").distinct()
-        current = read_change_log(session, survivors_log, ["client", "property_key"])
+        # At most CLIENT_BUCKETS values; pushed to the log scan, they skip other clients' row groups.
+        buckets = [r[0] for r in touched.select(client_bucket(F.col("client"))).distinct().collect()]
+        current = read_change_log(session, survivors_log, ["client", "property_key"], buckets)
         rows = survivors(current.join(touched, "client", "left_semi"), "full")
         bucket = age_bucket(age_days(F.col("created_at"), config.as_of))
         per_client = rows.groupBy("client", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
