@@ -49,6 +49,9 @@ SURVIVOR_STREAM_COLUMNS = ("client", "property_key", "row_id", "created_at", "ti
 # Fields a winning record keeps in the state store: the columns above before the override.
 STATE_FIELDS = ("row_id", "created_at", "reskip_at", "skipped_month", "tier")
 
+# Suffix of the folder holding a change log's compacted snapshots.
+SNAPSHOT_SUFFIX = "_compacted"
+
 # Number of client buckets the survivor change log is sorted on.
 CLIENT_BUCKETS = 256
 
@@ -83,37 +86,80 @@ def read_clean_sink(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).select(*STREAM_CLEAN_COLUMNS)
 
 
-def _latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Row of the newest batch per key from a change log with a `_batch` column."""
+def _newest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Row of the newest batch per key from a change log with a `_batch` column, `_batch` kept."""
     cols = [c for c in log.columns if c not in keys]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("r"))
-    return newest.select(*keys, "r.*").drop("_batch")
+    return newest.select(*keys, "r.*")
 
 
-def read_change_log(spark: SparkSession, root: str, keys: list[str],
-                    buckets: list[int] | None = None) -> DataFrame | None:
-    """Newest row per key of a change log; with buckets, only those client buckets are read."""
+def _latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Row of the newest batch per key from a change log with a `_batch` column."""
+    return _newest_rows(log, keys).drop("_batch")
+
+
+def _log_paths(spark: SparkSession, root: str, upto: int | None = None) -> list[str]:
+    """Folders holding a change log: its newest compacted snapshot and the versions written after it."""
+    snapshot = VersionedTable(spark, f"{root}{SNAPSHOT_SUFFIX}")
+    snap_versions = [v for v in snapshot.versions() if upto is None or v <= upto]
+    since = snap_versions[-1] if snap_versions else -1
     table = VersionedTable(spark, root)
-    paths = [table.committed_attempt(v) for v in table.versions()]
+    paths = [snapshot.committed_attempt(since)] if snap_versions else []
+    return paths + [table.committed_attempt(v) for v in table.versions()
+                    if v > since and (upto is None or v <= upto)]
+
+
+def _read_log(spark: SparkSession, root: str, buckets: list[int] | None, upto: int | None = None) -> DataFrame | None:
+    paths = _log_paths(spark, root, upto)
     if not paths:
         return None
     log = spark.read.parquet(*paths)
+    if buckets is not None and "client_bucket" in log.columns:
+        log = log.where(F.col("client_bucket").isin(buckets))
+    return log
+
+
+def read_change_log(spark: SparkSession, root: str, keys: list[str],
+                    buckets: list[int] | None = None) -> DataFrame | None:
+    """Newest row per key of a change log; with buckets, only those client buckets are read."""
+    log = _read_log(spark, root, buckets)
+    if log is None:
+        return None
     if "client_bucket" in log.columns:
-        if buckets is not None:
-            log = log.where(F.col("client_bucket").isin(buckets))
         log = log.drop("client_bucket")
     return _latest_per_key(log, keys)
 
 
+def compact_change_log(spark: SparkSession, root: str, keys: list[str], version: int) -> None:
+    """Write the newest row per key over versions up to `version` as a snapshot readers start from.
+
+    Readers then open one snapshot plus the versions after it, so a long-running
+    stream's reads do not grow with the number of batches. Log versions are left
+    in place; the snapshot is written once per version, like the log itself.
+    """
+    snapshot = VersionedTable(spark, f"{root}{SNAPSHOT_SUFFIX}")
+    if snapshot.committed_attempt(version) is not None:
+        return
+    log = _read_log(spark, root, None, upto=version)
+    if log is None:
+        return
+    newest = _newest_rows(log, keys).select(*log.columns)
+    if "client_bucket" in log.columns:
+        newest = newest.sortWithinPartitions("client_bucket")
+    snapshot.write(newest, version)
+
+
 def survivor_stream(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str, rules: TierRules,
-                    config: FreshnessConfig = DEFAULT_CONFIG, files_per_batch: int = 1) -> None:
+                    config: FreshnessConfig = DEFAULT_CONFIG, files_per_batch: int = 1,
+                    compact_every: int = 32) -> None:
     """Keep survivors and per-client age counts current while export files land.
 
     The state store holds one winning record per property; each micro-batch
     emits only the properties whose winner changed (update mode). Those rows
     are appended to <out_root>/survivors as one change-log version per batch,
     and the clients they touch get their age-bucket counts rewritten as one
-    version of <out_root>/age_counts.
+    version of <out_root>/age_counts. Every `compact_every` batches the
+    survivor log is compacted into a snapshot (see compact_change_log).
     """
     numbers = annotate_numbers(landed_numbers(spark, landing_dir, files_per_batch), rules, config)
     winners = property_states(numbers, fields=STATE_FIELDS)
@@ -128,8 +174,12 @@ def survivor_stream(spark: SparkSession, landing_dir: str, out_root: str, checkp
                                         "client_bucket": client_bucket(F.col("client"))})
             log.write(logged.sortWithinPartitions("client_bucket"), batch_id)
         counts = VersionedTable(session, counts_log)
-        if counts.committed_attempt(batch_id) is not None:
-            return
+        if counts.committed_attempt(batch_id) is None:
+            write_counts(session, batch, batch_id, counts)
+        if (batch_id + 1) % compact_every == 0:
+            compact_change_log(session, survivors_log, ["client", "property_key"], batch_id)
+
+    def write_counts(session: SparkSession, batch: DataFrame, batch_id: int, counts: VersionedTable) -> None:
         touched = batch.select("client").distinct()
         # At most CLIENT_BUCKETS values; pushed to the log scan, they skip other clients' row groups.
         buckets = [r[0] for r in touched.select(client_bucket(F.col("client"))).distinct().collect()]
