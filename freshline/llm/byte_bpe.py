@@ -33,7 +33,7 @@ WORD = regex.compile(WORD_PATTERN)
 WALL, GONE = (1 << 24) - 1, (1 << 24) - 2
 NONE = -1
 #: Characters of text whose new words are encoded together, and words remembered by a worker.
-STRETCH, REMEMBERED = 8_000_000, 800_000
+STRETCH, REMEMBERED = 4_000_000, 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
