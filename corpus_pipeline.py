@@ -14,24 +14,25 @@ from freshline.sources.tables import read_table
 from freshline.sources.workspace import new_run_dir
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    return docs.join(ids, "doc_id", how).select(*docs.columns)
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is not listed; a merge join at every size, so that trials on small tables tell."""
+    return docs.join(ids.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti")
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Without the documents that the quality rules reject."""
-    return _only(docs, quality.judged(docs).where("not kept").select("doc_id").distinct(), "left_anti")
+    return _without(docs, quality.judged(docs).where("not kept"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
     classes = near_duplicates.near_duplicates(docs)
-    return _only(docs, classes.where("class_id != doc_id").select("doc_id").distinct(), "left_anti")
+    return _without(docs, classes.where("class_id != doc_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Without the documents that hold a benchmark item."""
-    return _only(docs, decontamination.contaminated(docs, read_table(spark, base_dir, "benchmark")).select("doc_id").distinct(), "left_anti")
+    return _without(docs, decontamination.contaminated(docs, read_table(spark, base_dir, "benchmark")))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -111,12 +111,13 @@ def verified(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILARITY)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int32()))], names=["doc_id", "tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    # Merge joins at every size: a trial on a small table then shows what a large one will shuffle.
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(tokens, f"doc_id {kind}, tokens array<int>"), "near-duplicates")
     first, second = (sets.select(F.col("doc_id").alias(end), F.col("tokens").alias(f"tokens_{end}")) for end in "ab")
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return (
-        pairs.join(first, "a").join(second, "b")
+        pairs.join(first.hint("merge"), "a").join(second.hint("merge"), "b")
         .select("a", "b", (both / (F.size("tokens_a") + F.size("tokens_b") - both)).alias("similarity"))
         .where(F.col("similarity") >= similarity)
     )

@@ -176,7 +176,7 @@ def masked(docs: DataFrame) -> DataFrame:
     piece = lambda a, s: F.when(s["start"] >= a["at"], F.concat(a["out"], F.substring("text", a["at"] + 1, s["start"] - a["at"]), F.lit(MASK))).otherwise(a["out"])
     walked = F.aggregate("_spans", begin, lambda a, s: F.struct(F.greatest(a["at"], s["end"]).alias("at"), piece(a, s).alias("out")),
                          lambda a: F.concat(a["out"], F.substring("text", a["at"] + 1, F.length("text"))))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash")), "left")
+    joined = docs.join(found.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash")), "left")
     cleaned = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(walked))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
