@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshline.config import DEFAULT_CONFIG, FreshnessConfig
 from freshline.functions.dates import age_years
 from freshline.functions.text import present_stripped, strip_ws
+from freshline.operators.components import connected_components
 from freshline.operators.ranking import ranked_within
 from freshline.plans.common import annotated, properties
-from freshline.sources.workspace import ensure_checkpoint_dir
+from freshline.sources.workspace import new_run_dir
 
 # Tiers that get their own indicator in the risk model; T1 is the baseline.
 RISK_TIERS = ("T2", "T3", "T6", "T8", "ClientCRM", "Others", "Unknown")
@@ -30,54 +31,25 @@ def key_id_edges(numbers: DataFrame, na_tokens) -> DataFrame:
     )
 
 
-def identity_groups(numbers: DataFrame, na_tokens, max_rounds: int = 100) -> DataFrame:
+def identity_groups(numbers: DataFrame, na_tokens) -> DataFrame:
     """Connected groups of property keys linked through shared ids, per client.
 
-    Minimum-label propagation over the key-id graph: every key starts with its
-    own key as label; each round an id takes the smallest label of its keys
-    and each key the smallest label of its ids, then jumps to its label's own
-    label (a key of the same group). Labels only fall, so rounds stop when none
-    changes; the final label is the smallest key of the group. The jump lets
-    a label travel along a long chain of keys in a logarithmic number of
-    rounds. Each round is checkpointed to the shared folder to keep lineage
-    short; a graph that has not settled after max_rounds fails the job rather
-    than return unfinished groups.
+    Keys and ids are the nodes of one graph per client. Keys sort before ids,
+    so the smallest node of a component is its smallest key, which names the group.
     """
-    ensure_checkpoint_dir(numbers.sparkSession)
-    edges = key_id_edges(numbers, na_tokens).checkpoint(eager=True)
-    labels = numbers.select("client", "property_key").distinct().withColumn("label", F.col("property_key"))
-    labels = labels.checkpoint(eager=True)
-    settled = False
-    for _ in range(max_rounds):
-        id_label = edges.join(labels, ["client", "property_key"]).groupBy("client", "pid").agg(
-            F.min("label").alias("id_label")
-        )
-        offered = edges.join(id_label, ["client", "pid"]).groupBy("client", "property_key").agg(
-            F.min("id_label").alias("offer")
-        )
-        proposed = labels.join(offered, ["client", "property_key"], "left").select(
-            "client", "property_key", F.col("label").alias("_before"),
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-        )
-        parent = proposed.select("client", F.col("property_key").alias("label"), F.col("label").alias("_parent"))
-        jumped = F.least(F.col("label"), F.coalesce(F.col("_parent"), F.col("label")))
-        step = proposed.join(parent, ["client", "label"], "left").select(
-            "client", "property_key", jumped.alias("label"), (jumped < F.col("_before")).alias("_changed"),
-        ).checkpoint(eager=True)
-        labels = step.drop("_changed")
-        if step.where("_changed").limit(1).count() == 0:
-            settled = True
-            break
-    if not settled:
-        raise RuntimeError(f"identity groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("client", "label").agg(F.count(F.lit(1)).alias("group_size"))
-    group_ids = edges.join(labels, ["client", "property_key"]).groupBy("client", "label").agg(
-        F.array_sort(F.collect_set("pid")).alias("ids")
-    )
-    out = labels.join(sizes, ["client", "label"]).join(group_ids, ["client", "label"], "left")
-    return out.select(
-        "client", "property_key", F.col("label").alias("group_key"), "group_size",
-        F.coalesce(F.col("ids"), F.array().cast("array<string>")).alias("ids"),
+    edges = key_id_edges(numbers, na_tokens)
+    key, pid = F.concat(F.lit("a"), "property_key"), F.concat(F.lit("b"), "pid")
+    nodes = connected_components(edges.select("client", key.alias("a"), pid.alias("b")), ["client"]).select(
+        "client", F.expr("substring(node, 2)").alias("name"), F.expr("startswith(node, 'a')").alias("is_key"),
+        F.expr("substring(component, 2)").alias("group_key"))
+    groups = nodes.groupBy("client", "group_key").agg(
+        F.count_if("is_key").alias("group_size"), F.array_sort(F.collect_set(F.when(~F.col("is_key"), F.col("name")))).alias("ids"))
+    linked = nodes.where("is_key").withColumnRenamed("name", "property_key").join(groups, ["client", "group_key"])
+    keys = numbers.select("client", "property_key").distinct()
+    return keys.join(linked, ["client", "property_key"], "left").select(
+        "client", "property_key", F.coalesce("group_key", "property_key").alias("group_key"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce("ids", F.array().cast("array<string>")).alias("ids"),
     )
 
 
@@ -111,12 +83,21 @@ def approx_age_quantiles(
 # --- wrong-number risk ---
 
 def risk_training_set(view: DataFrame) -> DataFrame:
-    """Dated survivors of clients that log wrong numbers: label, age_years and tier indicators."""
-    tracked = view.groupBy("client").agg(F.bool_or("in_wrong").alias("tracks")).where("tracks").select("client")
-    rows = view.where(F.col("full_created_at").isNotNull()).join(tracked, "client", "left_semi")
+    """Dated survivors of clients that log wrong numbers, counted by label, age and tier.
+
+    Equal survivors share one row with their number as weight, so the fit
+    passes over a table whose size depends on ages and tiers, not on
+    properties, and clients are picked after that aggregation.
+    """
+    dated = F.col("full_created_at").isNotNull()
+    counts = view.groupBy("client", F.when(dated, F.col("full_age_days")).alias("age_days"), "full_tier", "in_wrong").agg(
+        F.count_if(dated).alias("n"))
+    tracks = F.bool_or("in_wrong").over(Window.partitionBy("client"))
+    rows = counts.withColumn("tracks", tracks).where("tracks and n > 0").groupBy("age_days", "full_tier", "in_wrong").agg(
+        F.sum("n").alias("weight"))
     return rows.select(
-        F.col("in_wrong").cast("double").alias("label"),
-        age_years(F.col("full_age_days")).alias("age_years"),
+        F.col("in_wrong").cast("double").alias("label"), F.col("weight").cast("double").alias("weight"),
+        age_years(F.col("age_days")).alias("age_years"),
         *[(F.col("full_tier") == t).cast("double").alias(f"tier_{t}") for t in RISK_TIERS],
     )
 
@@ -134,11 +115,11 @@ def fit_risk_model(training: DataFrame, max_iter: int = 500) -> tuple[dict[str,
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(training)
     model = LogisticRegression(
         regParam=2 * RISK_L2, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-        maxIter=max_iter, tol=1e-12, family="binomial",
+        maxIter=max_iter, tol=1e-12, family="binomial", weightCol="weight",
     ).fit(assembled)
     weights = {"intercept": float(model.intercept)}
     weights.update({f: float(w) for f, w in zip(features, model.coefficients.toArray())})
-    return weights, training.count()
+    return weights, int(training.agg(F.sum("weight")).first()[0])
 
 
 def wrong_number_risk_model(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -163,7 +144,11 @@ def risk_scores(view: DataFrame, weights: dict[str, float]) -> DataFrame:
 
 def wrong_number_risk_scores(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every dated survivor scored with the learned wrong-number risk and ranked within its client."""
-    view = properties(spark, base_dir, config)
+    path = new_run_dir(spark, "risk_view")
+    view = properties(spark, base_dir, config).select(
+        "client", "property_key", "full_created_at", "full_age_days", "full_tier", "in_wrong")
+    view.write.parquet(path)  # deduplicated once, for fitting and scoring
+    view = spark.read.schema(view.schema).parquet(path)
     training = risk_training_set(view).cache()
     try:
         weights, _ = fit_risk_model(training)

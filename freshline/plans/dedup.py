@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from freshline.config import DEFAULT_CONFIG, FreshnessConfig
 from freshline.functions.dates import age_bucket, age_days
 from freshline.functions.text import present_stripped, strip_ws
+from freshline.operators.cleaning import property_key
+from freshline.operators.joins import bounded_broadcast
 from freshline.operators.ranking import ranked_within
 from freshline.operators.survivors import (
     SURVIVOR_COLUMNS,
@@ -153,11 +155,11 @@ def import_feed(survivor_rows: DataFrame, as_of: str) -> DataFrame:
     """Survivors eligible for re-import, as (client, property_key, folio, address, zip, tag).
 
     A client with any re-skipped survivor re-imports only data under one year
-    old; other clients re-import everything. The per-client flag table is
-    aggregated from the survivors, so its size is known only at run time; the
-    join carries no hint and adaptive execution broadcasts it when it is small.
+    old; other clients re-import everything. Pass survivors that are already
+    written: they are read twice. The flag table, one row per client, is counted
+    and broadcast under the usual bound, so survivors are not shuffled by client.
     """
-    flags = client_reskip_flags(survivor_rows).select("client", "has_reskip")
+    flags = bounded_broadcast(client_reskip_flags(survivor_rows).select("client", "has_reskip"))
     days = age_days(F.col("created_at"), as_of)
     recent = F.col("created_at").isNotNull() & (days <= 365)
     return (
@@ -167,23 +169,26 @@ def import_feed(survivor_rows: DataFrame, as_of: str) -> DataFrame:
     )
 
 
+FEED_HEADERS = {"folio": "FOLIO", "address": "ADDRESS", "zip": "ZIP", "tag": "Skipped Month-YYYY"}
+
+
+def write_feed(feed: DataFrame, out_dir: str, na_tokens) -> DataFrame:
+    """Write the feed per client under its four headers; return it read back, with the property key made anew."""
+    write_by_client(feed.select("client", *FEED_HEADERS).withColumnsRenamed(FEED_HEADERS), out_dir)
+    schema = "client string, " + ", ".join(f"`{header}` string" for header in FEED_HEADERS.values())
+    back = feed.sparkSession.read.schema(schema).parquet(out_dir).withColumnsRenamed({v: k for k, v in FEED_HEADERS.items()})
+    return back.withColumn("property_key", property_key(*[strip_ws(F.col(c)) for c in ("folio", "address", "zip")], na_tokens)).select("client", "property_key", *FEED_HEADERS)
+
+
 def import_feed_export(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whole import job: write the four-column re-import feed per client and return it."""
     out_dir = new_run_dir(spark, "import_feed")
-    feed = import_feed(survivor_table(spark, base_dir, config), config.as_of)
-    write_by_client(
-        feed.select(
-            "client", F.col("folio").alias("FOLIO"), F.col("address").alias("ADDRESS"),
-            F.col("zip").alias("ZIP"), F.col("tag").alias("Skipped Month-YYYY"),
-            F.col("property_key").alias("property_key"),
-        ),
-        out_dir,
-    )
-    back = spark.read.parquet(out_dir)
-    return back.select(
-        "client", "property_key", F.col("FOLIO").alias("folio"), F.col("ADDRESS").alias("address"),
-        F.col("ZIP").alias("zip"), F.col("`Skipped Month-YYYY`").alias("tag"),
-    )
+    fields = ("row_id", "folio", "address", "zip", "created_at", "reskip_at", "skipped_month")
+    rows = survivors(states(spark, base_dir, config, fields), "full").select(
+        "client", "property_key", "folio", "address", "zip", "created_at", "skipped_month", "is_reskipped")
+    rows.write.parquet(f"{out_dir}/survivors")
+    written = spark.read.schema(rows.schema).parquet(f"{out_dir}/survivors")
+    return write_feed(import_feed(written, config.as_of), f"{out_dir}/feed", config.na_tokens)
 
 
 def run_counts(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -76,14 +76,13 @@ def split_latest_batch(numbers: DataFrame, export_files: DataFrame) -> tuple[Dat
 def upsert_batch(table: VersionedTable, batch_states: DataFrame, batch_id: int) -> DataFrame:
     """Merge a batch's property states into the newest committed version as version batch_id.
 
-    Re-running the same batch id after a stop reuses its committed version, so
-    the upsert is idempotent.
+    Re-running a batch id that is already committed changes nothing; the
+    newest version comes back, with all later batches in it.
     """
     spark = batch_states.sparkSession
-    done = table.committed_attempt(batch_id)
-    if done:
-        return spark.read.parquet(done)
     latest = table.latest()
+    if table.committed_attempt(batch_id):
+        return spark.read.parquet(latest[1])
     merged = batch_states if latest is None else merge_states(spark.read.parquet(latest[1]), batch_states)
     return spark.read.parquet(table.write(merged, batch_id))
 

@@ -6,8 +6,9 @@ volume tables, which aggregate with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from freshline.config import DEFAULT_CONFIG, EXPORT_HEADERS, FreshnessConfig
 from freshline.functions.dates import age_bucket, age_days, age_years
@@ -107,21 +108,22 @@ def write_all_numbers(cleaned: DataFrame, out_dir: str) -> None:
     as the CRM import expects; raw_source, is_wrong and property_key keep their
     own names so the table can be read back without recomputation.
     """
-    renamed = [F.col(c).alias(EXPORT_HEADERS.get(c, c)) for c in cleaned.columns]
-    write_by_client(cleaned.select(*renamed), out_dir)
+    write_by_client(cleaned.withColumnsRenamed(EXPORT_HEADERS), out_dir)
 
 
-def read_all_numbers(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_all_numbers(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """The written table under the column names and types of `schema`; clients stay text even if all look like numbers."""
     back = {v: k for k, v in EXPORT_HEADERS.items()}
-    df = spark.read.parquet(out_dir)
+    df = spark.read.schema(StructType([StructField(EXPORT_HEADERS.get(f.name, f.name), f.dataType) for f in schema])).parquet(out_dir)
     return df.select(*[F.col(f"`{c}`").alias(back.get(c, c)) for c in df.columns]).select(*CLEAN_COLUMNS)
 
 
 def clean_export_numbers(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whole cleaning job: check, clean and write every client's numbers, then return the written table."""
     out_dir = new_run_dir(spark, "all_numbers")
-    write_all_numbers(cleaned_numbers(spark, base_dir, config), out_dir)
-    return read_all_numbers(spark, out_dir)
+    cleaned = cleaned_numbers(spark, base_dir, config)
+    write_all_numbers(cleaned, out_dir)
+    return read_all_numbers(spark, out_dir, cleaned.schema)
 
 
 def monthly_skip_volume(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -135,17 +137,17 @@ def monthly_skip_volume(spark: SparkSession, base_dir: str, config: FreshnessCon
 def wrong_rate_by_age_tier(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Wrong-number rate per tier and age bucket over clients that log wrong numbers.
 
-    A number's own date ages it (no re-skip override). Tracking clients are
-    found with a small per-client aggregate joined back by client; the join
-    side has one row per client, and adaptive execution broadcasts it once its
-    measured size is known.
+    A number's own date ages it (no re-skip override). Numbers are counted per
+    client first, so only those counts are shuffled and searched for clients
+    that track outcomes.
     """
     numbers = annotated(spark, base_dir, config)
-    tracking = numbers.groupBy("client").agg(F.bool_or("is_wrong").alias("tracks")).where("tracks")
-    rows = numbers.join(tracking.select("client"), "client", "left_semi")
     bucket = age_bucket(age_days(F.col("created_at"), config.as_of))
+    counts = numbers.groupBy("client", "tier", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("numbers"), F.count_if(F.col("is_wrong")).alias("wrong_numbers"))
+    tracked = counts.withColumn("_tracks", F.sum("wrong_numbers").over(Window.partitionBy("client"))).where("_tracks > 0")
     return (
-        rows.groupBy("tier", bucket.alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("numbers"), F.count_if(F.col("is_wrong")).alias("wrong_numbers"))
+        tracked.groupBy("tier", "bucket")
+        .agg(F.sum("numbers").alias("numbers"), F.sum("wrong_numbers").alias("wrong_numbers"))
         .withColumn("wrong_rate_pct", F.col("wrong_numbers") / F.col("numbers") * F.lit(100.0))
     )

@@ -9,6 +9,8 @@ aggregation and spreads over clients like any other DataFrame.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,6 @@ from freshline.plans.book import (
 from freshline.plans.common import properties
 from freshline.plans.extraction import FULL_SHEET, WRONG_SHEET
 from freshline.plans.metrics import metrics_records
-from freshline.sources.tables import load_tier_rules
 
 AUDIENCES = ("internal", "client")
 NO_WRONG_NOTICE = "No wrong-number properties captured in this export."
@@ -56,95 +57,85 @@ def _pct1(part: Column, whole: Column) -> Column:
     return F.concat(fixed_text(pct(part, whole), 1), F.lit("%"))
 
 
-def _tier_total(m: str, tier: str, cell: str = "Total") -> Column:
-    inner = F.try_element_at(F.col(m), F.lit(tier))
-    return F.coalesce(F.try_element_at(inner, F.lit(cell)), F.lit(0)).cast("long")
+def report_figures(metrics: DataFrame) -> DataFrame:
+    """The metrics record plus the figures that the reports derive from it."""
+    wrong = [F.coalesce(F.try_element_at("wrong_age_dist", F.lit(b)), F.lit(0)).cast("long") for b in BUCKETS]
+    return with_bucket_counts(metrics).select(
+        "*", (F.col("one_to_2") + F.col("two_plus")).alias("one_plus"),
+        *[n.alias(name) for n, name in zip(wrong, ("w_under_1", "w_one_to_2", "w_two_plus"))],
+        (wrong[1] + wrong[2]).alias("w_one_plus"),
+    )
 
 
-def report_figures(metrics: DataFrame) -> DataFrame:
-    """The metrics record (with its launch phrase) plus the derived figures the report text quotes."""
-    m = with_bucket_counts(metrics)
+def _text(template: str, **values: Column) -> Column:
+    """The template with each {name} replaced by its column."""
+    parts = re.split(r"{(\w+)}", template)
+    return F.concat(*[values[part] if k % 2 else F.lit(part) for k, part in enumerate(parts)])
+
 
-    def wb(b: str) -> Column:
-        return F.coalesce(F.try_element_at("wrong_age_dist", F.lit(b)), F.lit(0)).cast("long")
+def _share(part: Column, whole: Column) -> Column:
+    return _text("{n} ({share})", n=count_text(part), share=_pct1(part, whole))
 
-    return m.select(
-        "*",
-        (F.col("one_to_2") + F.col("two_plus")).alias("one_plus"),
-        wb(BUCKETS[0]).alias("w_under_1"), wb(BUCKETS[1]).alias("w_one_to_2"), wb(BUCKETS[2]).alias("w_two_plus"),
-        _tier_total("source_full", "T1").alias("t1_count"),
-        _tier_total("source_full", "T1", BUCKETS[2]).alias("t1_two_plus"),
-        _tier_total("source_full", "T6").alias("t6_count"),
-        _tier_total("source_full", "T8").alias("t8_count"),
-        _tier_total("source_wrong", "T1").alias("wrong_t1"),
-    ).withColumn("w_one_plus", F.col("w_one_to_2") + F.col("w_two_plus"))
+
+def _leading_tier(tiers: str, cell: str, found: str, none: str) -> Column:
+    """`found` with the named tier that has most records in a cell of the tier table, or `none` where all have zero."""
+    counts = F.transform(F.map_entries(tiers), lambda e: F.struct(F.coalesce(e["value"][cell], F.lit(0)).cast("long").alias("n"), e["key"].alias("tier")))
+    lead = F.array_max(F.filter(counts, lambda x: (x["n"] > 0) & (x["tier"] != "Unknown")))
+    return F.coalesce(_text(found, tier=lead["tier"], n=count_text(lead["n"])), F.lit(none))
+
+
+def _largest_age_group(counts: tuple[str, ...], found: str, none: str) -> Column:
+    """`found` with the age bucket that has most records; the older one of equals."""
+    groups = F.array(*[F.struct(F.col(c).alias("n"), F.lit(k).alias("k"), F.lit(b).alias("bucket")) for k, (c, b) in enumerate(zip(counts, BUCKETS))])
+    lead = F.array_max(groups)
+    return F.when(lead["n"] > 0, _text(found, bucket=lead["bucket"], n=count_text(lead["n"]))).otherwise(F.lit(none))
 
 
 def finding_texts(cohort: str, audience: str) -> Column:
-    """The five findings of a cohort and audience, as an array of text."""
-    c, t = F.col, F.col("total")
+    """The five findings of a cohort and audience, as an array of text.
+
+    Each one states what the client's own figures show, so clients with
+    different figures get different findings. Only the internal audience reads about tiers.
+    """
+    c, total, wrong = F.col, F.col("total"), F.col("wrong_count")
+    internal = audience == "internal"
     if cohort == "full":
-        first = F.concat(
-            count_text(t), F.lit(" properties in the portfolio; "), count_text(c("one_plus")), F.lit(" ("),
-            _pct1(c("one_plus"), t), F.lit(") hold contact data 1+ years old and "), count_text(c("two_plus")),
-            F.lit(" ("), _pct1(c("two_plus"), t), F.lit(") data 2+ years old."),
-        )
-        if audience == "internal":
-            newer = F.when(F.coalesce(c("phrase"), F.lit("")) == "", F.lit("No newer tier appears among its survivors.")) \
-                .otherwise(F.concat(F.lit("Newer tiers arrived later ("), c("phrase"), F.lit("), so T1 holds the oldest data.")))
+        ages = _largest_age_group(("under_1", "one_to_2", "two_plus"), "The largest age group is {bucket}, with {n} properties.", "No property has a dated number.")
+        action = (
+            F.when(c("two_plus") > 0, _text("Refresh due now: {n} of all properties, last looked up two or more years ago.", n=_share(c("two_plus"), total)))
+            .when(c("one_to_2") > 0, _text("Refresh due within a year: {n} of all properties.", n=_share(c("one_to_2"), total)))
+            .otherwise(F.lit("No refresh is due.")))
+        if internal:
             return F.array(
-                first,
-                F.concat(F.lit("T1 supplies "), count_text(c("t1_count")), F.lit(" properties ("),
-                         _pct1(c("t1_count"), t), F.lit("). "), newer),
-                F.concat(count_text(c("t1_two_plus")),
-                         F.lit(" T1 records are 2+ years old and the likeliest cause of weaker contact rates.")),
-                F.concat(F.lit("T6 ("), count_text(c("t6_count")), F.lit(") and T8 ("), count_text(c("t8_count")),
-                         F.lit(") hold the freshest numbers; work them first in calling queues.")),
-                F.lit("Next step: re-skiptrace the T1 records that are 2+ years old first."),
-            )
+                ages,
+                _leading_tier("source_full", "Total", "{tier} supplies more properties than any other source: {n}.", "No property names its source."),
+                _leading_tier("source_full", BUCKETS[0], "Among data under a year old, {tier} leads with {n} properties.", "No named source has data under a year old."),
+                _leading_tier("source_full", BUCKETS[2], "Among data of two years and more, {tier} leads with {n} properties.", "No named source has data of two years and more."),
+                action)
         return F.array(
-            first,
-            F.concat(F.lit("The 2+ year group holds "), count_text(c("two_plus")), F.lit(" properties ("),
-                     _pct1(c("two_plus"), t), F.lit("), the records most likely to reach dead or wrong numbers.")),
-            F.concat(count_text(c("under_1")), F.lit(" properties ("), _pct1(c("under_1"), t),
-                     F.lit(") have data under 1 year old; call these first.")),
-            F.lit("Next step: refresh the records that are 2+ years old on a regular schedule."),
-            F.lit("A rolling refresh keeps the portfolio weighted toward fresh, high-yield records."),
-        )
-    w = c("wrong_count")
-    first = F.concat(count_text(w), F.lit(" wrong-number properties, "), fixed_text(pct(w, t), 2),
-                     F.lit("% of the portfolio."))
-    second = F.concat(count_text(c("w_one_plus")), F.lit(" of "), count_text(w), F.lit(" ("), _pct1(c("w_one_plus"), w),
-                      F.lit(") have data 1+ years old; a fresh skiptrace should recover most of them."))
-    if audience == "internal":
-        third = F.concat(F.lit("T1 accounts for "), count_text(c("wrong_t1")), F.lit(" of "), count_text(w),
-                         F.lit(" wrong numbers ("), _pct1(c("wrong_t1"), w), F.lit(")."))
-    else:
-        third = F.concat(F.lit("The 2+ year group holds "), count_text(c("w_two_plus")), F.lit(" wrong numbers ("),
-                         _pct1(c("w_two_plus"), w), F.lit("), where a refresh pays off most."))
-    fourth = F.concat(count_text(c("w_under_1")),
-                      F.lit(" wrong numbers are under 1 year old; review their sources for data quality."))
-    fifth = F.lit("Workflow: take wrong numbers out of calling queues, send the 1+ year group to a fresh "
-                  "skiptrace, then load the returned numbers.")
-    notice = F.concat(F.lit("No wrong-number properties are recorded among "), count_text(t), F.lit(" properties."))
-    return F.when(w > 0, F.array(first, second, third, fourth, fifth)).otherwise(F.array(notice))
+            ages,
+            _text("Looked up within the last year: {n}.", n=_share(c("under_1"), total)),
+            _text("Looked up one to two years ago: {n}.", n=_share(c("one_to_2"), total)),
+            _text("Without any dated number: {n}.", n=_share(total - c("under_1") - c("one_plus"), total)),
+            action)
+    rate = lambda part, whole: F.when(whole > 0, part / whole).otherwise(0.0)
+    old, new = rate(c("w_one_plus"), c("one_plus")), rate(c("w_under_1"), c("under_1"))
+    findings = F.array(
+        _text("{n} of {total} properties have a wrong number on record.", n=_share(wrong, total), total=count_text(total)),
+        _largest_age_group(("w_under_1", "w_one_to_2", "w_two_plus"), "Most of them fall into the age group {bucket}: {n}.", "None of them is dated."),
+        F.when(old > new, F.lit("Wrong numbers are more frequent in data older than a year than in newer data."))
+        .when(old < new, F.lit("Wrong numbers are more frequent in data under a year old than in older data."))
+        .otherwise(F.lit("Wrong numbers are equally frequent in old and new data.")),
+        _leading_tier("source_wrong", "Total", "{tier} is the source of most wrong numbers: {n}.", "No wrong number names its source.") if internal
+        else _text("Wrong numbers of two years and more: {n}.", n=_share(c("w_two_plus"), wrong)),
+        F.when(c("w_one_plus") >= c("w_under_1"), _text("A new lookup is worth most for the {n} that are over a year old.", n=count_text(c("w_one_plus"))))
+        .otherwise(_text("Check where the {n} wrong numbers from the last year came from.", n=count_text(c("w_under_1")))),
+    )
+    return F.when(wrong > 0, findings).otherwise(F.array(_text("None of {total} properties has a wrong number on record.", total=count_text(total))))
 
 
 def _figures(spark: SparkSession, base_dir: str, config: FreshnessConfig) -> DataFrame:
-    view = properties(spark, base_dir, config)
-    metrics = metrics_records(view)
-    rules = load_tier_rules(spark, base_dir, config)
-    floors = rules.floor_map()
-    keys = F.map_keys("source_full")
-    floored = F.filter(keys, lambda k: F.try_element_at(floors, k).isNotNull())
-    items = F.array_sort(F.transform(floored, lambda k: F.struct(F.try_element_at(floors, k).alias("f"), k.alias("t"))))
-    parts = F.transform(items, lambda x: F.concat(x["t"], F.lit(" in "), F.date_format(x["f"], "MMMM yyyy")))
-    n = F.size(parts)
-    phrase = (
-        F.when(n == 0, F.lit("")).when(n == 1, F.element_at(parts, 1))
-        .otherwise(F.concat(F.array_join(F.slice(parts, 1, n - 1), ", "), F.lit(" and "), F.element_at(parts, -1)))
-    )
-    return report_figures(metrics.withColumn("phrase", phrase))
+    return report_figures(metrics_records(properties(spark, base_dir, config)))
 
 
 def finding_rows(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -210,7 +201,7 @@ def sheet_rows(audience: str, sheet: str, as_of_date: str) -> Column:
             sheet_row("Total properties in portfolio", t),
             sheet_row("Properties with data 1+ years old", count_pct_text(c("one_plus"), t)),
             sheet_row("Properties with data 2+ years old", count_pct_text(c("two_plus"), t)),
-            sheet_row("Wrong-number properties (also on separate sheet)",
+            sheet_row("Wrong-number properties",
                       F.concat(count_text(c("wrong_count")), F.lit("  ("), fixed_text(pct(c("wrong_count"), t), 1),
                                F.lit("% of portfolio)"))),
             blank(),
@@ -269,9 +260,9 @@ def _metric_rows(df: DataFrame, section: str, audiences: tuple[str, ...]) -> Dat
 def book_diagnosis(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whole book job: the cross-client diagnosis for both audiences as (audience, section, metric, value).
 
-    The client audience sees the age mix, wrong-number figures and tracking
-    coverage; tiers, untracked volume, the refresh priority list and the
-    recovery estimate are internal only.
+    Both audiences see the age mix and the wrong-number figures, of the whole
+    book and of each client, and how many clients track call outcomes. Who does not track them,
+    tiers, the refresh priority list and the recovery estimate are internal only.
     """
     m = snapshots(spark, base_dir, config)
     both = AUDIENCES
@@ -302,10 +293,9 @@ def book_diagnosis(spark: SparkSession, base_dir: str, config: FreshnessConfig =
     coverage = gap.select(
         F.lit(None).cast("string").alias("item"),
         F.concat(F.col("tracked").cast("string"), F.lit(" of "), F.col("all_clients").cast("string")).alias("tracking"),
-        "untracked_names",
     )
     volume = gap.select(
-        F.lit(None).cast("string").alias("item"), "untracked_clients",
+        F.lit(None).cast("string").alias("item"), "untracked_clients", "untracked_names",
         count_pct_text(F.col("untracked_total"), F.col("book_total")).alias("untracked_total"),
     )
     tiers = source_age(m).select(
@@ -339,8 +329,18 @@ def book_diagnosis(spark: SparkSession, base_dir: str, config: FreshnessConfig =
         F.lit(None).cast("string").alias("item"),
         count_text(F.floor(F.col("two_plus") * F.lit(config.recovery_rate))).alias("recoverable"),
     )
+    client_ages = with_bucket_counts(m).select(
+        F.col("client").alias("item"), count_text(F.col("total")).alias("total"),
+        *[count_pct_text(F.col(x), F.col("total")).alias(x) for x in ("under_1", "one_to_2", "two_plus")],
+    )
+    client_rates = tracked.select(
+        F.col("client").alias("item"), count_text(F.col("wrong_count")).alias("wrong_count"),
+        F.concat(fixed_text(pct(F.col("wrong_count"), F.col("total")), 2), F.lit("%")).alias("wrong_rate"),
+    )
     parts = [
         _metric_rows(ages, "age_mix", both),
+        _metric_rows(client_ages, "client_ages", both),
+        _metric_rows(client_rates, "client_wrong_rates", both),
         _metric_rows(wrong, "wrong_numbers", both),
         _metric_rows(coverage, "tracking", both),
         _metric_rows(volume, "untracked_volume", ("internal",)),

@@ -67,20 +67,6 @@ def latest_rows(numbers: DataFrame, export_files: DataFrame) -> DataFrame:
     return numbers.join(newest, "file_id", "left_semi")
 
 
-def read_export_csv(spark: SparkSession, paths: list[str], delimiter: str) -> DataFrame:
-    """Headed export CSV files of one dialect as all-string columns with snake_case names.
-
-    Every value stays text (ZIP and folio keep leading zeros); the file path is
-    kept so callers can attach client and file identifiers.
-    """
-    df = (
-        spark.read.option("header", True).option("sep", delimiter).option("escape", '"')
-        .option("multiLine", True).option("inferSchema", False).csv(paths)
-    )
-    renamed = [F.col(f"`{c}`").alias(HEADER_NAMES.get(c.strip(), c.strip())) for c in df.columns]
-    return df.select(*renamed, F.col("_metadata.file_path").alias("file_path"))
-
-
 def stage_key(base_dir: str) -> str:
     return hashlib.sha1(base_dir.encode()).hexdigest()[:16]
 

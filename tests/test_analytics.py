@@ -1,4 +1,5 @@
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -45,15 +46,18 @@ def test_identity_groups_small_chain(spark):
     assert got[("c2", "k5")] == ("k5", 1, ["A"])
 
 
-def test_identity_groups_long_chain_and_unsettled_graph(spark):
-    # made-up chain: key i and key i+1 share id i, so all twelve keys form one group
-    rows = [("c", f"k{i:02d}", f"id{i}") for i in range(11)] + [("c", f"k{i + 1:02d}", f"id{i}") for i in range(11)]
-    df = spark.createDataFrame(rows, "client string, property_key string, id string")
-    got = q.identity_groups(df, NA_TOKENS).collect()
-    assert {r["group_key"] for r in got} == {"k00"}
-    assert {r["group_size"] for r in got} == {12}
-    with pytest.raises(RuntimeError):
-        q.identity_groups(df, NA_TOKENS, max_rounds=2).collect()
+@pytest.mark.parametrize("order", ["sorted", "shuffled", "smallest last"])
+def test_identity_groups_long_chain(spark, order):
+    # made-up chain: neighbouring keys share an id, so all 400 keys form one group
+    names = [f"k{i:03d}" for i in range(400)]
+    if order == "shuffled":
+        random.Random(1).shuffle(names)
+    elif order == "smallest last":
+        names = names[1:] + names[:1]
+    rows = [("c", name, f"id{i + step}") for i, name in enumerate(names) for step in (0, 1)]
+    got = q.identity_groups(spark.createDataFrame(rows, "client string, property_key string, id string"), NA_TOKENS).collect()
+    assert len(got) == 400
+    assert {(r["group_key"], r["group_size"], len(r["ids"])) for r in got} == {("k000", 400, 401)}
 
 
 def test_identity_groups_match_union_find(spark, sf_mid):
@@ -107,8 +111,9 @@ def newton_logistic(x, y, l2, iters=100):
 def test_risk_model_matches_newton(spark, sf_mid):
     training = q.risk_training_set(properties(spark, sf_mid)).collect()
     cols = ["age_years", *[f"tier_{t}" for t in q.RISK_TIERS]]
-    x = np.array([[r[c] for c in cols] for r in training])
-    y = np.array([r["label"] for r in training])
+    times = [int(r["weight"]) for r in training]
+    x = np.repeat(np.array([[r[c] for c in cols] for r in training]), times, axis=0)
+    y = np.repeat(np.array([r["label"] for r in training]), times)
     want = newton_logistic(x, y, q.RISK_L2)
     got = {r["feature"]: r["weight"] for r in q.wrong_number_risk_model(spark, sf_mid).collect()}
     assert got["intercept"] == pytest.approx(want[0], abs=2e-3)
