@@ -85,17 +85,16 @@ class Templates:
         return (self.sizes[-k][0], alike) if alike >= self.similarity else None
 
     def matches(self, text: str) -> Iterator[tuple[int, str, float]]:
-        """(first line, licence, similarity) of each notice: single lines, and paragraphs of several lines."""
+        """(first line, licence, similarity) of each notice: a paragraph that is one as a whole, else its lines."""
         lines = text.split("\n")
         start = 0
         for end in range(len(lines) + 1):
-            if end < len(lines):
-                if found := self.best(lines[end]):
-                    yield end, *found
-                if lines[end].strip():
-                    continue
+            if end < len(lines) and lines[end].strip():
+                continue
             if end - start > 1 and (found := self.best("\n".join(lines[start:end]))):
                 yield start, *found
+            else:
+                yield from ((k, *found) for k in range(start, end) if (found := self.best(lines[k])))
             start = end + 1
 
 
