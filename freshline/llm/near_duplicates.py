@@ -4,8 +4,9 @@ Every document is a set of five-word shingles. A set is split recursively: at
 each node of a tree it goes on to the children of a few of its shingles, drawn
 by a hash that all sets share, so that two similar sets are likely to go on
 together. After DEPTH splits the sets that reached the same leaf are compared
-by brute force. One run finds a pair with a fixed chance; runs are repeated
-until the target recall is reached.
+by brute force; leaves with too many sets are first split as often again. One
+run finds a pair with a fixed chance; runs are repeated until the target recall
+is reached.
 """
 
 from __future__ import annotations
@@ -25,17 +26,17 @@ from freshline.operators.components import connected_components
 from freshline.sources.tables import read_table
 
 SIMILARITY, RECALL = 0.8, 0.99
-#: Splits of a set from root to leaf, and the children it goes on to at each node, on average.
+#: Splits of a set from root to leaf, and from a crowded leaf on; the children it goes on to at each node, on average.
 DEPTH, CHILDREN = 3, 1.4
 #: Largest leaf in which all sets are compared with each other.
 SMALL = 24
 
 
-def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL, depth: int = DEPTH, children: float = CHILDREN) -> int:
+def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL, depth: int = 2 * DEPTH, children: float = CHILDREN) -> int:
     """Runs after which a pair of the given similarity has met in a leaf with a chance of `recall`.
 
     The worst case is a set inside a larger one: they then share only
-    `similarity` of the larger one's draws at each node.
+    `similarity` of the larger one's draws at each node. The depth is that below crowded leaves.
     """
     met = 1.0
     for _ in range(depth):
@@ -43,13 +44,13 @@ def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL, depth: i
     return math.ceil(math.log(1 - recall) / math.log(1 - met))
 
 
-def leaves(tokens: np.ndarray, runs: int, depth: int = DEPTH, children: float = CHILDREN) -> np.ndarray:
-    """The leaves that a set of hashed tokens reaches, over all runs."""
-    nodes = mix(np.arange(1, runs + 1, dtype=np.uint64))
+def leaves(tokens: np.ndarray, nodes: np.ndarray, depth: int = DEPTH, children: float = CHILDREN) -> np.ndarray:
+    """The leaves that a set of hashed tokens reaches from the given nodes."""
     chance = np.uint64(min(1.0, children / max(1, len(tokens))) * (2**64 - 2**12))
-    reached = []
-    for start in range(0, runs, max(1, 2_000_000 // max(1, len(tokens)))):  # bounds the memory for very long texts
-        level = nodes[start:start + max(1, 2_000_000 // max(1, len(tokens)))]
+    at_once = max(1, 2_000_000 // max(1, len(tokens)))  # bounds the memory for very long texts
+    reached = [np.zeros(0, np.uint64)]
+    for start in range(0, len(nodes), at_once):
+        level = nodes[start:start + at_once]
         for _ in range(depth):
             drawn = mix(level[:, None] ^ tokens[None, :])
             level = mix(drawn[drawn <= chance] + np.uint64(1))
@@ -63,6 +64,7 @@ def token_set(text: str | None) -> np.ndarray:
 
 def sketched(docs: DataFrame, runs: int) -> DataFrame:
     """doc_id, same (equal for equal sets, null without words), size and leaves of every document."""
+    roots = mix(np.arange(1, runs + 1, dtype=np.uint64))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +73,7 @@ def sketched(docs: DataFrame, runs: int) -> DataFrame:
                 tokens = token_set(text.as_py())
                 sizes.append(len(tokens))
                 same.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None)
-                reached.append(leaves(tokens, runs).view(np.int64) if len(tokens) else [])
+                reached.append(leaves(tokens, roots).view(np.int64) if len(tokens) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(same, pa.binary()), pa.array(sizes, pa.int32()), pa.array(reached, pa.list_(pa.int64()))],
                 names=["doc_id", "same", "size", "leaves"])
@@ -80,18 +82,42 @@ def sketched(docs: DataFrame, runs: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, same binary, size int, leaves array<bigint>")
 
 
-def candidate_pairs(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def split_further(docs: DataFrame, crowded: DataFrame) -> DataFrame:
+    """doc_id, size and leaves that sets reach from their crowded leaves (rows of doc_id, size and leaf)."""
+    nodes = crowded.groupBy("doc_id").agg(F.first("size").alias("size"), F.collect_set("leaf").alias("nodes"))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reached = [leaves(token_set(text.as_py()), np.array(at.as_py(), np.int64).view(np.uint64)).view(np.int64)
+                       for text, at in zip(batch.column(2), batch.column(3))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(reached, pa.list_(pa.int64()))], names=["doc_id", "size", "leaves"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", "text").join(nodes.hint("merge"), "doc_id")
+    return texts.select("doc_id", "size", "text", "nodes").mapInArrow(split, f"doc_id {kind}, size int, leaves array<bigint>")
+
+
+def gathered(sets: DataFrame) -> DataFrame:
+    """A row per set and leaf that it shares with others: leaf, doc_id, size, and the leaf's sets, first and last id."""
+    rows = sets.select("doc_id", "size", F.explode("leaves").alias("leaf"))
+    leaf = rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("sets"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return stored(rows.join(leaf.where("sets > 1"), "leaf"), "near-duplicates")
+
+
+def candidate_pairs(sets: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Distinct pairs a < b of ids to compare, from doc_id, size and leaves of distinct sets.
 
-    All pairs of a leaf with up to SMALL sets. In a larger one, every set is
-    paired with the leaf's first and last id only: its members are nearly all
-    copies of one text, which these pairs tie together, and they meet again
-    with others in further leaves. So pairs grow with the rows, not with the
-    square of a leaf.
+    All pairs of a leaf with up to SMALL sets. Sets in a larger one are split
+    DEPTH times more, which parts texts that only have a passage in common.
+    Where more than SMALL sets are still together, they are nearly all copies
+    of one text: each is paired with the leaf's first and last id, which ties
+    them together, and meets others in further leaves. So pairs grow with the
+    rows, not with the square of a leaf.
     """
-    rows = sets.select("doc_id", "size", F.explode("leaves").alias("leaf"))
-    leaf = rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("sets"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("sets > 1")
-    rows = rows.join(leaf, "leaf")
+    upper = gathered(sets)
+    lower = gathered(split_further(docs, upper.where(f"sets > {SMALL}")))
+    rows = upper.where(f"sets <= {SMALL}").unionByName(lower)
     centres = rows.where(f"sets <= {SMALL} or doc_id in (first, last)").select("leaf", F.col("doc_id").alias("b"), F.col("size").alias("size_b"))
     return (
         rows.select("leaf", F.col("doc_id").alias("a"), "size").join(centres, "leaf")
@@ -139,7 +165,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = sketches.where("doc_id is not null and same is not null").groupBy("same").agg(
         F.min_by(F.struct("size", "leaves"), "doc_id").alias("set"), F.min("doc_id").alias("doc_id"), F.count_distinct("doc_id").alias("copies"))
     distinct = stored(distinct.select("same", "doc_id", "copies", "set.*"), "near-duplicates")
-    pairs = stored(candidate_pairs(distinct), "near-duplicates")
+    pairs = stored(candidate_pairs(distinct, docs), "near-duplicates")
     links = verified(pairs, docs).select("a", "b").checkpoint()
     degrees = links.select(F.col("a").alias("doc_id")).union(links.select("b")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
     classes = connected_components(links).withColumnsRenamed({"node": "doc_id"})

@@ -146,3 +146,16 @@ def test_toxicity_on_held_out_texts(spark):
     clean, toxic = (np.array([r["score"] for r in rows if r["toxic"] == label]) for label in (0, 1))
     assert (toxic[:, None] > clean).mean() > 0.97  # few labels: about 340 toxic texts to learn from, in four languages
     assert right[0] > 0.98 and right[1] > 0.75
+
+
+def test_near_duplicates_among_texts_that_share_a_passage(spark):
+    shared = some_text(1, 60)
+    texts = {}
+    for k in range(400):
+        own = some_text(100 + k, 90, 50_000)
+        texts[2 * k + 1_000] = " ".join([*shared, *own])
+        if k % 4 == 0:
+            texts[2 * k + 1_001] = " ".join([*shared, *own[:-3], "another", "end"])
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(
+        spark.createDataFrame([(k, t, "en", 0.0) for k, t in texts.items()], DOCS)).collect()}
+    assert classes == {k: k - k % 2 for k in texts}
