@@ -46,6 +46,7 @@ class FreshnessConfig:
         such values become null instead.
     excluded_clients: portfolios left out of book-wide figures and scoring.
     recovery_rate: share of 2+ year records a refresh is expected to recover.
+    max_rule_rows: rules held in a query's plan; more source aliases than that are joined as a table.
     """
 
     as_of: str = "2026-06-09 00:00:00"

@@ -1,8 +1,8 @@
 """Source-tier attribution as Column expressions.
 
-The alias and launch-floor rule tables are small, bounded configuration. They
-are turned into map literals, so attribution runs inside whole-stage codegen
-with no join at all.
+The alias and launch-floor rule tables are small configuration. They are turned
+into map literals, so attribution runs inside whole-stage codegen with no join
+at all. An alias table too large for that is joined instead.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tag markers that name a tier, tested in this order on lower-cased tags:
@@ -32,10 +32,14 @@ NON_WORD_CHAR = r"[^\p{L}\p{Nd}_]"
 
 @dataclass(frozen=True)
 class TierRules:
-    """Exact SOURCE aliases and tier launch floors."""
+    """Exact SOURCE aliases and tier launch floors.
+
+    alias_table (alias, alias_tier; aliases unique) takes the place of `aliases` where it is given.
+    """
 
     aliases: dict[str, str]
     floors: dict[str, dt.date]
+    alias_table: DataFrame | None = None
 
     def alias_map(self) -> Column:
         if not self.aliases:

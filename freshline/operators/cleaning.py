@@ -1,6 +1,7 @@
 """Row-level cleaning of raw export numbers.
 
-Cleaning is a pure projection: it keeps every row and never shuffles. Each
+Cleaning is a pure projection: it keeps every row and never shuffles, unless
+the source aliases are too many to be part of the plan and are joined. Each
 derived column is computed once in an early projection and reused, so the
 regular expressions run once per row.
 """
@@ -14,6 +15,7 @@ from freshline.config import DEFAULT_CONFIG, REQUIRED_EXPORT_COLUMNS, FreshnessC
 from freshline.functions.dates import parse_created_text, reskip_from_parts, reskip_mark, reskip_parts, skipped_month
 from freshline.functions.text import missing_stripped, present_stripped, strip_ws
 from freshline.functions.tiers import TierRules, resolve_tier
+from freshline.operators.joins import bounded_broadcast
 
 # Columns of the cleaned all-numbers table, in order.
 CLEAN_COLUMNS = (
@@ -88,9 +90,13 @@ def annotate_numbers(
         reskip_from_parts(rs_year, rs_month, F.col("tags"), config.strict).alias("reskip_at"),
         property_key(F.col("_folio"), F.col("_address"), F.col("_zip"), tokens).alias("property_key"),
     )
+    alias_tier = F.try_element_at(rules.alias_map(), F.col("raw_source"))
+    if rules.alias_table is not None:
+        parsed = parsed.join(bounded_broadcast(rules.alias_table), F.col("raw_source") == F.col("alias"), "left")
+        alias_tier = F.col("alias_tier")
     dated = parsed.withColumns({
         "_d": F.greatest(F.col("created_at"), F.col("reskip_at")),
-        "_alias_tier": F.try_element_at(rules.alias_map(), F.col("raw_source")),
+        "_alias_tier": alias_tier,
     })
     return dated.select(
         "row_id", "file_id", "client", "id", "folio", "address", "zip", "phone", "phone_type",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshline.config import DEFAULT_CONFIG, FreshnessConfig
 from freshline.functions.tiers import TierRules
@@ -76,19 +77,18 @@ def load_tier_rules(
 
 
 def _read_tier_rules(spark: SparkSession, base_dir: str, config: FreshnessConfig) -> TierRules:
-    aliases = collect_bounded(
-        read_table(spark, base_dir, "source_aliases").select("alias", "tier"),
-        config.max_rule_rows,
-        "source_aliases",
-    )
+    table = read_table(spark, base_dir, "source_aliases").select("alias", "tier")
+    aliases = table.limit(config.max_rule_rows + 1).collect()
+    many = len(aliases) > config.max_rule_rows
     floors = collect_bounded(
         read_table(spark, base_dir, "tier_floors").select("tier", "floor_date"),
         config.max_rule_rows,
         "tier_floors",
     )
     return TierRules(
-        aliases={r["alias"]: r["tier"] for r in aliases},
+        aliases={} if many else {r["alias"]: r["tier"] for r in aliases},
         floors={r["tier"]: _as_date(r["floor_date"]) for r in floors},
+        alias_table=table.groupBy("alias").agg(F.max("tier").alias("alias_tier")) if many else None,
     )
 
 

@@ -57,3 +57,17 @@ def test_rule_tables_are_read_again_after_they_change(spark, tmp_path):
     replaced = spark.createDataFrame([("Lead Scout", "T2"), ("Other", "Others")], "alias string, tier string")
     replaced.write.mode("overwrite").parquet(f"{base}/source_aliases.parquet")
     assert load_tier_rules(spark, base).aliases == {"Lead Scout": "T2", "Other": "Others"}
+
+
+def test_a_large_alias_table_gives_the_same_tiers(spark, sf_small, tmp_path):
+    from freshline.operators.cleaning import clean_numbers
+    from freshline.sources.tables import load_tier_rules, read_table
+
+    base = str(tmp_path)
+    read_table(spark, sf_small, "tier_floors").write.parquet(f"{base}/tier_floors.parquet")
+    more = spark.range(20_000).selectExpr("concat('Provider ', id) as alias", "'T1' as tier")
+    read_table(spark, sf_small, "source_aliases").select("alias", "tier").union(more).write.parquet(f"{base}/source_aliases.parquet")
+    numbers = read_table(spark, sf_small, "phone_numbers")
+    large, small = (clean_numbers(numbers, load_tier_rules(spark, folder)).select("row_id", "tier") for folder in (base, sf_small))
+    assert load_tier_rules(spark, base).alias_table is not None
+    assert sorted(large.collect()) == sorted(small.collect())
