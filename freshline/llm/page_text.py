@@ -160,7 +160,8 @@ def templates(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"), F.sum(F.xxhash64("page", "times").cast("decimal(20,0)")).alias("vector"),
         F.sum("chars").alias("chars"), F.sum("links").alias("links"), F.max("is_text").alias("is_text"))
     sizes = each.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_pages")).where(f"host_pages >= {MIN_PAGES}")
-    common = vectors.join(sizes, "host").where(f"pages >= {MIN_SHARE} * host_pages")
+    # Most tokens are on a page or two. They are left out before the join, where all tokens of a host meet.
+    common = vectors.where(f"pages >= {MIN_SHARE * MIN_PAGES}").join(sizes, "host").where(f"pages >= {MIN_SHARE} * host_pages")
     classes = common.groupBy("host", "vector").agg(F.count(F.lit(1)).alias("class_size"))
     fixed = common.join(classes, ["host", "vector"]).where(
         # A text of the same vector as tags around it, or a slot filled with links.
