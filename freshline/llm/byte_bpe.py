@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding by replaying merges over many words at once.
 
-Each distinct word of a stretch of texts is encoded once. An index lists, for
-every token that a merge can make, the places where its two halves stand side
-by side; merges are applied in rank order, and each touches only the places in
-the index and their direct neighbours.
+Texts are turned into word numbers, and the distinct new words of a batch are
+encoded together. An index lists, for every token that a merge can make, the
+places where its two halves stand side by side; merges are applied in rank
+order, and each touches only the places in the index and their direct
+neighbours. Tokens and decoded bytes are then looked up by word number.
 """
 
 from __future__ import annotations
@@ -11,11 +12,13 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +35,8 @@ WORD = regex.compile(WORD_PATTERN)
 #: Stand for a word's end and for a merged half; no vocabulary has these ids.
 WALL, GONE = (1 << 24) - 1, (1 << 24) - 2
 NONE = -1
-#: Characters of text whose new words are encoded together, and words remembered by a worker.
-STRETCH, REMEMBERED = 4_000_000, 300_000
+#: Words whose tokens are returned together, and words remembered by a worker from batch to batch.
+STRETCH, REMEMBERED = 1_000_000, 700_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -53,9 +56,10 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pa.binary())
         self.single = np.array([ranks[bytes([b])] for b in range(256)])
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.forget()
         # Every pair of neighbours (first << 24 | second) that merges, and the token it makes.
         pairs = np.array(sorted(
             (ranks[token[:cut]] << 24 | ranks[token[cut:]], rank)
@@ -68,14 +72,20 @@ class Encoder:
         for half in (self.pairs >> 24, self.pairs & WALL):
             self.leads_back.update(half[self.makes < half].tolist())
 
+    def forget(self) -> None:
+        """Start anew with no known words. A new word gets the next free number when it is looked up."""
+        self.numbers: defaultdict[str, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.known = pa.array([], pa.list_(pa.int32()))  # the tokens of each word, by number
+
     def merged(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The tokens that neighbours merge into, NONE where they don't."""
         wanted = first << 24 | second
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where(self.pairs[at] == wanted, self.makes[at], NONE)
 
-    def replay(self, words: list[bytes]) -> list[tuple[int, ...]]:
-        """The tokens of each word, all merges applied over all words in rank order."""
+    def replay(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words and how many each has, all merges applied over all words in rank order."""
         lengths = np.array([len(word) for word in words], np.int64)
         own = np.repeat(np.arange(len(words)), lengths)
         at = np.arange(len(own)) + own + 1
@@ -91,7 +101,7 @@ class Encoder:
             tokens = makes[found]
             order = np.argsort(tokens, kind="stable")
             found, tokens = found[order], tokens[order]
-            cuts = np.flatnonzero(np.diff(tokens, prepend=NONE)).tolist()
+            cuts = [0, *(np.flatnonzero(tokens[1:] != tokens[:-1]) + 1).tolist()] if len(tokens) else []
             for start, end in zip(cuts, [*cuts[1:], len(found)]):
                 token = int(tokens[start])
                 if token not in places:
@@ -120,36 +130,56 @@ class Encoder:
             index(near[makes[near] != NONE])
             index(rest[makes[rest] == merge])
         alive = ids < GONE
-        ends = np.cumsum(np.bincount(word[alive], minlength=len(words))).tolist()
-        tokens = ids[alive].tolist()
-        return [tuple(tokens[start:end]) for start, end in zip([0, *ends], ends)]
-
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        """The token ids of each text."""
-        split = [WORD.findall(text) for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = []
-        for word in set(chain.from_iterable(split)).difference(self.known):
-            whole = self.ranks.get(raw := word.encode("utf-8", "replace"))
-            if whole is None:
-                new.append((word, raw))
-            else:
-                self.known[word] = (whole,)
-        if new:
-            self.known.update(zip((word for word, _ in new), self.replay([raw for _, raw in new])))
-        for words in split:
-            yield list(chain.from_iterable(map(self.known.__getitem__, words)))
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
-
-def stretches(texts: list[str], characters: int = STRETCH) -> Iterator[list[str]]:
-    """Consecutive texts of about `characters` in all; a longer text comes alone."""
+        return ids[alive], np.bincount(word[alive], minlength=len(words))
+
+    def numbered(self, text: str | None) -> np.ndarray:
+        """The word numbers of a text."""
+        words = WORD.findall(text or "")
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
+
+    def learn(self) -> None:
+        """Encode the words that were numbered since the last call."""
+        new = len(self.numbers) - len(self.known)
+        if not new:
+            return
+        words = [word.encode("utf-8", "replace") for word in islice(reversed(self.numbers), new)][::-1]
+        whole = np.array([self.ranks.get(word, NONE) for word in words])  # a word that is a token needs no merges
+        parts = whole == NONE
+        merged, lengths = self.replay([word for word, split in zip(words, parts) if split])
+        counts = np.ones(new, np.int32)
+        counts[parts] = lengths
+        from_parts, ids = np.repeat(parts, counts), np.empty(counts.sum(), np.int32)
+        ids[from_parts], ids[~from_parts] = merged, whole[~parts]
+        self.known = pa.concat_arrays([self.known, lists(ids, counts)])
+
+    def ids(self, texts: list[np.ndarray]) -> pa.ListArray:
+        """The token ids of each text, given as numbers of known words."""
+        tokens = self.known.take(pa.array(np.concatenate([np.zeros(0, np.int32), *texts])))
+        cuts = np.cumsum([0, *map(len, texts)])
+        return pa.ListArray.from_arrays(tokens.offsets.take(pa.array(cuts)), tokens.values)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[pa.ListArray]:
+        """The token ids of the texts in order, in arrays for some texts each."""
+        if len(self.numbers) > REMEMBERED:
+            self.forget()
+        numbered = [self.numbered(text) for text in texts]
+        self.learn()
+        return map(self.ids, stretches(numbered))
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each text's token ids stand for."""
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values)), b"")
+
+
+def lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(values, pa.int32()))
+
+
+def stretches(texts: list[np.ndarray], words: int = STRETCH) -> Iterator[list[np.ndarray]]:
+    """Consecutive texts of about `words` words in all; a longer text comes alone."""
     held, size = [], 0
     for text in texts:
-        if held and size + len(text) > characters:
+        if held and size + len(text) > words:
             yield held
             held, size = [], 0
         held.append(text)
@@ -183,12 +213,10 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
         encoder = _encoder(ranks)
         for batch in batches:
             done = 0
-            for texts in stretches([t or "" for t in batch.column(1).to_pylist()]):
-                ids = list(encoder.encode(texts))
+            for ids in encoder.encode(text.as_py() for text in batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(done, len(texts)), pa.array(ids, pa.list_(pa.int32())),
-                     pa.array(map(encoder.decode, ids), pa.binary())], names=["doc_id", "ids", "decoded"])
-                done += len(texts)
+                    [batch.column(0).slice(done, len(ids)), ids, encoder.decode(ids)], names=["doc_id", "ids", "decoded"])
+                done += len(ids)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, decoded binary")

@@ -84,9 +84,10 @@ def test_tokens_equal_those_of_tiktoken():
     letters = [chr(c) for c in (*range(256), 0x2003, 0x3000, 0x200B, 0x4E2D, 0x1F600, 0x301)]
     texts = ["".join(draw.choice(letters if draw.random() < 0.5 else "aab 'st\n") for _ in range(draw.randrange(80))) for _ in range(3_000)] + ["a" * 5_000]
     encoder = byte_bpe.Encoder(ranks)
-    for text, ids in zip(texts, encoder.encode(texts)):
-        assert ids == other.encode_ordinary(text)
-        assert encoder.decode(ids) == text.encode()
+    for _ in range(2):  # the second time all words are known
+        found = list(encoder.encode(texts))
+        assert [ids for part in found for ids in part.to_pylist()] == [other.encode_ordinary(text) for text in texts]
+        assert [raw for part in found for raw in encoder.decode(part).to_pylist()] == [text.encode() for text in texts]
 
 
 def test_benchmark_items_are_found_wherever_they_stand():
