@@ -36,7 +36,9 @@ WORD = regex.compile(WORD_PATTERN)
 WALL, GONE = (1 << 24) - 1, (1 << 24) - 2
 NONE = -1
 #: Words whose tokens are returned together, and words remembered by a worker from batch to batch.
-STRETCH, REMEMBERED = 1_000_000, 700_000
+STRETCH, REMEMBERED = 1_000_000, 500_000
+#: New words over which merges are replayed at once; bounds the memory for their indexes.
+TOGETHER = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -140,17 +142,18 @@ class Encoder:
     def learn(self) -> None:
         """Encode the words that were numbered since the last call."""
         new = len(self.numbers) - len(self.known)
-        if not new:
-            return
         words = [word.encode("utf-8", "replace") for word in islice(reversed(self.numbers), new)][::-1]
+        self.known = pa.concat_arrays([self.known, *(self.tokens_of(words[k:k + TOGETHER]) for k in range(0, new, TOGETHER))])
+
+    def tokens_of(self, words: list[bytes]) -> pa.ListArray:
         whole = np.array([self.ranks.get(word, NONE) for word in words])  # a word that is a token needs no merges
         parts = whole == NONE
         merged, lengths = self.replay([word for word, split in zip(words, parts) if split])
-        counts = np.ones(new, np.int32)
+        counts = np.ones(len(words), np.int32)
         counts[parts] = lengths
         from_parts, ids = np.repeat(parts, counts), np.empty(counts.sum(), np.int32)
         ids[from_parts], ids[~from_parts] = merged, whole[~parts]
-        self.known = pa.concat_arrays([self.known, lists(ids, counts)])
+        return lists(ids, counts)
 
     def ids(self, texts: list[np.ndarray]) -> pa.ListArray:
         """The token ids of each text, given as numbers of known words."""
