@@ -4,9 +4,10 @@ Every document is a set of five-word shingles. A set is split recursively: at
 each node of a tree it goes on to the children of a few of its shingles, drawn
 by a hash that all sets share, so that two similar sets are likely to go on
 together. After DEPTH splits the sets that reached the same leaf are compared
-by brute force; leaves with too many sets are first split as often again. One
-run finds a pair with a fixed chance; runs are repeated until the target recall
-is reached.
+by brute force; leaves with too many sets are first split as often again. Sets
+that are still crowded then are mostly copies of one text: all of them are
+compared, block by block. One run finds a pair with a fixed chance; runs are
+repeated until the target recall is reached.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from freshline.sources.tables import read_table
 SIMILARITY, RECALL = 0.8, 0.99
 #: Splits of a set from root to leaf, and from a crowded leaf on; the children it goes on to at each node, on average.
 DEPTH, CHILDREN = 3, 1.4
-#: Largest leaf in which all sets are compared with each other.
-SMALL = 24
+#: Largest leaf whose sets are listed in pairs; the sets of a block in larger groups.
+SMALL, BLOCK = 24, 128
+#: Different shingles counted at once when two blocks are compared.
+COLUMNS = 4_096
 
 
 def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL, depth: int = 2 * DEPTH, children: float = CHILDREN) -> int:
@@ -99,56 +102,114 @@ def split_further(docs: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def gathered(sets: DataFrame) -> DataFrame:
-    """A row per set and leaf that it shares with others: leaf, doc_id, size, and the leaf's sets, first and last id."""
+    """A row per set and leaf that it shares with others: leaf, doc_id, size, and the leaf's sets and first id."""
     rows = sets.select("doc_id", "size", F.explode("leaves").alias("leaf"))
-    leaf = rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("sets"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    leaf = rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("sets"), F.min("doc_id").alias("first"))
     return stored(rows.join(leaf.where("sets > 1"), "leaf"), "near-duplicates")
 
 
-def candidate_pairs(sets: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Distinct pairs a < b of ids to compare, from doc_id, size and leaves of distinct sets.
+def candidates(sets: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
+    """What to compare, from doc_id, size and leaves of distinct sets: pairs and crowds.
 
-    All pairs of a leaf with up to SMALL sets. Sets in a larger one are split
-    DEPTH times more, which parts texts that only have a passage in common.
-    Where more than SMALL sets are still together, they are nearly all copies
-    of one text: each is paired with the leaf's first and last id, which ties
-    them together, and meets others in further leaves. So pairs grow with the
-    rows, not with the square of a leaf.
+    Pairs are distinct ids a < b that share a leaf with up to SMALL sets. Sets
+    in a larger one are split DEPTH times more, which parts texts that only have
+    a passage in common. Where more than SMALL sets are still together, they
+    form a crowd with all sets that such leaves connect: doc_id and crowd.
     """
     upper = gathered(sets)
     lower = gathered(split_further(docs, upper.where(f"sets > {SMALL}")))
-    rows = upper.where(f"sets <= {SMALL}").unionByName(lower)
-    centres = rows.where(f"sets <= {SMALL} or doc_id in (first, last)").select("leaf", F.col("doc_id").alias("b"), F.col("size").alias("size_b"))
-    return (
-        rows.select("leaf", F.col("doc_id").alias("a"), "size").join(centres, "leaf")
-        .where(f"a != b and least(size, size_b) >= {similarity} * greatest(size, size_b)")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
+    rows = upper.unionByName(lower).where(f"sets <= {SMALL}")
+    first, second = (rows.select("leaf", F.col("doc_id").alias(end), F.col("size").alias(f"size_{end}")) for end in "ab")
+    pairs = first.join(second, "leaf").where(
+        f"a < b and least(size_a, size_b) >= {similarity} * greatest(size_a, size_b)").select("a", "b").distinct()
+    crowds = connected_components(lower.where(f"sets > {SMALL}").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+    return stored(pairs, "near-duplicates"), crowds.select(F.col("node").alias("doc_id"), F.col("component").alias("crowd"))
 
 
-def verified(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs whose shingle sets have at least the given Jaccard similarity, computed from the whole texts."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def token_sets(docs: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
+    """doc_id, crowd (null outside of crowds) and tokens of the sets to compare."""
+    none = F.lit(None).cast(docs.schema["doc_id"].dataType)
+    ends = pairs.select(F.col("a").alias("doc_id"), none.alias("crowd")).union(pairs.select("b", none))
+    wanted = ends.union(crowds.select("doc_id", "crowd")).groupBy("doc_id").agg(F.max("crowd").alias("crowd"))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Half of each hash tells the shingles of two texts apart just as well.
-            sets = [np.unique(token_set(text.as_py()).astype(np.uint32)).view(np.int32) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int32()))], names=["doc_id", "tokens"])
+            sets = [np.unique(token_set(text.as_py()).astype(np.uint32)).view(np.int32) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(sets, pa.list_(pa.int32()))], names=["doc_id", "crowd", "tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     # Merge joins at every size: a trial on a small table then shows what a large one will shuffle.
-    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(tokens, f"doc_id {kind}, tokens array<int>"), "near-duplicates")
-    first, second = (sets.select(F.col("doc_id").alias(end), F.col("tokens").alias(f"tokens_{end}")) for end in "ab")
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").select("doc_id", "crowd", "text")
+    return stored(texts.mapInArrow(tokens, f"doc_id {kind}, crowd {kind}, tokens array<int>"), "near-duplicates")
+
+
+def linked_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The pairs, other than those within a crowd, whose sets have at least the given Jaccard similarity."""
+    first, second = (sets.select(*[F.col(c).alias(to) for c, to in (("doc_id", end), ("crowd", f"crowd_{end}"), ("tokens", f"tokens_{end}"))]) for end in "ab")
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return (
-        pairs.join(first.hint("merge"), "a").join(second.hint("merge"), "b")
-        .select("a", "b", (both / (F.size("tokens_a") + F.size("tokens_b") - both)).alias("similarity"))
-        .where(F.col("similarity") >= similarity)
+        pairs.join(first.hint("merge"), "a").join(second.hint("merge"), "b").where("(crowd_a = crowd_b) is not true")
+        .where(both / (F.size("tokens_a") + F.size("tokens_b") - both) >= similarity).select("a", "b").distinct()
     )
 
 
+def links_between(tokens: pa.ListArray, part: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """Which sets are similar, as a square table: those of two parts with each other, or all if there is one part."""
+    lengths = np.diff(tokens.offsets.to_numpy())
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    _, column, times = np.unique(tokens.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = times > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    both = np.zeros((len(lengths), len(lengths)))
+    for start in range(0, int(shared.sum()), COLUMNS):
+        here = (column >= start) & (column < start + COLUMNS)
+        holds = np.zeros((len(lengths), COLUMNS), np.float32)
+        holds[owner[here], column[here] - start] = 1
+        both += holds @ holds.T
+    linked = both / (lengths[:, None] + lengths[None, :] - both) >= similarity
+    np.fill_diagonal(linked, False)
+    return linked & (part[:, None] != part[None, :]) if part.min() != part.max() else linked
+
+
+def linked_crowds(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """a, b and links from comparing all sets of each crowd.
+
+    A crowd is dealt out in blocks, and every two blocks are compared in a
+    group of their own, so each link is counted once. Links grow with the square
+    of a crowd; a group only gives back how many each set `a` has, and a set `b`
+    that links connect it with.
+    """
+    members = sets.where("crowd is not null")
+    parts = members.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    dealt = (
+        members.join(parts, "crowd").withColumn("part", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)"))
+        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+        .select("crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id", "tokens")
+    )
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids = group["doc_id"].to_pylist()
+        group = group.take(pa.array(list({name: k for k, name in enumerate(ids)}.values())))  # repeated rows count once
+        names, part = group["doc_id"].combine_chunks(), group["part"].to_numpy()
+        if group["low"][0] != group["high"][0] and part.min() == part.max():
+            return pa.table([names[:0], names[:0], pa.array([], pa.int64())], names=["a", "b", "links"])  # the other block is empty
+        linked = links_between(pa.concat_arrays(group["tokens"].chunks), part, similarity)
+        first = np.full(len(part), -1)
+        for k in np.flatnonzero(linked.any(axis=1)):
+            if first[k] < 0:
+                reached, wider = np.zeros(len(part), bool), linked[k]
+                while (wider & ~reached).any():
+                    reached, wider = reached | wider, linked[wider & ~reached].any(axis=0)
+                first[reached] = k
+        some = np.flatnonzero(first >= 0)
+        return pa.table([names.take(pa.array(some)), names.take(pa.array(first[some])), pa.array(linked.sum(axis=1)[some], pa.int64())], names=["a", "b", "links"])
+
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    return dealt.groupBy("crowd", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}, links bigint")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, class_id and n_links of every document.
 
@@ -157,18 +218,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     punctuation, and a text of under five words is one shingle. A class holds
     all documents that links connect; class_id is its smallest doc_id.
     n_links counts the other documents with the same set, and the different
-    sets found similar (in large groups of copies each is compared with some of
-    the others only). Missing and empty texts are never linked, and rows
+    sets found similar. Missing and empty texts are never linked, and rows
     without an id have no class. Repeated rows come back as often as given.
     """
     sketches = stored(sketched(docs, runs_needed()), "near-duplicates")
     distinct = sketches.where("doc_id is not null and same is not null").groupBy("same").agg(
         F.min_by(F.struct("size", "leaves"), "doc_id").alias("set"), F.min("doc_id").alias("doc_id"), F.count_distinct("doc_id").alias("copies"))
     distinct = stored(distinct.select("same", "doc_id", "copies", "set.*"), "near-duplicates")
-    pairs = stored(candidate_pairs(distinct, docs), "near-duplicates")
-    links = verified(pairs, docs).select("a", "b").checkpoint()
-    degrees = links.select(F.col("a").alias("doc_id")).union(links.select("b")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("links"))
-    classes = connected_components(links).withColumnsRenamed({"node": "doc_id"})
+    pairs, crowds = candidates(distinct, docs)
+    sets = token_sets(docs, pairs, crowds)
+    links = linked_pairs(pairs, sets).withColumn("links", F.lit(1).cast("long"))
+    crowded = stored(linked_crowds(sets), "near-duplicates")
+    links = stored(links, "near-duplicates")
+    ends = links.select(F.col("a").alias("doc_id"), "links").union(links.select("b", "links")).union(crowded.select("a", "links"))
+    degrees = ends.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    classes = connected_components(links.union(crowded).select("a", "b")).withColumnsRenamed({"node": "doc_id"})
     texts = (
         distinct.select("same", "doc_id", "copies").join(degrees, "doc_id", "left").join(classes, "doc_id", "left")
         .select("same", F.coalesce("component", "doc_id").alias("class"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))

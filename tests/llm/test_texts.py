@@ -160,3 +160,25 @@ def test_near_duplicates_among_texts_that_share_a_passage(spark):
     classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(
         spark.createDataFrame([(k, t, "en", 0.0) for k, t in texts.items()], DOCS)).collect()}
     assert classes == {k: k - k % 2 for k in texts}
+
+
+def test_edited_copies_of_one_text_form_one_class_with_all_their_links(spark):
+    words = some_text(1, 200)
+    texts = {500: words}
+    for k in (k for k in range(1_001) if k != 500):
+        texts[k] = list(words)
+        for change in random.Random(k).sample(range(5, 195), 3):
+            texts[k][change] = f"new{k}x{change}"
+    texts = {k: " ".join(own) for k, own in texts.items()}
+    sets = [set(shingles(word_hashes(texts[k])).tolist()) for k in sorted(texts)]
+    links = [0] * len(sets)
+    for a in range(len(sets)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if both >= 0.8 * (len(sets[a]) + len(sets[b]) - both):
+                links[a] += 1
+                links[b] += 1
+    rows = near_duplicates.near_duplicates(spark.createDataFrame([(k, t, "en", 0.0) for k, t in texts.items()], DOCS)).collect()
+    assert {r["class_id"] for r in rows} == {0}
+    found = {r["doc_id"]: r["n_links"] for r in rows}
+    assert sum(found.values()) >= 0.99 * sum(links) and all(found[k] <= links[k] for k in found)
