@@ -1,15 +1,16 @@
-"""Benchmark decontamination: SimHash windows of an item's size, checked by exact shingle similarity.
-
-Every run of words as long as a benchmark item gets a 64-bit SimHash
-fingerprint. Fingerprints are cut into blocks, and each item is filed in every
-block under all values close to its own, so that no window within RADIUS bits
-of an item is missed. Windows found that way are compared with the item by
-their weighted five-word shingles.
+"""Benchmark decontamination: SimHash windows of items' stretches, checked by exact shingle similarity.
+
+Every item is searched by several stretches of its words, so that a changed
+passage leaves some of them as they were. Every run of words as long as a
+stretch gets a 64-bit SimHash fingerprint. Fingerprints are cut into blocks,
+and each stretch is filed in every block under all values close to its own, so
+that no window within RADIUS bits of it is missed. Around windows found that
+way, the text is compared with the whole item by weighted five-word shingles.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -24,24 +25,43 @@ SIMILARITY = 0.8
 BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 1
 #: Distance within which every fingerprint is found: some block then differs in at most BLOCK_RADIUS bits.
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
-#: Neighbouring window sizes differ by this factor; an item uses the largest that fits into it.
+#: Neighbouring window sizes differ by this factor; a stretch has the largest that fits.
 GROWTH = 1.2
-#: Longer items are searched by their first words, up to this many, and compared as a whole.
+#: Longest stretch; the counts of a window's words stay below 256.
 LONGEST_WINDOW = 250
-#: Items held by every task. Their index takes about a kilobyte each.
+#: Words from which a change inside an item can leave it similar enough; shorter ones only change at their ends.
+LONG_ITEM = 45
+#: Items held by every task. Their index takes about a kilobyte for each stretch.
 MAX_ITEMS = 200_000
 #: Words fingerprinted at once.
 STRETCH = 8_192
 
 
 def window_size(words: int) -> int:
-    """The largest window size that is not longer than an item; sizes grow by GROWTH from the length of a shingle."""
+    """The largest window size of up to so many words; sizes grow by GROWTH from the length of a shingle."""
     size = SHINGLE_WORDS
     while (larger := max(size + 1, int(size * GROWTH))) <= min(words, LONGEST_WINDOW):
         size = larger
     return size
 
 
+def stretches(words: int) -> tuple[int, list[int]]:
+    """Size and first words of the stretches by which an item of so many words is searched.
+
+    Long items are covered from start to end by stretches of up to a third of
+    them: a passage whose change SIMILARITY allows is shorter than that and
+    touches two at most. Short items have one, without the words at either end
+    that may be changed or cut off.
+    """
+    if words < LONG_ITEM:
+        edge = int((1 - SIMILARITY) * (words - SHINGLE_WORDS + 1) + 1e-9)
+        size = window_size(words - 2 * edge)
+        return size, [(words - size) // 2]
+    size = window_size(words // 3)
+    pieces = -(-words // size)
+    return size, [k * (words - size) // (pieces - 1) for k in range(pieces)]
+
+
 def ones(words: np.ndarray) -> np.ndarray:
     """For each bit, how many of the words before each position have it set, modulo 256.
 
@@ -70,17 +90,19 @@ def weighted_similarity(a: Counter, b: Counter) -> float:
 
 
 class ItemIndex:
-    """Benchmark items by window size and fingerprint block."""
+    """Stretches of benchmark items by window size and fingerprint block."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         self.items = [(item_id, hashes) for item_id, text in items if len(hashes := word_hashes(text)) >= SHINGLE_WORDS]
         self.shingles = [Counter(shingles(hashes).tolist()) for _, hashes in self.items]
-        self.longest = max((len(hashes) for _, hashes in self.items), default=0)
         near = [0, *(sum(1 << bit for bit in bits) for n in range(1, BLOCK_RADIUS + 1) for bits in combinations(range(BLOCK_BITS), n))]
         self.sizes: dict[int, tuple] = {}
-        for size in sorted({window_size(len(hashes)) for _, hashes in self.items}):
-            members = np.array([k for k, (_, hashes) in enumerate(self.items) if window_size(len(hashes)) == size])
-            prints = np.array([fingerprints(ones(self.items[k][1][:size]), size)[0] for k in members], np.uint64)
+        by_size: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for k, (_, hashes) in enumerate(self.items):
+            size, firsts = stretches(len(hashes))
+            by_size[size] += [(k, first) for first in firsts]
+        for size, members in sorted(by_size.items()):
+            prints = np.array([fingerprints(ones(self.items[k][1][first:first + size]), size)[0] for k, first in members], np.uint64)
             blocks = []
             for values in prints.view(np.uint16).reshape(-1, BLOCKS).T:
                 filed = (values[:, None] ^ np.array(near, np.uint16)).ravel()
@@ -90,8 +112,8 @@ class ItemIndex:
             in_any = np.logical_or.reduce([filed for filed, _, _ in blocks])
             self.sizes[size] = (members, prints, blocks, in_any)
 
-    def near(self, words: np.ndarray, starts: int) -> Iterator[tuple[int, int]]:
-        """(start, item) of each window in the first `starts` positions that is within RADIUS of an item."""
+    def near(self, words: np.ndarray, starts: int) -> Iterator[tuple[int, int, int]]:
+        """(start, item, first) of each window in the first `starts` positions within RADIUS of the item's stretch from word `first`."""
         total = ones(words)
         for size, (members, prints, blocks, in_any) in self.sizes.items():
             if len(words) < size:
@@ -109,23 +131,26 @@ class ItemIndex:
                 close = np.bitwise_count(windows[window] ^ prints[item]) <= RADIUS
                 found.append(window[close] * len(members) + item[close])
             for code in np.unique(np.concatenate(found)).tolist():
-                yield code // len(members), int(members[code % len(members)])
+                yield code // len(members), *members[code % len(members)]
 
     def matches(self, texts: list[np.ndarray]) -> Iterator[tuple[int, int, int, float]]:
-        """(text, item_id, first word, similarity) of the best window of each item in each text."""
+        """(text, item_id, first word, similarity) of the best place of each item in each text."""
         if not self.items or not texts:
             return
         ends = np.cumsum([len(words) for words in texts])
         words = np.concatenate(texts)
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for begin in range(0, len(words), STRETCH):
-            for start, k in self.near(words[begin:begin + STRETCH + self.longest], STRETCH):
-                start += begin
-                text = int(np.searchsorted(ends, start, side="right"))
-                window = words[start:min(start + len(self.items[k][1]), ends[text])]
+            places = set()
+            for start, k, first in self.near(words[begin:begin + STRETCH + LONGEST_WINDOW], STRETCH):
+                text = int(np.searchsorted(ends, begin + start, side="right"))
+                places.add((text, k, int(begin + start - first)))
+            for text, k, start in places:
+                opens = int(ends[text]) - len(texts[text])
+                window = words[max(start, opens):min(start + len(self.items[k][1]), ends[text])]
                 if len(window) >= SHINGLE_WORDS:
                     alike = weighted_similarity(Counter(shingles(window).tolist()), self.shingles[k])
-                    place = start - int(ends[text]) + len(texts[text])
+                    place = max(start, opens) - opens
                     if alike >= SIMILARITY and (alike, -place) > best.get((text, k), (0.0, 0)):
                         best[text, k] = alike, -place
         for (text, k), (alike, place) in sorted(best.items()):
@@ -135,7 +160,7 @@ class ItemIndex:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, first_word and similarity of every benchmark item that a document holds.
 
-    One row per document and item, for its best window (the first of equals);
+    One row per document and item, for its best place (the first of equals);
     documents without any have no row. Words count without case and
     punctuation. Missing texts hold nothing, and items of under five words have
     no shingle and match nothing. Repeated rows are reported as often as given.

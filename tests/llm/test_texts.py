@@ -182,3 +182,18 @@ def test_edited_copies_of_one_text_form_one_class_with_all_their_links(spark):
     assert {r["class_id"] for r in rows} == {0}
     found = {r["doc_id"]: r["n_links"] for r in rows}
     assert sum(found.values()) >= 0.99 * sum(links) and all(found[k] <= links[k] for k in found)
+
+
+def test_benchmark_items_with_a_changed_passage_are_found():
+    items = [(k, " ".join(some_text(1_000 + k, n))) for k, n in enumerate([13, 22, 31, 40, 60, 90, 150, 250, 250, 400, 600, 600, 600, 1_500] * 4)]
+    index = decontamination.ItemIndex(items)
+    texts, want = [], set()
+    for k, (item, passage) in enumerate(items):
+        words = passage.split()
+        run = (len(words) - 4) // 9  # changed at one end, this leaves a similarity of 0.8
+        inner = run - 4
+        for first, changed in ((0, run), (len(words) - run, run), *([(len(words) // 3, inner), (len(words) // 2, inner)] if inner > 0 else [])):
+            own = [*words[:first], *(f"x{j}" for j in range(changed)), *words[first + changed:]]
+            want.add((len(texts), item))
+            texts.append(" ".join([*some_text(k, 37), *own, *some_text(2_000 + k, 50)]))
+    assert {(text, item) for text, item, _, _ in index.matches([word_hashes(t) for t in texts])} == want
