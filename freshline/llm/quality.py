@@ -3,8 +3,9 @@
 Every text gets two histograms: its characters by class, and its common
 function words, both as shares. Their averages over all acceptable texts of a
 language are that language's reference. A text whose Jensen-Shannon distance
-to the reference is too large is rejected; texts too short for a stable
-histogram are judged by the plain rules alone.
+to the reference is too large is rejected, and so is one whose function words
+are clearly nearer to another language; texts too short for a stable histogram
+are judged by the plain rules alone.
 """
 
 from __future__ import annotations
@@ -32,8 +33,12 @@ WORDS = list(dict.fromkeys(" ".join(COMMON_WORDS.values()).split()))
 MIN_WORDS, MIN_WORDS_FOR_DISTANCE = 50, 100
 #: Largest accepted share (percent) of words inside repeated three-word windows.
 MAX_REPEAT_PERCENT = 50
-#: Largest accepted Jensen-Shannon distances (0 to 1, base-2 logarithm).
-MAX_CHAR_DISTANCE, MAX_WORD_DISTANCE = 0.26, 0.6
+#: Largest accepted Jensen-Shannon distance (0 to 1, base-2 logarithm) of the characters.
+MAX_CHAR_DISTANCE = 0.26
+#: Function words may be so many standard deviations further away than a language's median text, and this far in any case.
+WORD_DEVIATIONS, SURE_WORD_DISTANCE = 3, 0.3
+#: By how much another language must be nearer, and the texts from which its reference counts.
+NEARER, MIN_REFERENCE_TEXTS = 0.05, 30
 
 SPACE, LOWER, UPPER, DIGIT, MARK, SYMBOL, OTHER, WIDE, TAIL = range(9)
 N_CLASSES = TAIL  # continuation bytes are no characters of their own
@@ -114,7 +119,7 @@ def profiled(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text").mapInArrow(measured, schema)
 
 
-def distance(shares: str, reference: str) -> Column:
+def distance(shares: Column | str, reference: Column | str) -> Column:
     """Jensen-Shannon distance of two columns of shares, 0 to 1."""
     part = lambda x, middle: F.when(x > 0, x * F.log2(x / middle)).otherwise(0.0)
     terms = F.zip_with(shares, reference, lambda x, y: part(x, (x + y) / 2) + part(y, (x + y) / 2))
@@ -126,7 +131,9 @@ def judged(docs: DataFrame) -> DataFrame:
 
     `docs` needs doc_id, text and lang; other columns are ignored. A missing
     text counts as empty and is rejected as too short; documents without a
-    language share one reference. Repeated rows are judged alike, once each.
+    language share one reference. The limit of word_distance comes from the
+    median and the quartiles of each language's own texts, which a minority of
+    bad ones does not move. Repeated rows are judged alike, once each.
     """
     profiles = stored(profiled(docs), "quality").withColumn(
         "base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
@@ -134,13 +141,24 @@ def judged(docs: DataFrame) -> DataFrame:
     mean = lambda name, n: F.array(*[F.avg(F.col(name)[i]) for i in range(n)]).alias(f"{name}_reference")
     references = (
         profiles.where("not base_failed").groupBy("lang")
-        .agg(mean("chars", N_CLASSES), mean("common", len(WORDS) + 1))
+        .agg(mean("chars", N_CLASSES), mean("common", len(WORDS) + 1), F.count(F.lit(1)).alias("texts"))
     )
-    far = F.expr(f"char_distance > {MAX_CHAR_DISTANCE} or word_distance > {MAX_WORD_DISTANCE}")
-    return (
-        profiles.join(references, "lang", "left")
+    known = references.where(F.col("lang").isin(*COMMON_WORDS) & (F.col("texts") >= MIN_REFERENCE_TEXTS))
+    known = known.agg(F.collect_list(F.struct(F.col("lang").alias("name"), F.col("common_reference").alias("shares"))).alias("languages"))
+    others = F.filter("languages", lambda other: (other["name"] != F.col("lang")) & (F.col("lang") != ""))
+    measured = stored(
+        profiles.join(references, "lang", "left").crossJoin(F.broadcast(known))
         .withColumn("char_distance", F.coalesce(distance("chars", "chars_reference"), F.lit(0.0)))
         .withColumn("word_distance", F.coalesce(distance("common", "common_reference"), F.lit(0.0)))
+        .withColumn("other_distance", F.coalesce(F.array_min(F.transform(others, lambda other: distance("common", other["shares"]))), F.lit(1.0)))
+        .drop("chars", "common", "chars_reference", "common_reference", "languages", "texts"), "quality")
+    quartiles = F.percentile_approx("word_distance", [0.25, 0.5, 0.75], 10_000)
+    limits = measured.where(f"not base_failed and n_words >= {MIN_WORDS_FOR_DISTANCE}").groupBy("lang").agg(quartiles.alias("q"))
+    # The quartiles of a normal distribution are 1.349 standard deviations apart.
+    limits = limits.select("lang", F.expr(f"greatest(q[1] + {WORD_DEVIATIONS} * (q[2] - q[0]) / 1.349, {SURE_WORD_DISTANCE})").alias("word_limit"))
+    far = F.expr(f"char_distance > {MAX_CHAR_DISTANCE} or word_distance > word_limit or other_distance < word_distance - {NEARER}")
+    return (
+        measured.join(limits, "lang", "left")
         .withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < MIN_WORDS_FOR_DISTANCE) | ~far))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                 "base_failed", "kept", "char_distance", "word_distance")

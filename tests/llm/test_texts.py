@@ -197,3 +197,15 @@ def test_benchmark_items_with_a_changed_passage_are_found():
             want.add((len(texts), item))
             texts.append(" ".join([*some_text(k, 37), *own, *some_text(2_000 + k, 50)]))
     assert {(text, item) for text, item, _, _ in index.matches([word_hashes(t) for t in texts])} == want
+
+
+def test_quality_rejects_texts_in_another_language_or_without_function_words(spark):
+    def text(seed: int, lang: str, share: float = 0.3) -> str:
+        draw = random.Random(seed)
+        common = quality.COMMON_WORDS.get(lang, "none").split()
+        return " ".join(draw.choice(common[:12]) if draw.random() < share else w for w in some_text(seed, 200))
+
+    clean = [(k, text(k, ("en", "fr")[k % 2]), ("en", "fr")[k % 2], 0.0) for k in range(120)]
+    bad = [(900, text(900, "fr"), "en", 0.0), (901, text(901, "en"), "fr", 0.0), (902, text(902, "en", 0.0), "en", 0.0)]
+    rows = quality.judged(spark.createDataFrame([*clean, *bad], DOCS)).collect()
+    assert {r["doc_id"] for r in rows if not r["kept"]} == {900, 901, 902}
