@@ -44,6 +44,10 @@ UNWANTED_NAMES = set(
     "ad ads adv advert advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices"
     " alert popup modal overlay newsletter subscribe subscription signup login sidebar widget related recommended share sharing social"
     " comment comments disqus replies nav navbar navigation menu breadcrumb breadcrumbs pagination pager footer masthead toolbar search".split())
+#: Elements that hold a page's content whatever their names, such as a body with the class has-sidebar.
+CONTENT = set("html body main article".split())
+#: Names of elements whose articles are not the page's own.
+FOREIGN_NAMES = set("comment comments disqus replies related recommended".split())
 ARTICLE_NAMES = set("article main content post entry story".split())
 
 
@@ -60,13 +64,30 @@ def named(attributes: str) -> list[str]:
     return re.findall(r"[a-z]+", " ".join(a or b or c for _, a, b, c in NAMED.findall(attributes)).lower())
 
 
+def misnamed(contents: list[tuple[str, frozenset[int]]], foreign: set[int]) -> frozenset[int]:
+    """Which elements with unwanted names hold the page's content all the same.
+
+    `contents` has each main and article with the unwanted names around it. What
+    holds the main element is wanted; what holds an article is, if no content
+    stands elsewhere, and elements of comments and the like only as a last resort.
+    """
+    found = frozenset().union(*(around for tag, around in contents if tag == "main"))
+    for allowed in (lambda around: around.isdisjoint(foreign), lambda around: True):
+        if not any(around <= found for _, around in contents):
+            found = found.union(*(around for _, around in contents if allowed(around)))
+    return found
+
+
 def blocks(page: str | None) -> tuple[list[Block], Counter]:
     """A page's text blocks in order, and how often each container tag occurs in its place."""
     page = page or ""
     out: list[Block] = []
     tags: Counter = Counter()
-    # (tag, place, wanted, article) of the open containers
-    stack = [("", "", True, False)]
+    # (tag, place, wanted, article, unwanted names around) of the open containers
+    stack = [("", "", True, False, frozenset())]
+    around_texts: list[frozenset[int]] = []
+    contents: list[tuple[str, frozenset[int]]] = []
+    foreign: set[int] = set()
     parts: list[str] = []
     links = in_link = at = 0
 
@@ -74,7 +95,8 @@ def blocks(page: str | None) -> tuple[list[Block], Counter]:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(Block(stack[-1][1], text, links, *stack[-1][2:]))
+            out.append(Block(stack[-1][1], text, links, *stack[-1][2:4]))
+            around_texts.append(stack[-1][4])
         parts.clear()
         links = 0
 
@@ -98,18 +120,25 @@ def blocks(page: str | None) -> tuple[list[Block], Counter]:
             if depth:
                 del stack[depth:]
         elif not (m[4] or "").rstrip().endswith("/"):
-            _, place, wanted, article = stack[-1]
+            _, place, wanted, article, around = stack[-1]
             words = named(m[4]) if m[4] else []
             place = f"{place}/{'.'.join([tag, *words])}"
             # An article's own header holds its title; any other header is the site's.
-            wanted = wanted and tag not in UNWANTED and UNWANTED_NAMES.isdisjoint(words) and (article or tag != "header")
+            wanted = wanted and tag not in UNWANTED and (article or tag != "header")
+            if tag not in CONTENT and not UNWANTED_NAMES.isdisjoint(words):
+                around |= {m.start()}
+                if not FOREIGN_NAMES.isdisjoint(words):
+                    foreign.add(m.start())
+            if wanted and tag in ("main", "article"):
+                contents.append((tag, around))
             article = article or tag in ("article", "main") or tag in ("div", "section") and not ARTICLE_NAMES.isdisjoint(words)
-            stack.append((tag, place, wanted, article))
+            stack.append((tag, place, wanted, article, around))
             tags[place] += 1
     parts.append(page[at:])
     links += in_link * (len(page) - at)
     close()
-    return out, tags
+    kept = misnamed(contents, foreign)
+    return [block if around <= kept else block._replace(wanted=False) for block, around in zip(out, around_texts)], tags
 
 
 def token(place: str, text: str = "") -> int:

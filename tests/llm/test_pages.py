@@ -60,3 +60,13 @@ def test_templates_drop_what_all_pages_of_a_host_share(spark):
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in page_text.extracted(spark.createDataFrame(rows, PAGES)).collect()}
     assert got[3] == ("Own text number 3", 17) and got[51] == ("", 0)
     assert got[50][0] == "Page 50 of this site Own text number 50 Read us daily"
+
+
+def test_names_of_elements_around_the_content_do_not_drop_it():
+    article = '<article class="post comments-open"><p>Own text</p><section class="comments"><article><p>nice</p></article></section></article>'
+    for page in (f'<body class="has-sidebar">{article}', f'<html class="no-banner"><body><div class="no-sidebar">{article}</div><div class="sidebar">ad</div>',
+                 '<div class="with-navbar"><main role="main" class="has-widget"><p>Own text</p></main></div><div class="related"><article>Other</article></div>',
+                 '<div class="comments-open"><article>Own text</article></div>',
+                 '<body class="no-sidebar"><div>Own text</div><div class="sidebar">ad</div>'):
+        assert page_text.main_text(page) == "Own text"
+    assert page_text.main_text('<div>Own text</div><aside><article>Other</article></aside>') == "Own text"
