@@ -1,10 +1,16 @@
-"""Licence notices in texts, matched with known templates by their word bigrams."""
+"""Licence notices in texts, matched with known templates by their word bigrams.
+
+A notice is a paragraph, a line, or a run of words inside a longer paragraph.
+"""
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +56,13 @@ SIMILARITY = 0.85
 WORD = re.compile(r"[^\W_]+")
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
-    """Pairs of neighbouring words in lower case; punctuation does not count, as notices differ in it."""
-    words = WORD.findall(text.lower())
+def words_of(text: str) -> list[str]:
+    """Words in lower case; punctuation does not count, as notices differ in it."""
+    return WORD.findall(text.lower())
+
+
+def bigrams(words: list[str]) -> set[tuple[str, str]]:
+    """Pairs of neighbouring words."""
     return set(zip(words, words[1:]))
 
 
@@ -61,18 +71,20 @@ class Templates:
 
     def __init__(self, templates: dict[str, list[str]], similarity: float = SIMILARITY):
         self.similarity = similarity
-        self.sizes = [(name, len(bigrams(text))) for name, texts in templates.items() for text in texts]
+        known = [(name, words_of(text)) for name, texts in templates.items() for text in texts]
+        self.sizes = [(name, len(bigrams(words))) for name, words in known]
+        self.lengths = [len(words) for _, words in known]
         self.holding: dict[tuple[str, str], list[int]] = defaultdict(list)
-        for k, text in enumerate(text for texts in templates.values() for text in texts):
-            for pair in bigrams(text):
+        for k, (_, words) in enumerate(known):
+            for pair in bigrams(words):
                 self.holding[pair].append(k)
         # Dice of two sets is at most 2 * smaller / (smaller + larger), so other sizes cannot match.
         stretch = 2 / similarity - 1
         self.bounds = [(size / stretch, size * stretch) for _, size in self.sizes]
         self.longest = max((high for _, high in self.bounds), default=0)
 
-    def best(self, passage: str) -> tuple[str, float] | None:
-        """The licence most similar to a passage, and its coefficient; the first of equals."""
+    def best(self, passage: list[str]) -> tuple[str, float] | None:
+        """The licence most similar to a passage's words, and its coefficient; the first of equals."""
         own = bigrams(passage)
         if not 0 < len(own) <= self.longest:
             return None
@@ -84,17 +96,47 @@ class Templates:
         alike, k = max(((2 * n / (len(own) + self.sizes[k][1]), -k) for k, n in shared.items()), default=(0.0, 0))
         return (self.sizes[-k][0], alike) if alike >= self.similarity else None
 
+    def inside(self, words: list[str]) -> Iterator[tuple[float, int, int, int]]:
+        """(similarity, template, first word, end) of every run of words as long as a template and similar to it."""
+        places: dict[int, list[int]] = defaultdict(list)
+        for at, pair in enumerate(zip(words, words[1:])):
+            if pair in self.holding:
+                for k in self.holding[pair]:
+                    places[k].append(at)
+        for k, found in places.items():
+            size, length = self.sizes[k][1], self.lengths[k]
+            fewest = max(1, math.ceil(self.bounds[k][0] - 1e-9))  # bigrams that a similar run shares at least
+            for first, last in zip(found, found[fewest - 1:]):
+                if last - first < length - 1:
+                    own = bigrams(words[first:first + length])
+                    alike = 2 * sum(k in self.holding.get(pair, ()) for pair in own) / (len(own) + size)
+                    if alike >= self.similarity:
+                        yield alike, k, first, min(first + length, len(words))
+
     def matches(self, text: str) -> Iterator[tuple[int, str, float]]:
-        """(first line, licence, similarity) of each notice: a paragraph that is one as a whole, else its lines."""
+        """(first line, licence, similarity) of each notice.
+
+        A paragraph that is one as a whole, else its lines that are, and the
+        most similar runs of words in the rest of the paragraph.
+        """
         lines = text.split("\n")
         start = 0
         for end in range(len(lines) + 1):
             if end < len(lines) and lines[end].strip():
                 continue
-            if end - start > 1 and (found := self.best("\n".join(lines[start:end]))):
+            by_line = [words_of(line) for line in lines[start:end]]
+            words = list(chain.from_iterable(by_line))
+            if end - start > 1 and (found := self.best(words)):
                 yield start, *found
-            else:
-                yield from ((k, *found) for k in range(start, end) if (found := self.best(lines[k])))
+            elif words:
+                begins = [0, *accumulate(map(len, by_line))]
+                notices = [(start + k, *found) for k, own in enumerate(by_line) if (found := self.best(own))]
+                taken = [(begins[line - start], begins[line - start + 1]) for line, _, _ in notices]
+                for alike, k, first, last in sorted(self.inside(words), key=lambda run: (-run[0], -self.sizes[run[1]][1], run[2])):
+                    if all(last <= begin or first >= stop for begin, stop in taken):
+                        taken.append((first, last))
+                        notices.append((start + bisect_right(begins, first) - 1, self.sizes[k][0], alike))
+                yield from sorted(notices, key=lambda notice: notice[0])
             start = end + 1
 
 

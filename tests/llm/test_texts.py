@@ -209,3 +209,12 @@ def test_quality_rejects_texts_in_another_language_or_without_function_words(spa
     bad = [(900, text(900, "fr"), "en", 0.0), (901, text(901, "en"), "fr", 0.0), (902, text(902, "en", 0.0), "en", 0.0)]
     rows = quality.judged(spark.createDataFrame([*clean, *bad], DOCS)).collect()
     assert {r["doc_id"] for r in rows if not r["kept"]} == {900, 901, 902}
+
+
+def test_licence_notices_inside_longer_lines():
+    known = licenses.Templates(licenses.TEMPLATES)
+    long = licenses.TEMPLATES["apache-2.0"][1]
+    text = ("Foo is a library. Licensed under the MIT License.\n\n"
+            f"Some words about the tool come first. {long} Then more words of the text follow, all on one line. Copyright A. All rights reserved. The end.\n\n"
+            "A notice that starts in one line is licensed\nunder the BSD License and ends in the next one.\n\nThe license of the text is not stated under all rights.")
+    assert [(line, name) for line, name, _ in known.matches(text)] == [(0, "mit"), (2, "apache-2.0"), (2, "all-rights-reserved"), (4, "bsd")]
