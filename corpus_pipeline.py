@@ -14,25 +14,42 @@ from freshline.sources.tables import read_table
 from freshline.sources.workspace import new_run_dir
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not listed; a merge join at every size, so that trials on small tables tell."""
-    return docs.join(ids.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti")
+#: Tells documents apart that have no id or share one; only repeated rows have the same.
+ROW = "xxhash64(doc_id, coalesce(text, ''))"
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents under their row keys, so that verdicts on them name the row."""
+    return docs.withColumn("doc_id", F.expr(ROW))
+
+
+def _joined(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """The documents with a `row` column, by listed row keys; a merge join at every size, so that trials on small tables tell."""
+    return docs.withColumn("row", F.expr(ROW)).join(rows.hint("merge"), "row", how)
+
+
+def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents whose row key is not listed as doc_id."""
+    return _joined(docs, verdicts.select(F.col("doc_id").alias("row")).distinct(), "left_anti").drop("row")
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Without the documents that the quality rules reject."""
-    return _without(docs, quality.judged(docs).where("not kept"))
+    return _without(docs, quality.judged(_by_row(docs)).where("not kept"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    classes = near_duplicates.near_duplicates(docs)
-    return _without(docs, classes.where("class_id != doc_id"))
+    """One row of each group of near copies and repeated rows: the one with the smallest id."""
+    classes = near_duplicates.near_duplicates(_by_row(docs)).select(F.col("doc_id").alias("row"), "class_id").distinct()
+    ids = docs.select(F.expr(ROW).alias("row"), F.col("doc_id").isNull().alias("unnamed"), "doc_id").distinct()
+    first = F.min(F.struct("unnamed", "doc_id", "row"))["row"].alias("row")
+    chosen = ids.join(classes.hint("merge"), "row").groupBy("class_id").agg(first).select("row")
+    return _joined(docs, chosen, "left_semi").dropDuplicates(["row"]).drop("row")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Without the documents that hold a benchmark item."""
-    return _without(docs, decontamination.contaminated(docs, read_table(spark, base_dir, "benchmark")))
+    return _without(docs, decontamination.contaminated(_by_row(docs), read_table(spark, base_dir, "benchmark")))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
