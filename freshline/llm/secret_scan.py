@@ -23,13 +23,15 @@ KNOWN = {
     "hex": r"[0-9a-f]{24,}",
 }
 MIN_ASSIGNED = 6
-#: Candidates for the random strings: long, with a digit, as ordinary words have none.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
+#: Candidates for the random strings: anything long, also of letters only; the tests tell ordinary words apart.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 RANDOM = "random"
 
 #: Encodings: pattern, alphabet in order, and how often two symbols are equal in ordinary strings of that kind.
 ENCODINGS = (
     ("hex", "[0-9a-f]+|[0-9A-F]+", "0123456789abcdef", 0.15),
+    ("letters", "[a-z]+|[A-Z]+", "abcdefghijklmnopqrstuvwxyz", 0.065),
+    ("both cases", "[A-Za-z]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 0.055),
     ("base32", "[A-Z2-7]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.1),
     ("base36", "[0-9a-z]+|[0-9A-Z]+", "0123456789abcdefghijklmnopqrstuvwxyz", 0.08),
     ("base64", "[A-Za-z0-9+/_-]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.065),
@@ -83,7 +85,7 @@ def tested(candidates: DataFrame) -> DataFrame:
         F.when(F.col("found").rlike(f"^(?:{pattern})$"), F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet"), F.lit(equal).alias("equal")))
         for name, pattern, alphabet, equal in ENCODINGS
     ])
-    same_case = F.when(F.col("encoding.name").isin("hex", "base36"), F.lower("found")).otherwise(F.translate("found", "_-", "/+"))
+    same_case = F.when(F.col("encoding.name").isin("hex", "letters", "base36"), F.lower("found")).otherwise(F.translate("found", "_-", "/+"))
     total = lambda values, f: F.aggregate(values, F.lit(0.0), lambda s, x: s + f(x))
     rows = (
         candidates.withColumn("encoding", encoding)

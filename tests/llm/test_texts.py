@@ -218,3 +218,14 @@ def test_licence_notices_inside_longer_lines():
             f"Some words about the tool come first. {long} Then more words of the text follow, all on one line. Copyright A. All rights reserved. The end.\n\n"
             "A notice that starts in one line is licensed\nunder the BSD License and ends in the next one.\n\nThe license of the text is not stated under all rights.")
     assert [(line, name) for line, name, _ in known.matches(text)] == [(0, "mit"), (2, "apache-2.0"), (2, "all-rights-reserved"), (4, "bsd")]
+
+
+def test_random_strings_of_letters_are_secrets_and_long_words_are_not(spark):
+    # The keys are made up for the test.
+    draw = random.Random(5)
+    lower, both = ("".join(draw.choice(letters) for _ in range(64)) for letters in ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+    plain = ["counterrevolutionaries", "electroencephalographically", "internationalization", "uncharacteristically", "state-of-the-art-solutions-for-everyone",
+             "Donaudampfschifffahrtsgesellschaft", "getUserAccountInformationService", "usr/local/share/documentation/examples", "pneumonoultramicroscopicsilicovolcanoconiosis"]
+    texts = [f"see {lower} here", f"see {both} here", *(f"see {word} here" for word in plain)]
+    rows = secret_scan.secret_report(spark.createDataFrame([(k, t, "en", 0.0) for k, t in enumerate(texts)], DOCS)).collect()
+    assert {r["doc_id"]: r["spans"] for r in rows if r["spans"]} == {0: "random:4:68", 1: "random:4:68"}
