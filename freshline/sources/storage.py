@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freshline.sources.workspace import new_run_dir
+
 SUCCESS = "_SUCCESS"
 
 
@@ -36,6 +38,13 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate table that is read several times, and read it back; it is computed once, also if executors are lost."""
+    path = f"{new_run_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_by_client(df: DataFrame, path: str) -> None:
     """Write df as Parquet partitioned by client, about one file per client.
 
