@@ -70,18 +70,12 @@ def property_states(
     )
 
 
-def merge_states(current: DataFrame, incoming: DataFrame, keys: tuple[str, ...] = PROPERTY_KEYS) -> DataFrame:
-    """Upsert: combine two property-state tables into the states of all their rows.
+def merge_states(states: DataFrame, keys: tuple[str, ...] = PROPERTY_KEYS) -> DataFrame:
+    """One row per property from the states of any number of batches, in any order and however often each is given.
 
-    A property is inserted when new and replaced when the incoming survivor
-    wins the survivor order; min over the stored sort keys makes applying the
-    same batch twice a no-op. Row counts add up, so re-applying a batch would
-    double n_rows; callers that need exact counts deduplicate batches by id.
+    The survivor of all rows is the best of the batches' survivors.
     """
-    both = current.unionByName(incoming)
-    return both.groupBy(*keys).agg(
-        F.min("full").alias("full"), F.min("wrong").alias("wrong"), F.sum("n_rows").alias("n_rows")
-    )
+    return states.groupBy(*keys).agg(F.min("full").alias("full"), F.min("wrong").alias("wrong"))
 
 
 def override_columns(v: Column) -> dict[str, Column]:

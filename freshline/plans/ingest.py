@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from freshline.config import DEFAULT_CONFIG, FreshnessConfig
 from freshline.operators.cleaning import annotate_numbers
 from freshline.operators.joins import bounded_broadcast
-from freshline.operators.survivors import merge_states, property_states, survivors
+from freshline.operators.survivors import PROPERTY_KEYS, merge_states, property_states, survivors
 from freshline.sources.exports import (
     default_stage_root,
     file_layouts,
@@ -16,7 +16,6 @@ from freshline.sources.exports import (
     newest_files,
     stage_exports,
 )
-from freshline.sources.storage import VersionedTable
 from freshline.sources.tables import load_tier_rules, read_table, spread
 from freshline.sources.workspace import new_run_dir
 
@@ -73,18 +72,16 @@ def split_latest_batch(numbers: DataFrame, export_files: DataFrame) -> tuple[Dat
     return numbers.join(newest, "file_id", "left_anti"), numbers.join(newest, "file_id", "left_semi")
 
 
-def upsert_batch(table: VersionedTable, batch_states: DataFrame, batch_id: int) -> DataFrame:
-    """Merge a batch's property states into the newest committed version as version batch_id.
+def upsert_batch(batch_states: DataFrame, store_dir: str) -> DataFrame:
+    """Add a batch's survivors to a stored table and return the table's survivors, one row per property.
 
-    Re-running a batch id that is already committed changes nothing; the
-    newest version comes back, with all later batches in it.
+    A batch is written as it is, so its cost follows its own size; a property that
+    several batches hold is settled when the table is read. A batch that is applied
+    again after a stop changes nothing.
     """
-    spark = batch_states.sparkSession
-    latest = table.latest()
-    if table.committed_attempt(batch_id):
-        return spark.read.parquet(latest[1])
-    merged = batch_states if latest is None else merge_states(spark.read.parquet(latest[1]), batch_states)
-    return spark.read.parquet(table.write(merged, batch_id))
+    rows = batch_states.select(*PROPERTY_KEYS, "full", "wrong")
+    rows.write.mode("append").parquet(store_dir)
+    return merge_states(rows.sparkSession.read.schema(rows.schema).parquet(store_dir))
 
 
 def survivor_merge_upsert(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -95,10 +92,10 @@ def survivor_merge_upsert(spark: SparkSession, base_dir: str, config: FreshnessC
     rules = load_tier_rules(spark, base_dir, config)
     numbers = spread(read_table(spark, base_dir, "phone_numbers"), key="row_id")
     earlier, batch = split_latest_batch(numbers, read_table(spark, base_dir, "export_files"))
-    table = VersionedTable(spark, new_run_dir(spark, "survivor_store"))
-    upsert_batch(table, property_states(annotate_numbers(earlier, rules, config)), 0)
-    merged = upsert_batch(table, property_states(annotate_numbers(batch, rules, config)), 1)
+    store = f"{new_run_dir(spark, 'survivor_store')}/survivors"
+    fields = ("row_id", "created_at", "reskip_at", "skipped_month", "tier")
+    for rows in (earlier, batch):
+        merged = upsert_batch(property_states(annotate_numbers(rows, rules, config), fields=fields), store)
     return survivors(merged, "full").select(
         "client", "property_key", "row_id", "created_at", "tier", "skipped_month", "is_reskipped"
     )
-

@@ -119,14 +119,16 @@ def finding_texts(cohort: str, audience: str) -> Column:
             _text("Without any dated number: {n}.", n=_share(total - c("under_1") - c("one_plus"), total)),
             action)
     rate = lambda part, whole: F.when(whole > 0, part / whole).otherwise(0.0)
-    old, new = rate(c("w_one_plus"), c("one_plus")), rate(c("w_under_1"), c("under_1"))
+    aged, portfolio = rate(c("w_one_plus"), c("w_one_plus") + c("w_under_1")), rate(c("one_plus"), c("one_plus") + c("under_1"))
+    shares = {"wrong": F.concat(fixed_text(aged * 100, 1), F.lit("%")), "all": F.concat(fixed_text(portfolio * 100, 1), F.lit("%"))}
     findings = F.array(
         _text("{n} of {total} properties have a wrong number on record.", n=_share(wrong, total), total=count_text(total)),
-        _largest_age_group(("w_under_1", "w_one_to_2", "w_two_plus"), "Most of them fall into the age group {bucket}: {n}.", "None of them is dated."),
-        F.when(old > new, F.lit("Wrong numbers are more frequent in data older than a year than in newer data."))
-        .when(old < new, F.lit("Wrong numbers are more frequent in data under a year old than in older data."))
-        .otherwise(F.lit("Wrong numbers are equally frequent in old and new data.")),
-        _leading_tier("source_wrong", "Total", "{tier} is the source of most wrong numbers: {n}.", "No wrong number names its source.") if internal
+        _largest_age_group(("w_under_1", "w_one_to_2", "w_two_plus"), "Their largest age group is {bucket}: {n}.", "None of them is dated."),
+        # Both shares are of dated properties, each aged by its own oldest number.
+        F.when(aged > portfolio, _text("Wrong numbers are older than the rest: {wrong} of them date from over a year ago, but {all} of all properties.", **shares))
+        .when(aged < portfolio, _text("Wrong numbers are newer than the rest: {wrong} of them date from over a year ago, but {all} of all properties.", **shares))
+        .otherwise(_text("Wrong numbers are as old as the rest: {wrong} of them date from over a year ago.", **shares)),
+        _leading_tier("source_wrong", "Total", "No named source has more wrong numbers than {tier}: {n}.", "No wrong number names its source.") if internal
         else _text("Wrong numbers of two years and more: {n}.", n=_share(c("w_two_plus"), wrong)),
         F.when(c("w_one_plus") >= c("w_under_1"), _text("A new lookup is worth most for the {n} that are over a year old.", n=count_text(c("w_one_plus"))))
         .otherwise(_text("Check where the {n} wrong numbers from the last year came from.", n=count_text(c("w_under_1")))),

@@ -63,50 +63,3 @@ def committed(spark: SparkSession, path: str) -> bool:
 def new_attempt_name() -> str:
     """Time-ordered, unique folder name for one write attempt."""
     return f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-class VersionedTable:
-    """A table kept as numbered versions, each written once into its own attempt folder.
-
-    Layout: <root>/v=<version>/attempt-<time>-<id>/ (Parquet, with _SUCCESS when
-    committed). Readers take the highest version that has a committed attempt.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _version_dir(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def committed_attempt(self, version: int) -> str | None:
-        d = self._version_dir(version)
-        for name in child_dirs(self.spark, d):
-            if name.startswith("attempt-") and committed(self.spark, f"{d}/{name}"):
-                return f"{d}/{name}"
-        return None
-
-    def versions(self) -> list[int]:
-        out = []
-        for name in child_dirs(self.spark, self.root):
-            if name.startswith("v=") and self.committed_attempt(int(name[2:])):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest(self) -> tuple[int, str] | None:
-        vs = self.versions()
-        if not vs:
-            return None
-        return vs[-1], self.committed_attempt(vs[-1])
-
-    def write(self, df: DataFrame, version: int, partition_by: tuple[str, ...] = ()) -> str:
-        """Write df as the given version unless that version is already committed; return its folder."""
-        done = self.committed_attempt(version)
-        if done:
-            return done
-        path = f"{self._version_dir(version)}/{new_attempt_name()}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path

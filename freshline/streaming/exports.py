@@ -6,18 +6,15 @@ consume that folder:
 - clean_numbers_stream: stateless cleaning, appended to a Parquet file sink
   whose commit log gives exactly-once output across restarts;
 - survivor_stream: a streaming aggregation keyed by (client, property_key)
-  that keeps each property's winning number in the state store (so a late,
-  older number replaces the current survivor) and appends every batch's
-  changed survivors to a change log;
-- the same batches refresh per-client age-bucket counts for the clients they
-  touched.
-
-Change logs are written once per batch id into attempt folders (see
-sources.storage), so a batch replayed after a stop is skipped rather than
-written twice. Readers take, per key, the row of the newest batch. Each
-survivor log file is sorted on a hash bucket of the client, so Parquet
-row-group statistics let a recount of one batch's clients skip the row
-groups of every other client instead of reading the whole history.
+  that keeps each property's winning number in the state store, so a late,
+  older number replaces the current survivor. Every batch appends the winners
+  that changed to a plain Parquet table;
+- the same changes move properties between the clients' age buckets, which a
+  second table keeps as differences per batch.
+
+A batch that is replayed after a stop appends the same rows again. Readers take
+the best winner per property and each batch's differences once, so that
+changes nothing.
 """
 
 from __future__ import annotations
@@ -30,8 +27,8 @@ from freshline.config import DEFAULT_CONFIG, FreshnessConfig
 from freshline.functions.dates import age_bucket, age_days
 from freshline.functions.tiers import TierRules
 from freshline.operators.cleaning import annotate_numbers
-from freshline.operators.survivors import property_states, survivors
-from freshline.sources.storage import VersionedTable
+from freshline.operators.survivors import PROPERTY_KEYS, override_columns, property_states, survivors
+from freshline.sources.storage import exists
 
 RAW_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()), T.StructField("file_id", T.LongType()),
@@ -49,17 +46,6 @@ SURVIVOR_STREAM_COLUMNS = ("client", "property_key", "row_id", "created_at", "ti
 # Fields a winning record keeps in the state store: the columns above before the override.
 STATE_FIELDS = ("row_id", "created_at", "reskip_at", "skipped_month", "tier")
 
-# Suffix of the folder holding a change log's compacted snapshots.
-SNAPSHOT_SUFFIX = "_compacted"
-
-# Number of client buckets the survivor change log is sorted on.
-CLIENT_BUCKETS = 256
-
-
-def client_bucket(client: Column) -> Column:
-    """Hash bucket of a client in the survivor log."""
-    return F.pmod(F.xxhash64(client), F.lit(CLIENT_BUCKETS)).cast("int")
-
 
 def landed_numbers(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming DataFrame of raw export rows, one landed file per micro-batch by default."""
@@ -86,127 +72,51 @@ def read_clean_sink(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).select(*STREAM_CLEAN_COLUMNS)
 
 
-def _newest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Row of the newest batch per key from a change log with a `_batch` column, `_batch` kept."""
-    cols = [c for c in log.columns if c not in keys]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("r"))
-    return newest.select(*keys, "r.*")
-
-
-def _latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Row of the newest batch per key from a change log with a `_batch` column."""
-    return _newest_rows(log, keys).drop("_batch")
-
-
-def _log_paths(spark: SparkSession, root: str, upto: int | None = None) -> list[str]:
-    """Folders holding a change log: its newest compacted snapshot and the versions written after it."""
-    snapshot = VersionedTable(spark, f"{root}{SNAPSHOT_SUFFIX}")
-    snap_versions = [v for v in snapshot.versions() if upto is None or v <= upto]
-    since = snap_versions[-1] if snap_versions else -1
-    table = VersionedTable(spark, root)
-    paths = [snapshot.committed_attempt(since)] if snap_versions else []
-    return paths + [table.committed_attempt(v) for v in table.versions()
-                    if v > since and (upto is None or v <= upto)]
-
-
-def _read_log(spark: SparkSession, root: str, buckets: list[int] | None, upto: int | None = None) -> DataFrame | None:
-    paths = _log_paths(spark, root, upto)
-    if not paths:
-        return None
-    log = spark.read.parquet(*paths)
-    if buckets is not None and "client_bucket" in log.columns:
-        log = log.where(F.col("client_bucket").isin(buckets))
-    return log
-
-
-def read_change_log(spark: SparkSession, root: str, keys: list[str],
-                    buckets: list[int] | None = None) -> DataFrame | None:
-    """Newest row per key of a change log; with buckets, only those client buckets are read."""
-    log = _read_log(spark, root, buckets)
-    if log is None:
-        return None
-    if "client_bucket" in log.columns:
-        log = log.drop("client_bucket")
-    return _latest_per_key(log, keys)
-
-
-def compact_change_log(spark: SparkSession, root: str, keys: list[str], version: int) -> None:
-    """Write the newest row per key over versions up to `version` as a snapshot readers start from.
-
-    Readers then open one snapshot plus the versions after it, so a long-running
-    stream's reads do not grow with the number of batches. Log versions are left
-    in place; the snapshot is written once per version, like the log itself.
-    """
-    snapshot = VersionedTable(spark, f"{root}{SNAPSHOT_SUFFIX}")
-    if snapshot.committed_attempt(version) is not None:
-        return
-    log = _read_log(spark, root, None, upto=version)
-    if log is None:
-        return
-    newest = _newest_rows(log, keys).select(*log.columns)
-    if "client_bucket" in log.columns:
-        newest = newest.sortWithinPartitions("client_bucket")
-    snapshot.write(newest, version)
+def _winners(changes: DataFrame) -> DataFrame:
+    """The current winner of every property that changed: the best one it ever had."""
+    return changes.groupBy(*PROPERTY_KEYS).agg(F.min("full").alias("full"))
+
+
+def _bucket(winner: Column, as_of: str) -> Column:
+    return F.when(winner.isNotNull(), age_bucket(age_days(override_columns(winner["v"])["created_at"], as_of)))
+
+
+def apply_winners(batch: DataFrame, batch_id: int, out_root: str, as_of: str) -> None:
+    """Append the winners of a batch that are new or better, and what they change in the clients' age counts."""
+    session, changes_dir = batch.sparkSession, f"{out_root}/survivors"
+    now = batch.select(*PROPERTY_KEYS, "full")
+    if exists(session, changes_dir):
+        earlier = session.read.parquet(changes_dir).where(F.col("batch") < batch_id)
+        known = _winners(earlier.join(now.select(*PROPERTY_KEYS), [*PROPERTY_KEYS], "left_semi")).withColumnRenamed("full", "before")
+        now = now.join(known, [*PROPERTY_KEYS], "left").where(F.col("before").isNull() | (F.col("full") < F.col("before")))
+    else:
+        now = now.withColumn("before", F.lit(None).cast(now.schema["full"].dataType))
+    moved = now.select(*PROPERTY_KEYS, "full", _bucket(F.col("full"), as_of).alias("bucket"), _bucket(F.col("before"), as_of).alias("left_bucket"))
+    moved.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(changes_dir)
+    written = session.read.parquet(changes_dir).where(F.col("batch") == batch_id).dropDuplicates([*PROPERTY_KEYS])
+    steps = F.explode(F.array(F.struct(F.col("bucket"), F.lit(1).alias("n")), F.struct(F.col("left_bucket").alias("bucket"), F.lit(-1).alias("n"))))
+    counts = written.select("client", steps.alias("s")).where("s.bucket is not null").groupBy("client", "s.bucket").agg(F.sum("s.n").alias("n"))
+    counts.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(f"{out_root}/age_counts")
 
 
 def survivor_stream(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str, rules: TierRules,
-                    config: FreshnessConfig = DEFAULT_CONFIG, files_per_batch: int = 1,
-                    compact_every: int = 32) -> None:
-    """Keep survivors and per-client age counts current while export files land.
-
-    The state store holds one winning record per property; each micro-batch
-    emits only the properties whose winner changed (update mode). Those rows
-    are appended to <out_root>/survivors as one change-log version per batch,
-    and the clients they touch get their age-bucket counts rewritten as one
-    version of <out_root>/age_counts. Every `compact_every` batches the
-    survivor log is compacted into a snapshot (see compact_change_log).
-    """
+                    config: FreshnessConfig = DEFAULT_CONFIG, files_per_batch: int = 1) -> None:
+    """Keep survivors and per-client age counts current while export files land; runs until the landing folder is drained."""
     numbers = annotate_numbers(landed_numbers(spark, landing_dir, files_per_batch), rules, config)
-    winners = property_states(numbers, fields=STATE_FIELDS)
-    survivors_log = f"{out_root}/survivors"
-    counts_log = f"{out_root}/age_counts"
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        log = VersionedTable(session, survivors_log)
-        if log.committed_attempt(batch_id) is None:
-            logged = batch.withColumns({"_batch": F.lit(batch_id).cast("long"),
-                                        "client_bucket": client_bucket(F.col("client"))})
-            log.write(logged.sortWithinPartitions("client_bucket"), batch_id)
-        counts = VersionedTable(session, counts_log)
-        if counts.committed_attempt(batch_id) is None:
-            write_counts(session, batch, batch_id, counts)
-        if (batch_id + 1) % compact_every == 0:
-            compact_change_log(session, survivors_log, ["client", "property_key"], batch_id)
-
-    def write_counts(session: SparkSession, batch: DataFrame, batch_id: int, counts: VersionedTable) -> None:
-        touched = batch.select("client").distinct()
-        # At most CLIENT_BUCKETS values; pushed to the log scan, they skip other clients' row groups.
-        buckets = [r[0] for r in touched.select(client_bucket(F.col("client"))).distinct().collect()]
-        current = read_change_log(session, survivors_log, ["client", "property_key"], buckets)
-        rows = survivors(current.join(touched, "client", "left_semi"), "full")
-        bucket = age_bucket(age_days(F.col("created_at"), config.as_of))
-        per_client = rows.groupBy("client", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
-        counts.write(per_client.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
-
     query = (
-        winners.writeStream.outputMode("update").foreachBatch(apply_batch)
+        property_states(numbers, fields=STATE_FIELDS).writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: apply_winners(batch, batch_id, out_root, config.as_of))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
 
 
 def read_survivors(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current survivors from the change log, with the re-skip override applied."""
-    states = read_change_log(spark, f"{out_root}/survivors", ["client", "property_key"])
-    return survivors(states, "full").select(*SURVIVOR_STREAM_COLUMNS)
+    """Current survivors, with the re-skip override applied."""
+    return survivors(_winners(spark.read.parquet(f"{out_root}/survivors")), "full").select(*SURVIVOR_STREAM_COLUMNS)
 
 
 def read_age_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current per-client bucket counts: for each client, the counts of the newest batch that touched it."""
-    table = VersionedTable(spark, f"{out_root}/age_counts")
-    paths = [table.committed_attempt(v) for v in table.versions()]
-    log = spark.read.parquet(*paths)
-    newest = log.groupBy("client").agg(F.max("_batch").alias("_batch"))
-    return log.join(newest, ["client", "_batch"]).select("client", "bucket", "n")
-
+    """Current number of surviving properties per client and age bucket."""
+    per_batch = spark.read.parquet(f"{out_root}/age_counts").groupBy("batch", "client", "bucket").agg(F.max("n").alias("n"))
+    return per_batch.groupBy("client", "bucket").agg(F.sum("n").alias("n")).where("n > 0")

@@ -8,7 +8,7 @@ from freshline.operators.cleaning import CLEAN_COLUMNS, annotate_numbers, check_
 from freshline.operators.survivors import property_states
 from freshline.plans import dedup, ingest, numbers, reports
 from freshline.sources.csv_exports import read_export_csv
-from freshline.sources.storage import VersionedTable
+from freshline.streaming import exports
 
 RAW = "row_id bigint, file_id bigint, client string, id string, folio string, address string, zip string, phone string, phone_type string, created_at string, status string, source string, tags string, notes string"
 RULES = TierRules({"Scout": "T1"}, {})
@@ -59,12 +59,24 @@ def test_bad_dates_and_missing_columns_fail(spark):
         check_required_columns(spark.createDataFrame([number(1)], RAW).drop("zip"))
 
 
-def test_an_older_batch_changes_nothing(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "store"))
-    batches = [property_states(cleaned(spark, number(k, folio=f"F{k}"))) for k in (1, 2)]
-    for k, batch in enumerate(batches):
-        ingest.upsert_batch(table, batch, k)
-    assert ingest.upsert_batch(table, batches[0], 0).count() == 2
+def test_a_batch_applied_again_changes_nothing(spark, tmp_path):
+    batches = [property_states(cleaned(spark, number(k, folio=f"F{k}"), number(k + 10, created=f"202{k}-01-01"))) for k in (4, 1)]
+    for batch in [*batches, batches[0]]:
+        table = ingest.upsert_batch(batch, str(tmp_path / "store"))
+    assert {r["property_key"][:2]: r["full"]["v"]["row_id"] for r in table.collect()} == {"F4": 4, "F1": 11}
+
+
+def winners(spark, *rows):
+    return property_states(cleaned(spark, *rows), fields=exports.STATE_FIELDS)
+
+
+def test_a_replayed_stream_batch_changes_nothing(spark, tmp_path):
+    batches = [winners(spark, number(5, created="2026-01-01"), number(6, folio="F2", created="")), winners(spark, number(7, created="2020-01-01")),
+               winners(spark, number(8, created="2026-02-01"), number(3, folio="F2", created="2025-01-01"))]
+    for k in (0, 1, 1, 2, 2):
+        exports.apply_winners(batches[k], k, str(tmp_path), FreshnessConfig().as_of)
+    assert {r["property_key"][:2]: r["row_id"] for r in exports.read_survivors(spark, str(tmp_path)).collect()} == {"F1": 7, "F2": 3}
+    assert {(r["bucket"], r["n"]) for r in exports.read_age_counts(spark, str(tmp_path)).collect()} == {("2+ years", 1), ("1-2 years", 1)}
 
 
 def test_csv_files_of_any_layout(spark, tmp_path):
