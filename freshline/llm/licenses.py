@@ -26,31 +26,67 @@ TEMPLATES = {
         " documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation"
         " the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to"
         " permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "MIT License",
     ],
     "apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance"
         " with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ],
-    "gpl-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
-        " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "Apache License 2.0",
     ],
     "bsd": [
         "Licensed under the BSD License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
         " following conditions are met:",
+        "BSD License",
     ],
     "mpl-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"
         " distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ],
-    "cc-by-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-sa-4.0": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "cc-by-nc-4.0": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "all-rights-reserved": ["All rights reserved"],
 }
+#: GNU licences: words of the full name that tell them apart, and versions.
+GNU_LICENSES = {"gpl": ("", ("1", "2", "3")), "lgpl": ("Lesser ", ("2.1", "3")), "agpl": ("Affero ", ("3",))}
+#: Creative Commons licences by their elements, and versions.
+CC_ELEMENTS = {"nc": "NonCommercial", "sa": "ShareAlike", "nd": "NoDerivatives"}
+CC_LICENSES = ("", "nc", "sa", "nd", "nc-sa", "nc-nd")
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def _gnu_templates() -> dict[str, list[str]]:
+    found = {}
+    for short, (word, versions) in GNU_LICENSES.items():
+        full = f"GNU {word}General Public License"
+        for version in versions:
+            long = version if "." in version else f"{version}.0"
+            found[f"{short}-{long}"] = [
+                f"This work is licensed under the {full}, version {version}", f"Licensed under the {full} v{version}", f"{full} version {version}",
+                f"{full} v{version}", f"{full} {long}", f"GNU {short} v{version}", f"GNU {short} version {version}", f"{short} v{version}", f"{short} {version}", f"{short} {long}", f"GNU {short}v{version}", f"the {short}v{version}",
+                f"This program is free software: you can redistribute it and/or modify it under the terms of the {full} as published by the"
+                f" Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+            ]
+    return found
+
+
+def _cc_templates() -> dict[str, list[str]]:
+    found = {}
+    for kind in CC_LICENSES:
+        elements = kind.split("-") if kind else []
+        short, full = "-".join(["by", *elements]), "-".join(["Attribution", *[CC_ELEMENTS[e] for e in elements]])
+        for version in CC_VERSIONS:
+            found[f"cc-{short}-{version}"] = [
+                f"CC {short} {version}", f"Licensed under CC {short} {version}", f"Creative Commons {full} {version}",
+                f"This work is licensed under a Creative Commons {full} {version} International License.",
+            ]
+    return found
+
+
+TEMPLATES |= _gnu_templates() | _cc_templates()
+#: Words that tell similar licences apart: names, elements and one-digit parts of versions. A notice has those of its template and no others.
+TELLING = frozenset(
+    "mit apache bsd mpl mozilla lesser affero nc sa nd noncommercial sharealike noderivatives gpl lgpl agpl".split()
+    + [f"{name}v{digit}" for name in ("", "gpl", "lgpl", "agpl") for digit in range(1, 10)] + [str(digit) for digit in range(1, 10)])
 #: Smallest Dice coefficient that counts as the same notice.
 SIMILARITY = 0.85
 WORD = re.compile(r"[^\W_]+")
@@ -66,6 +102,11 @@ def bigrams(words: list[str]) -> set[tuple[str, str]]:
     return set(zip(words, words[1:]))
 
 
+def telling(words: list[str]) -> frozenset[str]:
+    """The words of a passage that tell similar licences apart; v2 is 2, and a version's trailing zero says nothing."""
+    return frozenset(word[1:] if word[0] == "v" else word for word in TELLING.intersection(words))
+
+
 class Templates:
     """Templates by the bigrams they contain."""
 
@@ -74,6 +115,7 @@ class Templates:
         known = [(name, words_of(text)) for name, texts in templates.items() for text in texts]
         self.sizes = [(name, len(bigrams(words))) for name, words in known]
         self.lengths = [len(words) for _, words in known]
+        self.telling = [telling(words) for _, words in known]
         self.holding: dict[tuple[str, str], list[int]] = defaultdict(list)
         for k, (_, words) in enumerate(known):
             for pair in bigrams(words):
@@ -89,9 +131,10 @@ class Templates:
         if not 0 < len(own) <= self.longest:
             return None
         shared: dict[int, int] = defaultdict(int)
+        marks = telling(passage)
         for pair in self.holding.keys() & own:
             for k in self.holding[pair]:
-                if self.bounds[k][0] <= len(own) <= self.bounds[k][1]:
+                if self.bounds[k][0] <= len(own) <= self.bounds[k][1] and self.telling[k] == marks:
                     shared[k] += 1
         alike, k = max(((2 * n / (len(own) + self.sizes[k][1]), -k) for k, n in shared.items()), default=(0.0, 0))
         return (self.sizes[-k][0], alike) if alike >= self.similarity else None
@@ -99,20 +142,28 @@ class Templates:
     def inside(self, words: list[str]) -> Iterator[tuple[float, int, int, int]]:
         """(similarity, template, first word, end) of every run of words as long as a template and similar to it."""
         places: dict[int, list[int]] = defaultdict(list)
+        marks = telling(words)
+        possible = {k for k, own in enumerate(self.telling) if own <= marks}
         for at, pair in enumerate(zip(words, words[1:])):
             if pair in self.holding:
-                for k in self.holding[pair]:
+                for k in possible.intersection(self.holding[pair]):
                     places[k].append(at)
         for k, found in places.items():
             size, length = self.sizes[k][1], self.lengths[k]
             fewest = max(1, math.ceil(self.bounds[k][0] - 1e-9))  # bigrams that a similar run shares at least
             for first, last in zip(found, found[fewest - 1:]):
-                if last - first < length - 1:
+                if last - first < length - 1 and telling(self._run(words, first, length)) == self.telling[k]:
                     own = bigrams(words[first:first + length])
                     alike = 2 * sum(k in self.holding.get(pair, ()) for pair in own) / (len(own) + size)
                     if alike >= self.similarity:
                         yield alike, k, first, min(first + length, len(words))
 
+    @staticmethod
+    def _run(words: list[str], first: int, length: int) -> list[str]:
+        """A run of words, with one more where it ends inside a version: 2 is not 2.1."""
+        run = words[first:first + length]
+        return words[first:first + length + 1] if run[-1].removeprefix("v").isdigit() else run
+
     def matches(self, text: str) -> Iterator[tuple[int, str, float]]:
         """(first line, licence, similarity) of each notice.
 

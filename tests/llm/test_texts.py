@@ -229,3 +229,30 @@ def test_random_strings_of_letters_are_secrets_and_long_words_are_not(spark):
     texts = [f"see {lower} here", f"see {both} here", *(f"see {word} here" for word in plain)]
     rows = secret_scan.secret_report(spark.createDataFrame([(k, t, "en", 0.0) for k, t in enumerate(texts)], DOCS)).collect()
     assert {r["doc_id"]: r["spans"] for r in rows if r["spans"]} == {0: "random:4:68", 1: "random:4:68"}
+
+
+@pytest.mark.parametrize("text,name", [
+    ("Foo is licensed under the GNU General Public License, version 2.", "gpl-2.0"),
+    ("Released under the GNU Lesser General Public License version 2.1", "lgpl-2.1"),
+    ("This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"
+     " as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "lgpl-3.0"),
+    ("It comes under the GNU Affero General Public License, version 3, like all our tools", "agpl-3.0"),
+    ("Licensed under the GNU GPL v3", "gpl-3.0"), ("Photos: CC BY-ND 4.0", "cc-by-nd-4.0"), ("CC BY-NC-SA 4.0", "cc-by-nc-sa-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.", "cc-by-nc-nd-4.0"),
+    ("Text under CC BY 2.5 since 2009", "cc-by-2.5"), ("See the MIT License for 3 more files", "mit"),
+])
+def test_similar_licences_are_told_apart(text, name):
+    assert {found for _, found, _ in licenses.Templates(licenses.TEMPLATES).matches(text)} == {name}
+
+
+def test_every_template_is_its_own_licence_also_inside_other_words():
+    """Each template against all templates by brute force, alone and within a sentence."""
+    known = licenses.Templates(licenses.TEMPLATES)
+    for name, texts in licenses.TEMPLATES.items():
+        for text in texts:
+            own, marks = licenses.bigrams(licenses.words_of(text)), licenses.telling(licenses.words_of(text))
+            alike = {other for other, others in licenses.TEMPLATES.items() for t in others
+                     if licenses.telling(licenses.words_of(t)) == marks and 2 * len(own & licenses.bigrams(licenses.words_of(t))) >= 0.85 * (len(own) + len(licenses.bigrams(licenses.words_of(t))))}
+            assert alike == {name}
+            assert {found for _, found, _ in known.matches(text)} == {name}
+            assert {found for _, found, _ in known.matches(f"Our words before it. {text} And ours behind it.")} == {name}
