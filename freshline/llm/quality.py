@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshline.llm.storage import stored
+from freshline.operators.joins import bounded_broadcast
 from freshline.sources.tables import read_table
 
 # Common function words by language.
@@ -139,15 +140,15 @@ def judged(docs: DataFrame) -> DataFrame:
         "base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     )
     mean = lambda name, n: F.array(*[F.avg(F.col(name)[i]) for i in range(n)]).alias(f"{name}_reference")
-    references = (
+    # One row per language: small enough to broadcast, so that no language has to pass through one task.
+    references = stored(
         profiles.where("not base_failed").groupBy("lang")
-        .agg(mean("chars", N_CLASSES), mean("common", len(WORDS) + 1), F.count(F.lit(1)).alias("texts"))
-    )
+        .agg(mean("chars", N_CLASSES), mean("common", len(WORDS) + 1), F.count(F.lit(1)).alias("texts")), "quality")
     known = references.where(F.col("lang").isin(*COMMON_WORDS) & (F.col("texts") >= MIN_REFERENCE_TEXTS))
     known = known.agg(F.collect_list(F.struct(F.col("lang").alias("name"), F.col("common_reference").alias("shares"))).alias("languages"))
     others = F.filter("languages", lambda other: (other["name"] != F.col("lang")) & (F.col("lang") != ""))
     measured = stored(
-        profiles.join(references, "lang", "left").crossJoin(F.broadcast(known))
+        profiles.join(bounded_broadcast(references), "lang", "left").crossJoin(F.broadcast(known))
         .withColumn("char_distance", F.coalesce(distance("chars", "chars_reference"), F.lit(0.0)))
         .withColumn("word_distance", F.coalesce(distance("common", "common_reference"), F.lit(0.0)))
         .withColumn("other_distance", F.coalesce(F.array_min(F.transform(others, lambda other: distance("common", other["shares"]))), F.lit(1.0)))
@@ -155,10 +156,10 @@ def judged(docs: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx("word_distance", [0.25, 0.5, 0.75], 10_000)
     limits = measured.where(f"not base_failed and n_words >= {MIN_WORDS_FOR_DISTANCE}").groupBy("lang").agg(quartiles.alias("q"))
     # The quartiles of a normal distribution are 1.349 standard deviations apart.
-    limits = limits.select("lang", F.expr(f"greatest(q[1] + {WORD_DEVIATIONS} * (q[2] - q[0]) / 1.349, {SURE_WORD_DISTANCE})").alias("word_limit"))
+    limits = stored(limits.select("lang", F.expr(f"greatest(q[1] + {WORD_DEVIATIONS} * (q[2] - q[0]) / 1.349, {SURE_WORD_DISTANCE})").alias("word_limit")), "quality")
     far = F.expr(f"char_distance > {MAX_CHAR_DISTANCE} or word_distance > word_limit or other_distance < word_distance - {NEARER}")
     return (
-        measured.join(limits, "lang", "left")
+        measured.join(bounded_broadcast(limits), "lang", "left")
         .withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < MIN_WORDS_FOR_DISTANCE) | ~far))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                 "base_failed", "kept", "char_distance", "word_distance")
