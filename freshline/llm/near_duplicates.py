@@ -5,8 +5,10 @@ each node of a tree it goes on to the children of a few of its shingles, drawn
 by a hash that all sets share, so that two similar sets are likely to go on
 together. After DEPTH splits the sets that reached the same leaf are compared
 by brute force; leaves with too many sets are first split as often again. Sets
-that are still crowded then are mostly copies of one text: all of them are
-compared, block by block. One run finds a pair with a fixed chance; runs are
+that are still crowded then are mostly copies of one text. Jaccard distances obey
+the triangle inequality, so those near the crowd's common shingles are linked with
+each other without comparing them; the others are compared with all, block by
+block. One run finds a pair with a fixed chance; runs are
 repeated until the target recall is reached.
 """
 
@@ -24,13 +26,16 @@ from pyspark.sql import functions as F
 from freshline.llm.hashing import mix, shingles, word_hashes
 from freshline.llm.storage import stored
 from freshline.operators.components import connected_components
+from freshline.operators.joins import bounded_broadcast
 from freshline.sources.tables import read_table
 
 SIMILARITY, RECALL = 0.8, 0.99
 #: Splits of a set from root to leaf, and from a crowded leaf on; the children it goes on to at each node, on average.
 DEPTH, CHILDREN = 3, 1.4
 #: Largest leaf whose sets are listed in pairs; the sets of a block in larger groups.
-SMALL, BLOCK = 24, 128
+SMALL, BLOCK = 24, 512
+#: Crowds whose cores may be broadcast; a core is about as long as one of its texts.
+MOST_CORES = 1_000
 #: Different shingles counted at once when two blocks are compared.
 COLUMNS = 4_096
 
@@ -173,22 +178,52 @@ def links_between(tokens: pa.ListArray, part: np.ndarray, similarity: float = SI
     return linked & (part[:, None] != part[None, :]) if part.min() != part.max() else linked
 
 
-def linked_crowds(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """a, b and links from comparing all sets of each crowd.
+def with_nearness(members: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The sets of crowds with `near`: whether a set is so close to its crowd's core that all near sets are similar.
+
+    The core holds the shingles that more than half of the crowd has. Two sets are
+    never further apart than both are from the core together, so sets within half
+    the allowed distance are similar to each other whatever they hold.
+    """
+    sizes = members.groupBy("crowd").agg(F.count(F.lit(1)).alias("sets"))
+    common = members.select("crowd", F.explode("tokens").alias("token")).groupBy("crowd", "token").agg(F.count(F.lit(1)).alias("n"))
+    cores = common.join(bounded_broadcast(stored(sizes, "near-duplicates")), "crowd").where("2 * n > sets").groupBy("crowd").agg(F.collect_list("token").alias("core"))
+    both = F.size(F.array_intersect("tokens", "core"))
+    distance = 1 - both / (F.size("tokens") + F.size("core") - both)
+    # The margin keeps rounding from linking sets that are just too far apart.
+    near = F.coalesce(distance <= (1 - similarity) / 2 - 1e-9, F.lit(False))
+    return members.join(bounded_broadcast(stored(cores, "near-duplicates"), MOST_CORES), "crowd", "left").withColumn("near", near).drop("core")
 
-    A crowd is dealt out in blocks, and every two blocks are compared in a
-    group of their own, so each link is counted once. Links grow with the square
-    of a crowd; a group only gives back how many each set `a` has, and a set `b`
-    that links connect it with.
+
+def dealt_out(members: DataFrame) -> DataFrame:
+    """Rows of the sets (crowd, doc_id, near, tokens) for every two blocks of a crowd that must be compared.
+
+    Blocks of near sets are compared with those of far ones only, so a near set is
+    copied as often as there are blocks of far ones.
     """
-    members = sets.where("crowd is not null")
-    parts = members.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
-    dealt = (
-        members.join(parts, "crowd").withColumn("part", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)"))
-        .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+    blocks = lambda here: F.ceil(F.count_if(here) / BLOCK).cast("int")
+    parts = stored(members.groupBy("crowd").agg(blocks(~F.col("near")).alias("far_parts"), blocks(F.col("near")).alias("near_parts")), "near-duplicates")
+    own = F.expr("cast(if(near, far_parts + pmod(xxhash64(doc_id), near_parts), pmod(xxhash64(doc_id), far_parts)) as int)")
+    others = F.expr("if(near, far_parts, far_parts + near_parts)")
+    return (
+        members.join(bounded_broadcast(parts.where("far_parts > 0")), "crowd").withColumn("part", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
         .select("crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id", "tokens")
     )
 
+
+def linked_crowds(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """a, b and links for the sets of each crowd: how many links a set `a` has, and a set `b` that links connect it with.
+
+    Near sets are linked with each other as they are; the others are compared with all
+    sets of the crowd, every two blocks in a group of their own, so each link is counted once.
+    """
+    members = stored(with_nearness(sets.where("crowd is not null").dropDuplicates(["doc_id"]), similarity), "near-duplicates")
+    near = members.where("near").select("crowd", "doc_id")
+    together = stored(near.groupBy("crowd").agg(F.min("doc_id").alias("b"), (F.count(F.lit(1)) - 1).alias("links")), "near-duplicates")
+    linked = near.join(bounded_broadcast(together), "crowd").where("links > 0").select(F.col("doc_id").alias("a"), "b", "links")
+    dealt = dealt_out(members)
+
     def compare(group: pa.Table) -> pa.Table:
         ids = group["doc_id"].to_pylist()
         group = group.take(pa.array(list({name: k for k, name in enumerate(ids)}.values())))  # repeated rows count once
@@ -207,7 +242,7 @@ def linked_crowds(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         return pa.table([names.take(pa.array(some)), names.take(pa.array(first[some])), pa.array(linked.sum(axis=1)[some], pa.int64())], names=["a", "b", "links"])
 
     kind = sets.schema["doc_id"].dataType.simpleString()
-    return dealt.groupBy("crowd", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}, links bigint")
+    return dealt.groupBy("crowd", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}, links bigint").unionByName(linked)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
