@@ -1,14 +1,16 @@
 """Secrets in texts: known forms, and strings too random to be ordinary writing.
 
 A string of an inferred encoding is called random when it passes three tests
-(even use of the alphabet, number of runs, correlation of neighbours) and has
-far fewer equal pairs of symbols than ordinary strings. Short strings reach
-that by luck, so the last decision controls the share of false finds among
-strings of the same encoding and about the same length.
+(even use of the alphabet, number of runs, correlation of neighbours) and is far
+likelier as a random string than as ordinary writing. Short strings reach that by
+luck, so the last decision controls the share of false finds among strings of the
+same encoding and about the same length.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,15 +29,19 @@ MIN_ASSIGNED = 6
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 RANDOM = "random"
 
-#: Encodings: pattern, alphabet in order, and how often two symbols are equal in ordinary strings of that kind.
+#: Encodings: pattern and alphabet in order.
 ENCODINGS = (
-    ("hex", "[0-9a-f]+|[0-9A-F]+", "0123456789abcdef", 0.15),
-    ("letters", "[a-z]+|[A-Z]+", "abcdefghijklmnopqrstuvwxyz", 0.065),
-    ("both cases", "[A-Za-z]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 0.055),
-    ("base32", "[A-Z2-7]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.1),
-    ("base36", "[0-9a-z]+|[0-9A-Z]+", "0123456789abcdefghijklmnopqrstuvwxyz", 0.08),
-    ("base64", "[A-Za-z0-9+/_-]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.065),
+    ("hex", "[0-9a-f]+|[0-9A-F]+", "0123456789abcdef"),
+    ("letters", "[a-z]+|[A-Z]+", "abcdefghijklmnopqrstuvwxyz"),
+    ("both cases", "[A-Za-z]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
+    ("base32", "[A-Z2-7]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("base36", "[0-9a-z]+|[0-9A-Z]+", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("base64", "[A-Za-z0-9+/_-]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
+#: Ordinary writing: how often letters occur, in groups of about the same share, and digits and marks within a run of them.
+SHARES = (("e", 0.127), ("taoinshr", 0.07), ("dlucmwfgypb", 0.024), ("vkjxqz", 0.01), ("0123456789", 0.1), ("+/_-", 0.25))
+#: Runs that ordinary writing consists of, and the chance that one begins at a symbol (of any of the other kinds).
+RUN, NEW_RUN, OTHER_KINDS = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[+/_-]+", 0.1, 3
 #: Largest normal deviation at which a test still counts as passed, and accepted share of false finds.
 MAX_DEVIATION, FALSE_FINDS = 3.3, 0.01
 #: p-values are counted in steps of a tenth of a power of ten, down to 1e-30.
@@ -79,11 +85,12 @@ def scanned(docs: DataFrame) -> DataFrame:
 def tested(candidates: DataFrame) -> DataFrame:
     """The battery's figures for each candidate string (column `found`), with its encoding; other columns stay.
 
-    `p` is the chance that an ordinary string of this encoding has so few equal pairs of symbols.
+    `p` bounds the chance that ordinary writing looks so random: by how much the string is
+    likelier as one drawn from its whole alphabet.
     """
     encoding = F.coalesce(*[
-        F.when(F.col("found").rlike(f"^(?:{pattern})$"), F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet"), F.lit(equal).alias("equal")))
-        for name, pattern, alphabet, equal in ENCODINGS
+        F.when(F.col("found").rlike(f"^(?:{pattern})$"), F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet")))
+        for name, pattern, alphabet in ENCODINGS
     ])
     same_case = F.when(F.col("encoding.name").isin("hex", "letters", "base36"), F.lower("found")).otherwise(F.translate("found", "_-", "/+"))
     total = lambda values, f: F.aggregate(values, F.lit(0.0), lambda s, x: s + f(x))
@@ -109,11 +116,12 @@ def tested(candidates: DataFrame) -> DataFrame:
         .withColumn("uneven", F.expr("(cbrt((k * squares / n - n) / (k - 1)) - 1 + 2 / (9 * (k - 1))) / sqrt(2 / (9 * (k - 1)))"))
         .withColumn("run_deviation", F.expr("(runs - expected_runs) / sqrt(greatest((expected_runs - 1) * (expected_runs - 2) / (n - 1), 0.25))"))
         .withColumn("correlation", F.expr("if(variation > 0, together / variation * sqrt(n), sqrt(n))"))
-        .withColumn("likely_pairs", F.expr("encoding.equal * n * (n - 1) / 2"))
-        .withColumn("fewer", F.expr("(likely_pairs - (squares - n) / 2 - 0.5) / sqrt(likely_pairs)"))
+        .withColumn("parts", F.regexp_count("found", F.lit(RUN)))
     )
-    # upper tail of the normal distribution, by a logistic approximation
-    return rows.withColumn("p", F.expr("1 / (1 + exp(least(1.5976 * fewer + 0.070566 * fewer * fewer * fewer, 600)))")).withColumn(
+    having = lambda symbols: F.length("found") - F.length(F.translate(F.lower("found"), symbols, ""))
+    ordinary = sum((having(symbols) * -math.log(share) for symbols, share in SHARES), F.col("parts") * -math.log(NEW_RUN / OTHER_KINDS))
+    ordinary = ordinary + (F.col("n") - F.col("parts")) * -math.log(1 - NEW_RUN)
+    return rows.withColumn("p", F.exp(F.least(F.col("n") * F.ln("k") - ordinary, F.lit(0.0)))).withColumn(
         "passed", F.expr(f"uneven <= {MAX_DEVIATION} and abs(run_deviation) <= {MAX_DEVIATION} and abs(correlation) <= {MAX_DEVIATION}")
     ).withColumn("encoding", F.col("encoding.name"))
 
@@ -128,6 +136,8 @@ def random_strings(candidates: DataFrame) -> DataFrame:
     """
     step = F.floor(F.least(-F.log10("p"), F.lit(LOWEST)) * STEPS).cast("int")
     rows = tested(candidates).withColumn("step", step).withColumn("length_class", F.floor(F.log2(F.col("n") / 20)).cast("int"))
+    # Written once: the tests are costly, and conditions on their results would run them again.
+    rows = stored(rows.select(*candidates.columns, "encoding", "length_class", "step", "passed"), "secrets")
     group = ["encoding", "length_class"]
     counts = rows.groupBy(*group, "step").agg(F.count(F.lit(1)).alias("tested"), F.count_if("passed").alias("passed"))
     below = Window.partitionBy(*group).orderBy(F.desc("step"))

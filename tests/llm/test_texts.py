@@ -256,3 +256,36 @@ def test_every_template_is_its_own_licence_also_inside_other_words():
             assert alike == {name}
             assert {found for _, found, _ in known.matches(text)} == {name}
             assert {found for _, found, _ in known.matches(f"Our words before it. {text} And ours behind it.")} == {name}
+
+
+def test_short_keys_are_found_beside_very_many_ordinary_names(spark):
+    """Keys and names are made up; the names are joined from words as programs do it."""
+    draw = random.Random(4)
+    words = "get set user name from data base table index value count order customer import export handler request factory manager phone report".split()
+    joined = ["_".join, "-".join, lambda w: "".join(map(str.title, w))]
+    names = [draw.choice(joined)(draw.choices(words, k=8))[:draw.choice([24, 32, 40])].rstrip("_-") + draw.choice(["", "7", "42"]) for _ in range(100_000)]
+    keys = ["".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=32)) for _ in range(40)]
+    texts = [(k, " , ".join(names[k * 100:(k + 1) * 100]), "en", 0.0) for k in range(1_000)] + [(5_000 + k, f"see {key} !", "en", 0.0) for k, key in enumerate(keys)]
+    found = {r["doc_id"] for r in secret_scan.secrets(spark.createDataFrame(texts, DOCS)).where("exists(spans, s -> s.kind = 'random')").collect()}
+    assert len(found & set(range(5_000, 5_040))) >= 36
+    assert not found & set(range(1_000))
+
+
+def test_near_copies_in_a_crowd_are_linked_without_comparing_them(spark):
+    draw = random.Random(6)
+    core = list(range(200))
+    sets = [(k, 0, sorted({*draw.sample(core, 200 - changed), *(1_000 * k + 1_000 + j for j in range(changed))}))
+            for k in range(3_000) for changed in [draw.choice([0, 3, 8]) if k % 100 else 25]]
+    rows = spark.createDataFrame(sets, "doc_id bigint, crowd bigint, tokens array<int>")
+    held = np.zeros((len(sets), 200), np.float32)
+    for k, _, tokens in sets:
+        held[k, [t for t in tokens if t < 200]] = 1
+    both, size = held @ held.T, np.array([len(t) for _, _, t in sets])
+    linked = both / (size[:, None] + size[None, :] - both) >= 0.8
+    np.fill_diagonal(linked, False)
+    want = linked.sum(1)
+    links = Counter()
+    for r in near_duplicates.linked_crowds(rows).collect():
+        links[r["a"]] += r["links"]
+    assert [links[k] for k in range(len(sets))] == want.tolist()
+    assert near_duplicates.dealt_out(near_duplicates.with_nearness(rows)).count() < 1.5 * len(sets)
