@@ -4,8 +4,10 @@ Tokens are a page's tags and text blocks, told apart by where they stand.
 Tokens that occur equally often on each page of a host form an equivalence
 class; classes found on most pages are the template, nested by where they
 stand. What a template fixes is not content: repeated text blocks, and slots
-that only hold links. The slots left over, without menus, adverts and the
-like, hold the page's own text.
+that only hold links. The article is the innermost part of the template that
+holds nearly all running text of the host's pages, whatever its elements are
+called; names only tell what does not belong to it inside. Where a host has no
+such part, the names of elements decide alone.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ from freshline.sources.tables import read_table
 MIN_PAGES, MIN_SHARE = 10, 0.9
 #: A slot whose characters are links to this share, over all pages of a host, is a menu.
 LINK_SHARE = 0.8
+#: Share of all running text of a host's pages that the part with their articles holds at least.
+ARTICLE_SHARE = 0.8
+#: A place at most this deep is the page as a whole (html and body).
+WHOLE_PAGE = 2
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -57,6 +63,7 @@ class Block(NamedTuple):
     links: int
     wanted: bool
     article: bool
+    marred: int  # depth of the innermost element around it that does not belong to an article, 0 without one
 
 
 def named(attributes: str) -> list[str]:
@@ -83,8 +90,8 @@ def blocks(page: str | None) -> tuple[list[Block], Counter]:
     page = page or ""
     out: list[Block] = []
     tags: Counter = Counter()
-    # (tag, place, wanted, article, unwanted names around) of the open containers
-    stack = [("", "", True, False, frozenset())]
+    # (tag, place, wanted, article, marred, unwanted names around) of the open containers
+    stack = [("", "", True, False, 0, frozenset())]
     around_texts: list[frozenset[int]] = []
     contents: list[tuple[str, frozenset[int]]] = []
     foreign: set[int] = set()
@@ -95,8 +102,8 @@ def blocks(page: str | None) -> tuple[list[Block], Counter]:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(Block(stack[-1][1], text, links, *stack[-1][2:4]))
-            around_texts.append(stack[-1][4])
+            out.append(Block(stack[-1][1], text, links, *stack[-1][2:5]))
+            around_texts.append(stack[-1][5])
         parts.clear()
         links = 0
 
@@ -120,11 +127,14 @@ def blocks(page: str | None) -> tuple[list[Block], Counter]:
             if depth:
                 del stack[depth:]
         elif not (m[4] or "").rstrip().endswith("/"):
-            _, place, wanted, article, around = stack[-1]
+            _, place, wanted, article, marred, around = stack[-1]
             words = named(m[4]) if m[4] else []
             place = f"{place}/{'.'.join([tag, *words])}"
             # An article's own header holds its title; any other header is the site's.
-            wanted = wanted and tag not in UNWANTED and (article or tag != "header")
+            foreign_tag = tag in UNWANTED or tag == "header" and not article
+            wanted = wanted and not foreign_tag
+            if foreign_tag or tag not in CONTENT and not UNWANTED_NAMES.isdisjoint(words):
+                marred = place.count("/")
             if tag not in CONTENT and not UNWANTED_NAMES.isdisjoint(words):
                 around |= {m.start()}
                 if not FOREIGN_NAMES.isdisjoint(words):
@@ -132,7 +142,7 @@ def blocks(page: str | None) -> tuple[list[Block], Counter]:
             if wanted and tag in ("main", "article"):
                 contents.append((tag, around))
             article = article or tag in ("article", "main") or tag in ("div", "section") and not ARTICLE_NAMES.isdisjoint(words)
-            stack.append((tag, place, wanted, article, around))
+            stack.append((tag, place, wanted, article, marred, around))
             tags[place] += 1
     parts.append(page[at:])
     links += in_link * (len(page) - at)
@@ -146,8 +156,17 @@ def token(place: str, text: str = "") -> int:
     return xxhash.xxh3_64_intdigest(f"{place}\0{text}".encode("utf-8", "replace")) - (1 << 63)
 
 
+def places(place: str) -> list[str]:
+    """A place and those around it, from the page as a whole inwards."""
+    parts = place.split("/")
+    return ["/".join(parts[:k]) for k in range(1, len(parts) + 1)]
+
+
 def tokens(pages: DataFrame) -> DataFrame:
-    """host, page (a hash of the html), token, times, chars and links of every token on every page."""
+    """host, page (a hash of the html), token, times, chars and links of every token on every page.
+
+    For places also how deep they are, and the characters of running text anywhere inside.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,26 +174,28 @@ def tokens(pages: DataFrame) -> DataFrame:
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
                 page = page.as_py()
                 texts, tags = blocks(page)
-                counted: dict[int, list[int]] = {token(place): [times, 0, 0, 0] for place, times in tags.items()}
+                counted: dict[int, list[int]] = {token(place): [times, 0, 0, 0, place.count("/"), 0] for place, times in {"": 1, **tags}.items()}
                 for block in texts:
+                    for place in places(block.place):
+                        counted[token(place)][5] += max(0, len(block.text) - block.links)
                     if block.wanted:
-                        slot = counted.setdefault(token(block.place), [0, 0, 0, 0])
+                        slot = counted.setdefault(token(block.place), [0] * 6)
                         slot[1] += len(block.text)
                         slot[2] += min(block.links, len(block.text))
-                        counted.setdefault(token(block.place, block.text), [0, 0, 0, 1])[0] += 1
+                        counted.setdefault(token(block.place, block.text), [0, 0, 0, 1, 0, 0])[0] += 1
                 name = token(page or "")
                 rows += [(host, name, key, *values) for key, values in counted.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    schema = "host string, page bigint, token bigint, times bigint, chars bigint, links bigint, is_text bigint"
+    schema = "host string, page bigint, token bigint, times bigint, chars bigint, links bigint, is_text bigint, depth bigint, inside bigint"
     names = [field.split()[0] for field in schema.split(", ")]
-    types = [pa.string(), *[pa.int64()] * 6]
+    types = [pa.string(), *[pa.int64()] * 8]
     return pages.select("host", "html").mapInArrow(found, schema)
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """host and fixed: the tokens of each host's template that hold no content of a page.
+    """host, fixed (the tokens of its template that hold no content of a page), part and depth (where its articles stand).
 
     Two tokens have the same occurrence vector when the sums of a hash over
     (page, times) agree, which adds up before the shuffle, so no task sees a
@@ -184,10 +205,11 @@ def templates(pages: DataFrame) -> DataFrame:
     """
     seen = stored(tokens(pages), "page-tokens")
     # Copies of a page would make its own text look like a template: the sum counts each page once.
-    each = seen.groupBy("host", "page", "token").agg(*[F.max(c).alias(c) for c in ("times", "chars", "links", "is_text")])
+    each = seen.groupBy("host", "page", "token").agg(*[F.max(c).alias(c) for c in ("times", "chars", "links", "is_text", "depth", "inside")])
     vectors = each.groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("pages"), F.sum(F.xxhash64("page", "times").cast("decimal(20,0)")).alias("vector"),
-        F.sum("chars").alias("chars"), F.sum("links").alias("links"), F.max("is_text").alias("is_text"))
+        F.sum("chars").alias("chars"), F.sum("links").alias("links"), F.max("is_text").alias("is_text"),
+        F.max("depth").alias("depth"), F.sum("inside").alias("inside"))
     sizes = each.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_pages")).where(f"host_pages >= {MIN_PAGES}")
     # Most tokens are on a page or two. They are left out before the join, where all tokens of a host meet.
     common = vectors.where(f"pages >= {MIN_SHARE * MIN_PAGES}").join(sizes, "host").where(f"pages >= {MIN_SHARE} * host_pages")
@@ -195,12 +217,23 @@ def templates(pages: DataFrame) -> DataFrame:
     fixed = common.join(classes, ["host", "vector"]).where(
         # A text of the same vector as tags around it, or a slot filled with links.
         f"is_text = 1 and class_size > 1 or is_text = 0 and chars > 0 and links >= {LINK_SHARE} * chars")
-    return fixed.groupBy("host").agg(F.collect_set("token").alias("fixed"))
+    whole = common.where("is_text = 0 and token = " + str(token(""))).select("host", F.col("inside").alias("running"))
+    # Places that hold most of the text lie within each other, so the deepest one is inside all others.
+    articles = common.where(f"is_text = 0 and depth > {WHOLE_PAGE}").join(whole, "host").where(f"inside > {ARTICLE_SHARE} * running")
+    articles = articles.groupBy("host").agg(F.max(F.struct("depth", "token")).alias("found")).select("host", F.col("found.token").alias("part"), "found.depth")
+    return fixed.groupBy("host").agg(F.collect_set("token").alias("fixed")).join(articles, "host", "full")
+
 
+def main_text(page: str | None, fixed: frozenset[int] = frozenset(), part: int | None = None, depth: int = 0) -> str:
+    """The text of a page's content slots, blocks joined by a space.
 
-def main_text(page: str | None, fixed: frozenset[int] = frozenset()) -> str:
-    """The text of a page's content slots, blocks joined by a space."""
-    texts = [block for block in blocks(page)[0] if block.wanted]
+    `part` is the place of the host's articles, if known. A page without text there is read by the names of its elements.
+    """
+    every = blocks(page)[0]
+    inside = {place: part is not None and part in map(token, places(place)) for place in {block.place for block in every}}
+    texts = [block for block in every if inside[block.place] and block.marred <= depth]
+    if not texts:
+        texts = [block for block in every if block.wanted]
     if fixed:
         texts = [block for block in texts if token(block.place) not in fixed and token(block.place, block.text) not in fixed]
     if any(block.article for block in texts):
@@ -219,11 +252,11 @@ def extracted(pages: DataFrame) -> DataFrame:
     known = stored(templates(pages), "page-templates")
     if known.limit(MAX_BROADCAST_ROWS // 10 + 1).count() <= MAX_BROADCAST_ROWS // 10:
         known = F.broadcast(known)  # else a join that splits large hosts
-    pages = pages.join(known, "host", "left").select("page_id", "url", "html", "fixed")
+    pages = pages.join(known, "host", "left").select("page_id", "url", "html", "fixed", "part", "depth")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py(), frozenset(fixed.as_py() or ())) for page, fixed in zip(batch.column(2), batch.column(3))]
+            texts = [main_text(page.as_py(), frozenset(fixed.as_py() or ()), part.as_py(), depth.as_py() or 0) for page, fixed, part, depth in zip(*batch.columns[2:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()

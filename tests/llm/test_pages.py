@@ -70,3 +70,19 @@ def test_names_of_elements_around_the_content_do_not_drop_it():
                  '<body class="no-sidebar"><div>Own text</div><div class="sidebar">ad</div>'):
         assert page_text.main_text(page) == "Own text"
     assert page_text.main_text('<div>Own text</div><aside><article>Other</article></aside>') == "Own text"
+
+
+def test_articles_are_found_where_no_name_tells_them(spark):
+    draw = random.Random(2)
+    words = lambda n: " ".join(draw.choices("oak elm ash fir yew box bay fig".split(), k=n))
+    rows, want = [], {}
+    for k in range(15):
+        title, text, note = words(3), words(60), words(9)
+        want[k] = f"{title} {text} {note}"
+        page = (f'<html><body><div class="qa"><p>{words(5)}</p></div><div class="qb"><h1>{title}</h1><p>{text}</p><div class="qc">{note}</div>'
+                f'<form>Write to us</form></div><div class="qd">{words(6)}</div></body>')
+        rows.append((k, f"http://a.org/{k}", page, "x"))
+    rows.append((90, "http://a.org/odd", "<html><body><p>Another layout</p></body>", "x"))
+    got = {r["page_id"]: r["text"] for r in page_text.extracted(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == want | {90: "Another layout"}
+    assert page_text.main_text(rows[0][2]) != want[0]
