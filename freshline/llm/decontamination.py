@@ -12,14 +12,16 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshline.llm.hashing import SHINGLE_WORDS, shingles, word_hashes
-from freshline.sources.tables import collect_bounded, read_table
+from freshline.sources.tables import read_table
 
 SIMILARITY = 0.8
 BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 1
@@ -31,7 +33,7 @@ GROWTH = 1.2
 LONGEST_WINDOW = 250
 #: Words from which a change inside an item can leave it similar enough; shorter ones only change at their ends.
 LONG_ITEM = 45
-#: Items held by every task. Their index takes about a kilobyte for each stretch.
+#: Items held by every task, about. Their index takes about a kilobyte for each stretch.
 MAX_ITEMS = 200_000
 #: Words fingerprinted at once.
 STRETCH = 8_192
@@ -164,9 +166,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     documents without any have no row. Words count without case and
     punctuation. Missing texts hold nothing, and items of under five words have
     no shingle and match nothing. Repeated rows are reported as often as given.
-    A benchmark of more than MAX_ITEMS items is refused: run it in parts.
+    A benchmark of more than MAX_ITEMS items is searched for in parts.
     """
-    rows = collect_bounded(benchmark.select("item_id", "text"), MAX_ITEMS, "benchmark")
+    # Each part of a larger benchmark is searched for on its own.
+    parts = benchmark.count() // MAX_ITEMS + 1
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    found = [_contaminated_by(docs, benchmark.where(part == k)) for k in range(parts)]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _contaminated_by(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The items of one part of a benchmark, which every task holds as a whole."""
+    rows = benchmark.select("item_id", "text").collect()
     items = docs.sparkSession.sparkContext.broadcast([(r["item_id"], r["text"]) for r in rows])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -289,3 +289,11 @@ def test_near_copies_in_a_crowd_are_linked_without_comparing_them(spark):
         links[r["a"]] += r["links"]
     assert [links[k] for k in range(len(sets))] == want.tolist()
     assert near_duplicates.dealt_out(near_duplicates.with_nearness(rows)).count() < 1.5 * len(sets)
+
+
+def test_large_benchmarks_are_searched_in_parts(spark, monkeypatch):
+    items = [(k, " ".join(some_text(7_000 + k, 30))) for k in range(20)]
+    docs = spark.createDataFrame([(k, f"before it {text} behind it", "en", 0.0) for k, text in items], DOCS)
+    monkeypatch.setattr(decontamination, "MAX_ITEMS", 6)
+    found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(k, k) for k, _ in items]
