@@ -90,13 +90,48 @@ def test_csv_files_of_any_layout(spark, tmp_path):
         (tmp_path / f"{k}.csv").write_text(text)
         rows.append((k, f"c{k}", str(tmp_path / f"{k}.csv")))
     known = spark.createDataFrame(rows, "file_id bigint, client string, path string")
-    got = {(r["file_id"], r["row_no"]): (r["client"], r["id"], r["folio"], r["address"], r["zip"], r["status"]) for r in read_export_csv(spark, known).collect()}
+    got = {(r["file_id"], r["row_no"]): (r["client"], r["id"], r["folio"], r["address"], r["zip"], r["status"]) for r in read_export_csv(spark, str(tmp_path), known).collect()}
     assert got == {
         (1, 0): ("c1", "A1", "007", '1 Oak St, "rear"', "01234", None), (1, 1): ("c1", None, "008", " line\nbreak", None, "ok"),
         (2, 0): ("c2", None, "F9", "9 Elm, west", "09999", None), (3, 0): ("c3", "A3", "F3", "3 Ash", None, None),
     }
     with pytest.raises(FileNotFoundError):
-        read_export_csv(spark, known.selectExpr("file_id", "client", "cast(null as string) as path"))
+        read_export_csv(spark, str(tmp_path), known.selectExpr("file_id", "client", "cast(null as string) as path"))
+
+
+def test_csv_exports_are_read_in_pieces(spark, tmp_path):
+    """Small pieces cut quoted values, which hold line breaks, quotes and what looks like records; one export came in two parts."""
+    import csv
+    import random
+
+    draw = random.Random(3)
+    bits = ["a", '"', '""', ",", ";", "\n", "\r\n", '\n"', '",', " ", "5\" pipe", "x\n1,2,3\n"]
+    want, rows = {}, []
+    for k, mark in enumerate(",;,"):
+        records = [["".join(draw.choices(bits, k=draw.randrange(7))) or None for _ in range(2)] + [f"{n}"] for n in range(400)]
+        want |= {(k, n): tuple(record) for n, record in enumerate(records)}
+        names = ["NOTES", "ADDRESS", "FOLIO"]
+        for part, some in enumerate([[names, *records]] if k else [[names, *records[:150]], records[150:]]):
+            path = tmp_path / f"{k}-{part}.csv"
+            with open(path, "w", newline="") as out:
+                csv.writer(out, delimiter=mark, lineterminator="\r\n" if k == 2 else "\n").writerows(some)
+            rows.append((k, "c", str(path)))
+    known = spark.createDataFrame(rows, "file_id bigint, client string, path string")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    try:
+        got = read_export_csv(spark, str(tmp_path), known).select("file_id", "row_no", "notes", "address", "folio").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {(r[0], r[1]): tuple(r[2:]) for r in got} == want and len(got) == len(want)
+
+
+def test_every_csv_export_may_have_its_own_layout(spark, tmp_path):
+    rows = []
+    for k in range(1_001):
+        (tmp_path / f"{k}.csv").write_text(f"EXTRA {k},FOLIO\nx,F{k}\n")
+        rows.append((k, "c", str(tmp_path / f"{k}.csv")))
+    got = read_export_csv(spark, str(tmp_path), spark.createDataFrame(rows, "file_id bigint, client string, path string"))
+    assert {(r["file_id"], r["row_no"], r["folio"]) for r in got.collect()} == {(k, 0, f"F{k}") for k in range(1_001)}
 
 
 def test_client_view_of_the_book_names_no_untracked_client(spark, sf_mid):
