@@ -1,9 +1,9 @@
 """Web archives (WARC) of pages, and an index of their captures in global order.
 
-Spark writes the archives as text parts whose records are joined by the blank
-lines that the format asks for, so no task holds more than one record. Reading
-gives every archive's captures; sorted by URL key and time they are one run,
-and the runs are merged into capture histories that are in order over the
+Every record is a gzip member of its own, so that it can be fetched alone by the
+offset and length that the index gives (`record_at`), and so that many tasks
+read one archive. The captures of an archive, sorted by URL key and time, are one
+run, and the runs are merged into capture histories that are in order over the
 whole collection.
 """
 
@@ -12,13 +12,17 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import hashlib
+import struct
+import zlib
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshline.llm.storage import stored
+from freshline.operators.joins import bounded_broadcast
 from freshline.sources.tables import read_table
 from freshline.sources.workspace import new_run_dir
 
@@ -30,7 +34,15 @@ MIN_SHARED_BYTES = 0
 #: Captures merged by one task, about; each takes some 300 bytes there.
 MERGED_TOGETHER = 200_000
 
-CAPTURE = "page_id bigint, url string, captured_at string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string"
+#: Gzip headers: of a record's first member, and of those that continue a very long record.
+FIRST, NEXT = b"\x1f\x8b\x08\0\0\0\0\0\0\xff", b"\x1f\x8b\x08\0\0\0\0\0\0\x03"
+#: A member ends with its length as four bytes, the highest last. Below this length the last byte is 0.
+MEMBER_BYTES = (1 << 24) - 1
+#: Bytes of compressed records handed back to Spark at once, about.
+BATCH_BYTES = 4 << 20
+
+CAPTURE = ("page_id bigint, url string, captured_at string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, "
+           "archive string, piece bigint, offset bigint, length bigint")
 
 
 def payload_digest(payload: Column) -> Column:
@@ -58,7 +70,7 @@ def with_record_types(pages: DataFrame, min_bytes: int = MIN_SHARED_BYTES) -> Da
 
 
 def warc_record(captured_at: str) -> Column:
-    """The text of a record, but for the two line breaks that end it."""
+    """The text of a record."""
     one_line = lambda c: F.regexp_replace(F.coalesce(c, F.lit("")), r"[\r\n]+", " ")
     revisit = F.col("record_type") == REVISIT
     fields = [
@@ -72,73 +84,103 @@ def warc_record(captured_at: str) -> Column:
         F.lit("Content-Type: text/html"),
         F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("payload_bytes"))),
     ]
-    return F.concat(F.concat_ws(BREAK, *fields), F.lit(2 * BREAK), F.when(revisit, "").otherwise(F.col("payload")))
+    return F.concat(F.concat_ws(BREAK, *fields), F.lit(2 * BREAK), F.when(revisit, "").otherwise(F.col("payload")), F.lit(2 * BREAK))
+
+
+def packed(record: bytes) -> bytes:
+    """A record as a gzip member, or several if it is very long."""
+    members = []
+    for start in range(0, len(record), MEMBER_BYTES):
+        part = record[start:start + MEMBER_BYTES]
+        deflate = zlib.compressobj(wbits=-15)
+        members += [NEXT if start else FIRST, deflate.compress(part), deflate.flush(), struct.pack("<II", zlib.crc32(part), len(part))]
+    return b"".join(members)
+
+
+def unpacked(members: bytes) -> tuple[bytes, int]:
+    """The record of `packed`, and its packed length. The first header and the last byte, which is always 0, may be missing."""
+    rest = members.removeprefix(FIRST)
+    length, parts = len(FIRST) + len(rest), []
+    while True:
+        inflate = zlib.decompressobj(wbits=-15)
+        parts.append(inflate.decompress(rest))
+        rest = inflate.unused_data
+        if zlib.crc32(parts[-1]) != int.from_bytes(rest[:4], "little"):
+            raise ValueError("damaged record")
+        if len(rest) <= 8:
+            return b"".join(parts), length + 8 - len(rest)
+        rest = rest[8 + len(NEXT):]
 
 
 def write_archives(pages: DataFrame, folder: str, captured_at: dt.datetime) -> None:
-    """Write a record per page into compressed WARC files under `folder`."""
+    """Write a record per page into WARC files under `folder`, each record compressed alone."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for record in batch.column(0).cast(pa.binary()):
+                held.append(packed(record.as_py())[:-1])
+                size += len(held[-1])
+                if size > BATCH_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], names=["value"])
+                    held, size = [], 0
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], names=["value"])
+
     record = warc_record(captured_at.strftime("%Y-%m-%dT%H:%M:%SZ"))
-    with_record_types(pages).select(record.alias("value")).write.option("lineSep", 2 * BREAK).option("compression", "gzip").text(folder)
-
-
-def records(lines: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and payload of each record in the lines of an archive (without their line feeds)."""
-    for line in lines:
-        if line.rstrip(b"\r") != VERSION.encode():
-            continue  # the blank lines after a record
-        fields = {}
-        for line in lines:
-            if not (line := line.rstrip(b"\r")):
-                break
-            name, _, value = line.decode().partition(": ")
-            fields[name] = value
-        left = int(fields["Content-Length"])
-        parts = []
-        while left > 0:
-            part = next(lines) + b"\n"
-            parts.append(part[:left])
-            left -= len(part)
-        yield fields, b"".join(parts)
+    # Spark ends each row with the line separator, here the last byte of its member.
+    with_record_types(pages).select(record.alias("value")).mapInArrow(pack, "value binary").select(F.col("value").cast("string")).write.option("lineSep", "\0").text(folder)
+
+
+def parsed(record: bytes) -> tuple[dict[str, str], bytes]:
+    """Header fields and payload of a record."""
+    head, _, rest = record.partition(2 * BREAK.encode())
+    fields = dict(line.split(": ", 1) for line in head.decode().split(BREAK)[1:])
+    return fields, rest[:int(fields["Content-Length"])]
+
+
+def record_at(archive: BinaryIO, offset: int, length: int) -> tuple[dict[str, str], bytes]:
+    """Header fields and payload of the record that an index row names, from its opened archive."""
+    archive.seek(offset)
+    return parsed(unpacked(archive.read(length))[0])
 
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the archives under `folder`, with its archive.
+    """One row per record of the archives under `folder`, with its archive, offset and length there.
 
-    Length and digest come from the stored bytes, or for revisits from the header. A
-    compressed file is read by one task from start to end, one record at a time.
+    Payload length and digest come from the stored bytes, or for revisits from the header.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archive = ""
-
-        def lines() -> Iterator[bytes]:
-            nonlocal archive
-            for batch in batches:
-                for name, line in zip(batch.column(0), batch.column(1).cast(pa.binary())):
-                    archive = name.as_py()
-                    yield line.as_py()
-
-        held = []
+        place, offset = None, 0
         number = lambda urn: int(urn[10:-1]) if urn[10:-1] else None
-        for fields, payload in records(lines()):
-            kind = fields["WARC-Type"]
-            if kind == REVISIT:
-                size, digest = int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
-            else:
-                size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-            held.append((number(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], fields["WARC-Date"], kind,
-                         number(fields["WARC-Refers-To"]) if kind == REVISIT else None, size, digest, archive))
-            if len(held) == 5_000:
+        for batch in batches:
+            held = []
+            for archive, piece, members in zip(*batch.columns):
+                if place != (place := (archive.as_py(), piece.as_py())):
+                    offset = 0
+                record, length = unpacked(members.as_py())
+                fields, payload = parsed(record)
+                kind = fields["WARC-Type"]
+                if kind == REVISIT:
+                    size, digest = int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+                else:
+                    size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                held.append((number(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], fields["WARC-Date"], kind,
+                             number(fields["WARC-Refers-To"]) if kind == REVISIT else None, size, digest, *place, offset, length))
+                offset += length
+            if held:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names=names)
-                held = []
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names=names)
 
-    schema = f"{CAPTURE}, archive string"
-    names = [field.split()[0] for field in schema.split(", ")]
-    types = [pa.int64() if "bigint" in field else pa.string() for field in schema.split(", ")]
-    rows = spark.read.option("lineSep", "\n").text(folder).select(F.col("_metadata.file_name").alias("archive"), "value")
-    return rows.mapInArrow(parse, schema)
+    names = [field.split()[0] for field in CAPTURE.split(", ")]
+    types = [pa.int64() if "bigint" in field else pa.string() for field in CAPTURE.split(", ")]
+    # A piece is what one task reads of an archive; it starts with the first record that starts in it.
+    rows = (spark.read.option("lineSep", (b"\0" + FIRST).decode("latin-1")).option("encoding", "ISO-8859-1").option("recursiveFileLookup", True).text(folder)
+            .select(F.col("_metadata.file_path").alias("archive"), F.col("_metadata.file_block_start").alias("piece"), F.col("value").cast("binary")))
+    captures = stored(rows.mapInArrow(parse, CAPTURE).withColumn("url_key", url_key(F.col("url"))), "captures")
+    earlier = Window.partitionBy("archive").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = captures.groupBy("archive", "piece").agg(F.sum("length").alias("bytes")).select(
+        "archive", "piece", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("start"))
+    return captures.join(bounded_broadcast(pieces), ["archive", "piece"]).withColumn("offset", F.col("start") + F.col("offset")).drop("piece", "start")
 
 
 def url_key(url: Column) -> Column:
@@ -184,17 +226,16 @@ class LoserTree:
             self._play(winner)
 
 
-def merged_histories(captures: DataFrame) -> DataFrame:
-    """The captures in global order of URL key, time and page_id.
+def merged_histories(captures: DataFrame, together: int = MERGED_TOGETHER) -> DataFrame:
+    """The captures of `read_captures` in global order of URL key, time and page_id.
 
-    Adds url_key, and part and place: rows ordered by these two are in order.
+    Adds part and place: rows ordered by these two are in order.
     Each archive is a run. Runs are cut at shared boundaries of the full sort
     key, so that even one URL's captures spread over many tasks, and each task
     merges its piece of every run.
     """
     key = ["url_key", "captured_at", "page_id"]
-    captures = stored(captures.withColumn("url_key", url_key(F.col("url"))), "captures")
-    parts = max(1, -(-captures.count() // MERGED_TOGETHER))
+    parts = max(1, -(-captures.count() // together))
     names = [*captures.columns, "part", "place"]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,4 +272,4 @@ def archived(pages: DataFrame, captured_at: dt.datetime, folder: str | None = No
 def page_captures(spark: SparkSession, base_dir: str, captured_at: dt.datetime = dt.datetime(2026, 6, 9)) -> DataFrame:
     """The capture index of an archive that holds every page."""
     return archived(read_table(spark, base_dir, "pages"), captured_at).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "part", "place")
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "offset", "length", "part", "place")

@@ -2,6 +2,7 @@
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
 import itertools
 import random
@@ -35,6 +36,37 @@ def test_archives_give_back_every_payload(spark):
     assert web_archive.archived(spark.createDataFrame([], PAGES), dt.datetime(2026, 1, 2)).count() == 0
 
 
+def test_records_are_fetched_by_the_index_of_several_crawls(spark, tmp_path):
+    draw = random.Random(4)
+    pages = {(crawl, k): "".join(chr(draw.choice([*range(1, 300), 0x4E2D, 0x1F600])) for _ in range(draw.randrange(900))) for crawl in (1, 2) for k in range(300)}
+    for crawl in (1, 2):
+        rows = [(k, f"http://{'ab'[k % 2]}.example/{k // 2 % 50}", html, "x") for (c, k), html in pages.items() if c == crawl]
+        web_archive.write_archives(spark.createDataFrame(rows * 2, PAGES).repartition(3), str(tmp_path / f"crawl-{crawl}"), dt.datetime(2026, crawl, 1))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5_000)  # many pieces in each archive
+    try:
+        got = web_archive.merged_histories(web_archive.read_captures(spark, str(tmp_path)), together=100).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 1_200 and len({r["part"] for r in got}) > 5
+    ordered = [(r["url_key"], r["captured_at"], r["page_id"]) for r in sorted(got, key=lambda r: (r["part"], r["place"]))]
+    assert ordered == sorted(ordered)
+    for row in got:
+        with open(row["archive"].removeprefix("file:"), "rb") as archive:
+            fields, payload = web_archive.record_at(archive, row["offset"], row["length"])
+        assert fields["WARC-Target-URI"] == row["url"] and fields["WARC-Date"] == row["captured_at"]
+        assert payload.decode() == ("" if row["record_type"] == "revisit" else pages[int(row["captured_at"][6]), row["page_id"]])
+    for path in tmp_path.rglob("part-*"):
+        assert gzip.decompress(path.read_bytes()).count(b"WARC/1.1\r\n") == sum(row["archive"].endswith(path.name) for row in got)
+
+
+def test_very_long_records_are_packed_in_several_members():
+    for size in (1, web_archive.MEMBER_BYTES, web_archive.MEMBER_BYTES + 1, 40_000_000):
+        record = b"abcdefg\n" * (size // 8) + b"x" * (size % 8)
+        members = web_archive.packed(record)
+        assert members[-1] == 0 and gzip.decompress(members) == record
+        assert web_archive.unpacked(members) == web_archive.unpacked(members[10:-1]) == (record, len(members))
+
+
 def test_url_rules_and_patterns(spark):
     urls = ["https://WWW.Example.com/en/a", "http://m.example.com/en/b?x", "http://com/", "http://x.com", "http://a.net/fr/1#t", None, "no host",
             "http://ads.a.org/x", "http://loads.a.org/x", "http://a.org/x/login", "http://a.org/x/loginpage", "http://a.org/i.PNG", "http://a.org/i.png/x"]
