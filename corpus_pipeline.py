@@ -1,7 +1,12 @@
 """From raw documents to training tokens, stage by stage.
 
 Each stage takes the documents that the stage before it kept. All but the last
-return the columns of the documents table.
+return the columns of the documents table, with any further ones it has.
+
+Documents may lack an id or share one: decisions hold for rows, told apart by id
+and text. Of repeated rows one stays. Missing and empty texts, having too
+few words, are rejected by the first stage, and very long ones are treated
+like others. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,13 +29,17 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 
 def _joined(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """The documents with a `row` column, by listed row keys; a merge join at every size, so that trials on small tables tell."""
-    return docs.withColumn("row", F.expr(ROW)).join(rows.hint("merge"), "row", how)
+    """The documents by listed row keys, one row for each key if semi-joined; a merge join at every size, so that trials on small tables tell."""
+    name = "row"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    joined = docs.withColumn(name, F.expr(ROW)).join(rows.toDF(name).hint("merge"), name, how)
+    return (joined.dropDuplicates([name]) if how == "left_semi" else joined).drop(name)
 
 
 def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose row key is not listed as doc_id."""
-    return _joined(docs, verdicts.select(F.col("doc_id").alias("row")).distinct(), "left_anti").drop("row")
+    return _joined(docs, verdicts.select("doc_id").distinct(), "left_anti")
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -44,7 +53,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     ids = docs.select(F.expr(ROW).alias("row"), F.col("doc_id").isNull().alias("unnamed"), "doc_id").distinct()
     first = F.min(F.struct("unnamed", "doc_id", "row"))["row"].alias("row")
     chosen = ids.join(classes.hint("merge"), "row").groupBy("class_id").agg(first).select("row")
-    return _joined(docs, chosen, "left_semi").dropDuplicates(["row"]).drop("row")
+    return _joined(docs, chosen, "left_semi")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
