@@ -35,28 +35,12 @@ def parse_created_text(s: Column, strict: bool = True) -> Column:
     else fails the job in strict mode and gives null otherwise. Pass a column
     reference, not an expression: s is read several times.
     """
-    has_time = F.length(s) == 19
-
-    def part(pos: int, n: int) -> Column:
-        return F.substring(s, pos, n).cast("int")
-
-    ts = F.when(
-        s.rlike(CREATED_AT_PATTERN),
-        F.try_make_timestamp_ntz(
-            part(1, 4),
-            part(6, 2),
-            part(9, 2),
-            F.when(has_time, part(12, 2)).otherwise(F.lit(0)),
-            F.when(has_time, part(15, 2)).otherwise(F.lit(0)),
-            F.when(has_time, part(18, 2)).otherwise(F.lit(0)).cast("decimal(8,6)"),
-        ),
-    )
+    # A leap second, :60, is the start of the next minute.
+    leap = F.when(s.endswith(":60"), F.concat(F.left(s, F.lit(17)), F.lit("59")).try_cast("timestamp_ntz") + F.expr("interval 1 second"))
+    ts = F.when(s.rlike(CREATED_AT_PATTERN), F.coalesce(s.try_cast("timestamp_ntz"), leap))
     if not strict:
         return ts
-    return F.when(
-        s.isNotNull() & ts.isNull(),
-        F.raise_error(F.concat(F.lit("unparseable NUMBER CREATED AT: "), s)),
-    ).otherwise(ts)
+    return F.coalesce(ts, F.when(s.isNotNull(), F.raise_error(F.concat(F.lit("unparseable NUMBER CREATED AT: "), s))))
 
 
 def reskip_mark(tags: Column, tags_lower: Column) -> Column:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 # Characters removed by strip: ASCII white space, NEL and every Unicode
 # separator (no-break and ideographic spaces, line and paragraph separators).
 WS_CLASS = r"\t\n\x0B\f\r \x{85}\p{Z}"
-STRIP_PATTERN = rf"^[{WS_CLASS}]+|[{WS_CLASS}]+$"
+WS_CHARS = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(c, STRIP_PATTERN, "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def missing_stripped(s: Column, na_tokens: Iterable[str]) -> Column:

@@ -70,7 +70,7 @@ def annotate_numbers(
     stripped = raw.select(
         "row_id", "file_id", "client", "id", "folio", "address", "zip", "phone", "phone_type",
         "status", "source", "tags", "notes",
-        present_stripped(strip_ws(F.col("created_at")), tokens).alias("_created"),
+        strip_ws(F.col("created_at")).alias("_created"),
         strip_ws(F.col("status")).alias("_status"),
         strip_ws(F.col("folio")).alias("_folio"),
         strip_ws(F.col("address")).alias("_address"),
@@ -78,6 +78,7 @@ def annotate_numbers(
         reskip_mark(F.col("tags"), tags_lower).alias("_rs_mark"),
         tags_lower.alias("_tags_lower"),
     )
+    stripped = stripped.withColumn("_created", present_stripped(F.col("_created"), tokens))
     rs_year, rs_month = reskip_parts(F.col("_rs_mark"))
     status, is_wrong = status_columns(F.col("_status"), F.col("status"), tokens)
     parsed = stripped.select(
