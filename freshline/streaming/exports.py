@@ -1,20 +1,22 @@
 """Structured Streaming jobs over export files as they land.
 
-Each export file lands as its own Parquet file in a landing folder. Three jobs
-consume that folder:
+Each export file lands as Parquet in a folder of its own under a landing folder.
+Three jobs consume it:
 
 - clean_numbers_stream: stateless cleaning, appended to a Parquet file sink
   whose commit log gives exactly-once output across restarts;
-- survivor_stream: a streaming aggregation keyed by (client, property_key)
-  that keeps each property's winning number in the state store, so a late,
-  older number replaces the current survivor. Every batch appends the winners
-  that changed to a plain Parquet table;
+- survivor_stream: keeps each property's winning number in a plain Parquet
+  table, so a late, older number replaces the current survivor. Every batch is
+  deduplicated, compared with the winners so far, and appends those that changed;
 - the same changes move properties between the clients' age buckets, which a
   second table keeps as differences per batch.
 
 A batch that is replayed after a stop appends the same rows again. Readers take
 the best winner per property and each batch's differences once, so that
 changes nothing.
+
+A batch has costs that do not depend on its size, and survivors are compared with
+all earlier winners. So a backlog is worked off in a few batches, however many files it has.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from freshline.functions.dates import age_bucket, age_days
 from freshline.functions.tiers import TierRules
 from freshline.operators.cleaning import annotate_numbers
 from freshline.operators.survivors import PROPERTY_KEYS, override_columns, property_states, survivors
-from freshline.sources.storage import exists
+from freshline.sources.storage import exists, folder_bytes
 
 RAW_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()), T.StructField("file_id", T.LongType()),
@@ -43,20 +45,26 @@ RAW_SCHEMA = T.StructType([
 STREAM_CLEAN_COLUMNS = ("row_id", "client", "created_at", "status", "is_wrong", "tier", "property_key", "skipped_month")
 SURVIVOR_STREAM_COLUMNS = ("client", "property_key", "row_id", "created_at", "tier", "skipped_month", "is_reskipped")
 
-# Fields a winning record keeps in the state store: the columns above before the override.
+# Fields a winning record keeps: the columns above before the override.
 STATE_FIELDS = ("row_id", "created_at", "reskip_at", "skipped_month", "tier")
 
+# About so many batches take all that has landed, unless they would be smaller than the least size.
+BACKLOG_BATCHES = 8
+LEAST_BATCH_BYTES = 4 << 20
 
-def landed_numbers(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming DataFrame of raw export rows, one landed file per micro-batch by default."""
-    return (
-        spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", True).parquet(landing_dir)
-    )
+
+def landed_numbers(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Streaming DataFrame of raw export rows in the order in which files landed.
+
+    A micro-batch takes whole files, `files_per_batch` of them or else a fixed share of the landed bytes.
+    """
+    size = max(LEAST_BATCH_BYTES, folder_bytes(spark, landing_dir) // BACKLOG_BATCHES)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", size)
+    return spark.readStream.schema(RAW_SCHEMA).option(*limit).option("recursiveFileLookup", True).parquet(landing_dir)
 
 
 def clean_numbers_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, rules: TierRules,
-                         config: FreshnessConfig = DEFAULT_CONFIG, files_per_batch: int = 1) -> None:
+                         config: FreshnessConfig = DEFAULT_CONFIG, files_per_batch: int | None = None) -> None:
     """Clean every landed row and append it to the all-numbers sink; runs until the landing folder is drained."""
     cleaned = annotate_numbers(landed_numbers(spark, landing_dir, files_per_batch), rules, config)
     query = (
@@ -81,30 +89,30 @@ def _bucket(winner: Column, as_of: str) -> Column:
     return F.when(winner.isNotNull(), age_bucket(age_days(override_columns(winner["v"])["created_at"], as_of)))
 
 
-def apply_winners(batch: DataFrame, batch_id: int, out_root: str, as_of: str) -> None:
-    """Append the winners of a batch that are new or better, and what they change in the clients' age counts."""
-    session, changes_dir = batch.sparkSession, f"{out_root}/survivors"
-    now = batch.select(*PROPERTY_KEYS, "full")
+def apply_winners(numbers: DataFrame, batch_id: int, out_root: str, as_of: str) -> None:
+    """Append the winners of a batch of cleaned numbers that are new or better, and what they change in the clients' age counts."""
+    session, changes_dir = numbers.sparkSession, f"{out_root}/survivors"
+    now = property_states(numbers, fields=STATE_FIELDS).select(*PROPERTY_KEYS, "full", _bucket(F.col("full"), as_of).alias("bucket"))
     if exists(session, changes_dir):
         earlier = session.read.parquet(changes_dir).where(F.col("batch") < batch_id)
-        known = _winners(earlier.join(now.select(*PROPERTY_KEYS), [*PROPERTY_KEYS], "left_semi")).withColumnRenamed("full", "before")
-        now = now.join(known, [*PROPERTY_KEYS], "left").where(F.col("before").isNull() | (F.col("full") < F.col("before")))
+        known = earlier.groupBy(*PROPERTY_KEYS).agg(F.min(F.struct("full", "bucket")).alias("before"))
+        now = now.join(known, [*PROPERTY_KEYS], "left").where(F.col("before").isNull() | (F.col("full") < F.col("before.full")))
+        now = now.withColumn("left_bucket", F.col("before.bucket")).drop("before")
     else:
-        now = now.withColumn("before", F.lit(None).cast(now.schema["full"].dataType))
-    moved = now.select(*PROPERTY_KEYS, "full", _bucket(F.col("full"), as_of).alias("bucket"), _bucket(F.col("before"), as_of).alias("left_bucket"))
-    moved.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(changes_dir)
-    written = session.read.parquet(changes_dir).where(F.col("batch") == batch_id).dropDuplicates([*PROPERTY_KEYS])
+        now = now.withColumn("left_bucket", F.lit(None).cast("string"))
+    now.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(changes_dir)
+    written = session.read.parquet(changes_dir).where(F.col("batch") == batch_id).select(*PROPERTY_KEYS, "bucket", "left_bucket").dropDuplicates([*PROPERTY_KEYS])
     steps = F.explode(F.array(F.struct(F.col("bucket"), F.lit(1).alias("n")), F.struct(F.col("left_bucket").alias("bucket"), F.lit(-1).alias("n"))))
     counts = written.select("client", steps.alias("s")).where("s.bucket is not null").groupBy("client", "s.bucket").agg(F.sum("s.n").alias("n"))
     counts.withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(f"{out_root}/age_counts")
 
 
 def survivor_stream(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str, rules: TierRules,
-                    config: FreshnessConfig = DEFAULT_CONFIG, files_per_batch: int = 1) -> None:
+                    config: FreshnessConfig = DEFAULT_CONFIG, files_per_batch: int | None = None) -> None:
     """Keep survivors and per-client age counts current while export files land; runs until the landing folder is drained."""
     numbers = annotate_numbers(landed_numbers(spark, landing_dir, files_per_batch), rules, config)
     query = (
-        property_states(numbers, fields=STATE_FIELDS).writeStream.outputMode("update")
+        numbers.writeStream
         .foreachBatch(lambda batch, batch_id: apply_winners(batch, batch_id, out_root, config.as_of))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
