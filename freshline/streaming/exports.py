@@ -48,17 +48,22 @@ SURVIVOR_STREAM_COLUMNS = ("client", "property_key", "row_id", "created_at", "ti
 # Fields a winning record keeps: the columns above before the override.
 STATE_FIELDS = ("row_id", "created_at", "reskip_at", "skipped_month", "tier")
 
-# About so many batches take all that has landed, unless they would be smaller than the least size.
+# About so many batches take all that has landed, unless they would give a core less than its least share.
 BACKLOG_BATCHES = 8
-LEAST_BATCH_BYTES = 4 << 20
+LEAST_CORE_BYTES = 4 << 20
+
+
+def batch_bytes(landed: int, cores: int) -> int:
+    """Size of a micro-batch: a fixed share of what has landed, but enough to keep every core busy."""
+    return max(LEAST_CORE_BYTES * cores, landed // BACKLOG_BATCHES)
 
 
 def landed_numbers(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming DataFrame of raw export rows in the order in which files landed.
 
-    A micro-batch takes whole files, `files_per_batch` of them or else a fixed share of the landed bytes.
+    A micro-batch takes whole files, `files_per_batch` of them or else `batch_bytes`.
     """
-    size = max(LEAST_BATCH_BYTES, folder_bytes(spark, landing_dir) // BACKLOG_BATCHES)
+    size = batch_bytes(folder_bytes(spark, landing_dir), spark.sparkContext.defaultParallelism)
     limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", size)
     return spark.readStream.schema(RAW_SCHEMA).option(*limit).option("recursiveFileLookup", True).parquet(landing_dir)
 
