@@ -19,8 +19,11 @@ def strip_ws(c: Column) -> Column:
 
 
 def missing_stripped(s: Column, na_tokens: Iterable[str]) -> Column:
-    """True when already-stripped text is null, empty or an NA token; never null."""
-    return F.coalesce(s.isNull() | (s == "") | s.isin(list(na_tokens)), F.lit(True))
+    """True when already-stripped text is null, empty or an NA token; never null.
+
+    One list for all values: Spark looks a longer list up as a set, which keeps the generated code short.
+    """
+    return F.coalesce(s.isNull() | s.isin("", *na_tokens), F.lit(True))
 
 
 def present_stripped(s: Column, na_tokens: Iterable[str]) -> Column:
