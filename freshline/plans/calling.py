@@ -181,8 +181,14 @@ def wrong_number_cleanup(spark: SparkSession, base_dir: str, config: FreshnessCo
 
 
 def outcome_lift(rows: DataFrame) -> DataFrame:
-    """Wrong-number rates of re-skipped properties before and after their refresh, per client that logs wrong numbers."""
-    states = property_states(rows, fields=("created_at", "reskip_at"))
+    """Wrong-number rates of re-skipped properties before and after their refresh, per client that logs wrong numbers.
+
+    The rows are read twice, for the refresh dates and for the outcomes, so what both need is cleaned and written once.
+    """
+    dialed = (F.col("status") != "Unknown").alias("dialed")
+    numbers = written_once(
+        rows.select(*PROPERTY_KEYS, "row_id", "created_at", "reskip_at", "is_wrong", dialed, dialled_number(F.col("phone")).alias("number")), "dialled_numbers")
+    states = property_states(numbers, fields=("created_at", "reskip_at"))
     over = override_columns(F.col("full")["v"])
     found = written_once(
         states.select(*PROPERTY_KEYS, F.when(over["is_reskipped"], over["created_at"]).alias("refreshed_at"), F.col("wrong").isNotNull().alias("has_wrong"))
@@ -190,9 +196,9 @@ def outcome_lift(rows: DataFrame) -> DataFrame:
     logging = bounded_broadcast(found.where("has_wrong").select("client").distinct())
     refreshed = found.where("refreshed_at is not null").join(logging, "client", "left_semi").drop("has_wrong")
     outcomes = (
-        with_numbers(rows).where("created_at is not null and number is not null").join(refreshed, [*PROPERTY_KEYS])
+        numbers.where("created_at is not null and number is not null").join(refreshed, [*PROPERTY_KEYS])
         .groupBy(*PROPERTY_KEYS, "number", (F.col("created_at") < F.col("refreshed_at")).alias("is_before"))
-        .agg(F.bool_or(F.col("status") != "Unknown").alias("dialed"), F.bool_or("is_wrong").alias("wrong"))
+        .agg(F.bool_or("dialed").alias("dialed"), F.bool_or("is_wrong").alias("wrong"))
     )
     counts = {f"{period}_{what}": (F.col("is_before") == (period == "before")) & F.col(what) for period in ("before", "after") for what in ("dialed", "wrong")}
     counted = outcomes.groupBy("client").agg(*[F.count_if(holds).alias(name) for name, holds in counts.items()])
