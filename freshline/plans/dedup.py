@@ -148,7 +148,8 @@ def client_reskip_flags(survivor_rows: DataFrame) -> DataFrame:
 
 def reskip_detect(spark: SparkSession, base_dir: str, config: FreshnessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per client: whether any survivor carries a re-skip date, and how many do."""
-    return client_reskip_flags(survivor_table(spark, base_dir, config))
+    fields = ("created_at", "reskip_at", "skipped_month")
+    return client_reskip_flags(survivors(states(spark, base_dir, config, fields), "full"))
 
 
 def import_feed(survivor_rows: DataFrame, as_of: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 from compare import assert_same, duck
@@ -31,3 +32,9 @@ def test_survivor_job_writes_and_round_trips(spark, sf_small):
 
 def test_import_job_round_trips(spark, sf_small):
     assert_same(q.import_feed_export(spark, sf_small), duck(sf_small), q.IMPORT_FEED_SQL)
+
+
+def test_reskip_detection_reads_no_column_that_it_does_not_need(spark, sf_mid, capsys):
+    q.reskip_detect(spark, sf_mid).explain()
+    read = re.findall(r"FileScan parquet \[([^\]]*)", capsys.readouterr().out)
+    assert read and not re.search(r"\b(id|notes|phone)#", read[0])
