@@ -149,6 +149,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert right[0] > 0.98 and right[1] > 0.75
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    ids = spark.range(8_000).withColumnRenamed("id", "doc_id")
+    learnt = ids.where(~toxicity.held_out()).where(f"pmod(xxhash64(doc_id), {toxicity.CALIBRATE}) != 0").orderBy("doc_id").toPandas()["doc_id"].tolist()
+    # Made-up texts: each word is in three of them.
+    rows = [(doc_id, f"word{k // 3}", k // 3 % 2) for k, doc_id in enumerate(learnt[:4_500])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.trained(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert all(model.rows[toxicity.buckets(text)].all() for _, text, _ in rows)
+
+
 def test_near_duplicates_among_texts_that_share_a_passage(spark):
     shared = some_text(1, 60)
     texts = {}
