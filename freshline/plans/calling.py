@@ -19,11 +19,14 @@ from freshline.operators.ranking import ranked_within
 from freshline.operators.survivors import PROPERTY_KEYS, override_columns, property_states
 from freshline.plans.common import annotated
 from freshline.plans.duckdb_sql import WITH_SURVIVORS, strip_sql
-from freshline.sources.storage import write_by_client, written_once
+from freshline.sources.storage import parts_for, write_by_client, written_once
 from freshline.sources.workspace import new_run_dir
 
 DO_NOT_CALL = "do not call"
 
+# Over how many tasks the numbers of one property are dealt at most.
+PROPERTY_SHARES = 16
+
 # --- SQL stating each query's result over the input tables (DuckDB dialect) ---
 
 _WITH_NUMBERS = WITH_SURVIVORS + f""", numbered AS (
@@ -98,6 +101,20 @@ def with_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"number": dialled_number(F.col("phone")), "refused": refused(F.col("status"))})
 
 
+def with_exclusions(pairs: DataFrame, parts: int) -> DataFrame:
+    """Pairs of property and number that have a number, with `excluded`: whether the property has a wrong number.
+
+    A property may hold a large share of all numbers, so its pairs are dealt
+    over several of the `parts` tasks, and its mark goes to each of them.
+    """
+    share = F.pmod(F.hash("number"), F.lit(PROPERTY_SHARES)).alias("share")
+    keys = [*PROPERTY_KEYS, "share"]
+    wrong = pairs.where("is_wrong").select(*PROPERTY_KEYS).distinct().select(
+        *PROPERTY_KEYS, F.explode(F.sequence(F.lit(0), F.lit(PROPERTY_SHARES - 1))).alias("share"), F.lit(True).alias("marked"))
+    dealt = pairs.where("number is not null").select("*", share).repartition(parts, *keys)
+    return dealt.join(wrong, keys, "left").withColumn("excluded", F.col("marked").isNotNull()).drop("share", "marked")
+
+
 def calling_queue(rows: DataFrame) -> DataFrame:
     """Each client's distinct numbers to dial, freshest first, with their position in the queue.
 
@@ -107,19 +124,19 @@ def calling_queue(rows: DataFrame) -> DataFrame:
     """
     pairs = written_once(
         with_numbers(rows).groupBy(*PROPERTY_KEYS, "number").agg(
-            F.max(F.struct("created_at", (-F.col("row_id")).alias("first"), "property_key")).alias("newest"),
+            F.max(F.struct("created_at", (-F.col("row_id")).alias("first"))).alias("newest"),
             F.bool_or("is_wrong").alias("is_wrong"),
             F.bool_or("refused").alias("refused"),
         ), "number_pairs")
-    wrong = pairs.where("is_wrong").select(*PROPERTY_KEYS).distinct().withColumn("excluded", F.lit(True))
-    allowed = F.col("excluded").isNull()
+    parts = parts_for(pairs)
+    allowed = ~F.col("excluded")
     numbers = (
-        pairs.where("number is not null").join(wrong, [*PROPERTY_KEYS], "left").groupBy("client", "number")
-        .agg(F.max(F.when(allowed, F.col("newest"))).alias("newest"), F.count_if(allowed).alias("properties"), F.bool_or("refused").alias("refused"))
+        with_exclusions(pairs, parts).groupBy("client", "number")
+        .agg(F.max(F.when(allowed, F.struct("newest.*", "property_key"))).alias("newest"), F.count_if(allowed).alias("properties"), F.bool_or("refused").alias("refused"))
         .where("newest is not null and not refused")
         .select("client", "number", "newest.created_at", "newest.property_key", "properties")
     )
-    ranked = ranked_within(numbers, ["client"], [F.col("created_at").desc_nulls_last(), F.col("number")])
+    ranked = ranked_within(numbers, ["client"], [F.col("created_at").desc_nulls_last(), F.col("number")], num_partitions=parts)
     return ranked.select("client", "number", "position", "created_at", "property_key", "properties")
 
 

@@ -5,6 +5,7 @@ import os
 
 import pytest
 from compare import assert_same, duck
+from pyspark.sql import functions as F
 
 from freshline.config import NA_TOKENS
 from freshline.functions.tiers import TierRules
@@ -94,3 +95,14 @@ def test_unreadable_rows_are_set_aside_unchanged(spark, tmp_path):
         (1, "created_at", "2025-02-30"), (1, "tags", "Re-Skipped 2025-13")]
     assert spark.read.parquet(str(tmp_path / "quarantine")).drop("faults").collect() == raw.where("row_id = 1").collect()
     assert {r["row_id"] for r in spark.read.parquet(str(tmp_path / "all_numbers")).collect()} == {2, 3}
+
+
+def test_numbers_of_one_property_are_dealt_over_several_tasks(spark):
+    # one property with very many numbers, made up for the test
+    pairs = spark.range(2000).selectExpr(
+        "'C' as client", "if(id < 1900, 'A', 'B') as property_key", "cast(id as string) as number", "id = 7 as is_wrong")
+    marked = calling.with_exclusions(pairs, 8)
+    dealt = calling.with_exclusions(pairs.where("not is_wrong"), 8).where("property_key = 'A'")
+    assert {(r["property_key"], r["excluded"]): r["count"] for r in marked.groupBy("property_key", "excluded").count().collect()} == {
+        ("A", True): 1900, ("B", False): 100}
+    assert dealt.select(F.spark_partition_id()).distinct().count() > 1
