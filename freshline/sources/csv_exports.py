@@ -9,8 +9,15 @@ read one large export together.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freshline.config import NA_TOKENS
 from freshline.operators.joins import bounded_broadcast
@@ -59,7 +66,7 @@ def _require_files(spark: SparkSession, folder: str, known: DataFrame) -> None:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -105,15 +112,46 @@ def _followed(steps: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
 
 def _both_cases(text: DataFrame) -> DataFrame:
-    """Each line with what holds if its piece starts outside a quoted value, and if inside: where it starts and ends, and the records begun so far."""
+    """Each line with what holds if its piece starts outside a quoted value, and if inside: where it starts and ends, and the records begun so far.
+
+    One task reads a piece whole and in order, so lines are followed where they are read and not shuffled.
+    """
     quoted = F.col("line").contains('"')
     steps = text.withColumns({
         "to_outside": F.when(quoted, _leaves_open(F.col("line"), F.col("delimiter"))).otherwise(False),
-        "to_inside": F.when(quoted, _leaves_open(F.concat(F.lit('"'), "line"), F.col("delimiter"))).otherwise(True)})
-    keys = ["file_id", "name", "piece"]
-    so_far = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    begun = lambda start: F.sum(F.when(~F.col(start) & (F.col("line") != ""), 1).otherwise(0)).over(so_far)
-    return _followed(steps, keys, ["at"]).withColumns({"records_outside": begun("from_outside"), "records_inside": begun("from_inside")}).drop("delimiter")
+        "to_inside": F.when(quoted, _leaves_open(F.concat(F.lit('"'), "line"), F.col("delimiter"))).otherwise(True)}).drop("delimiter")
+
+    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Follows the lines of each piece in order, as _followed does, and counts the records that they begin."""
+        current, inside, begun = None, [False, True], [0, 0]
+        for batch in batches:
+            name, piece = batch.column("name"), batch.column("piece")
+            changes = pc.or_(pc.not_equal(name[1:], name[:-1]), pc.not_equal(piece[1:], piece[:-1])) if len(name) > 1 else pa.array([], pa.bool_())
+            cuts = [0, *(np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1).tolist(), len(name)]
+            for start, end in pairwise(cuts if len(name) else []):
+                lines = batch.slice(start, end - start)
+                if current != (key := (name[start].as_py(), piece[start].as_py())):
+                    current, inside, begun = key, [False, True], [0, 0]
+                flags = [lines.column(c).to_numpy(zero_copy_only=False).astype(bool) for c in ("to_outside", "to_inside")]
+                filled = pc.not_equal(lines.column("line"), "").to_numpy(zero_copy_only=False)
+                swaps = np.cumsum(flags[0] & ~flags[1])
+                settled = np.maximum.accumulate(np.where(flags[0] == flags[1], np.arange(len(filled)), -1))
+                ends, starts, records = [], [], []
+                for case in (0, 1):
+                    since = swaps - np.where(settled >= 0, swaps[settled], 0)
+                    ends.append(np.where(settled >= 0, flags[0][settled], inside[case]) ^ (since % 2 == 1))
+                    starts.append(np.concatenate([[inside[case]], ends[case][:-1]]))
+                    records.append(begun[case] + np.cumsum(~starts[case] & filled))
+                    inside[case], begun[case] = bool(ends[case][-1]), int(records[case][-1])
+                kept = [c for c in lines.schema.names if c not in ("to_outside", "to_inside")]
+                found = {c: lines.column(c) for c in kept} | {
+                    "to_outside": pa.array(ends[0]), "to_inside": pa.array(ends[1]), "from_outside": pa.array(starts[0]), "from_inside": pa.array(starts[1]),
+                    "records_outside": pa.array(records[0], pa.int64()), "records_inside": pa.array(records[1], pa.int64())}
+                yield pa.RecordBatch.from_pydict(found)
+
+    added = "from_outside boolean, from_inside boolean, records_outside bigint, records_inside bigint"
+    # Joins with very many exports may have dealt the pieces anew; `at` puts their lines in order again.
+    return steps.sortWithinPartitions("at").mapInArrow(followed, StructType(steps.schema.fields + StructType.fromDDL(added).fields))
 
 
 def _pieces(lines: DataFrame) -> DataFrame:

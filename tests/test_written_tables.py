@@ -7,7 +7,7 @@ from freshline.functions.tiers import TierRules
 from freshline.operators.cleaning import CLEAN_COLUMNS, annotate_numbers, check_required_columns
 from freshline.operators.survivors import property_states
 from freshline.plans import dedup, ingest, numbers, reports
-from freshline.sources.csv_exports import read_export_csv
+from freshline.sources.csv_exports import _both_cases, read_export_csv
 from freshline.streaming import exports
 
 RAW = "row_id bigint, file_id bigint, client string, id string, folio string, address string, zip string, phone string, phone_type string, created_at string, status string, source string, tags string, notes string"
@@ -139,3 +139,15 @@ def test_client_view_of_the_book_names_no_untracked_client(spark, sf_mid):
     assert not [r for r in rows if r["audience"] == "client" and "untracked_names" in r["metric"]]
     for section in ("client_ages", "client_wrong_rates"):
         assert {r["audience"] for r in rows if r["section"] == section} == {"internal", "client"}
+
+
+def test_lines_of_csv_exports_are_followed_without_a_shuffle(spark, capsys):
+    # made-up lines: a quoted value that runs over a line break, then a plain record
+    lines = spark.createDataFrame(
+        [(1, "a.csv", 0, k, line, False, ",") for k, line in enumerate(['ID,NOTES', '1,"two', 'lines"', '2,x'])],
+        "file_id bigint, name string, piece bigint, at bigint, line string, returned boolean, delimiter string").coalesce(1)
+    followed = _both_cases(lines)
+    followed.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    rows = followed.orderBy("at").select("from_outside", "to_outside", "records_outside").collect()
+    assert [tuple(r) for r in rows] == [(False, False, 1), (False, True, 2), (True, False, 2), (False, False, 3)]
